@@ -11,15 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.plans import facts, rfm, siting
+from martsmith import schemas
+from martsmith.plans import approx, checks, facts, profiling, rfm, siting, wms
 from martsmith.sources.files import ParquetSource
-from martsmith.sources.tables import Shop
+from martsmith.sources.tables import Shop, Wms
 
 
 def _shop(spark: SparkSession, source_dir: str) -> Shop:
     return Shop.read(spark, ParquetSource(source_dir))
 
 
+def _wms(spark: SparkSession, source_dir: str) -> Wms:
+    return Wms.read(spark, ParquetSource(source_dir))
+
+
+def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    source = ParquetSource(source_dir)
+    return {spec.source: source.read(spark, spec) for spec in schemas.ALL_TABLES}
+
+
 # ------------------------------------------------------------------ facts
 
 
@@ -152,3 +162,142 @@ def top_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_city_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return siting.top_city_per_country(mart_warehouse_candidates(spark, source_dir))
+
+
+def greedy_multi_site_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return siting.greedy_multi_site_selection(s.orders, s.order_items, s.cities, s.countries)
+
+
+def approx_city_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return approx.approx_city_customers(s.orders, s.order_items, s.cities, s.countries)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_amount_quantiles(_shop(spark, source_dir).orders)
+
+
+# ------------------------------------------------------------------ checks
+
+
+def check_orders_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return checks.check_orders_count(s.orders, facts.mart_orders(s.orders, s.users, s.cities, s.countries))
+
+
+def check_sales_items_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    mart = facts.mart_sales_items(s.order_items, s.orders, s.users, s.products, s.cities, s.countries)
+    return checks.check_sales_items_count(s.order_items, mart)
+
+
+def check_rfm_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return checks.check_rfm_distinct_users(s.orders, rfm.mart_rfm_customers(s.orders, s.users))
+
+
+def check_rfm_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return checks.check_rfm_revenue(s.orders, rfm.mart_rfm_customers(s.orders, s.users))
+
+
+def check_candidates_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return checks.check_candidates_not_empty(
+        siting.mart_warehouse_candidates(s.orders, s.order_items, s.cities, s.countries),
+        siting.mart_country_candidates(s.orders, s.order_items, s.countries),
+    )
+
+
+# ------------------------------------------------------------------ data quality and reports
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return profiling.orphan_orders(s.orders, s.users)
+
+
+def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return profiling.orphan_order_items(s.order_items, s.orders, s.products)
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_keys(_all_tables(spark, source_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.exact_duplicate_rows(_all_tables(spark, source_dir))
+
+
+def unmatched_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return profiling.unmatched_places(s.orders, s.cities, s.countries)
+
+
+def status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.status_profile(_shop(spark, source_dir).orders)
+
+
+def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _shop(spark, source_dir)
+    return profiling.users_without_orders(s.users, s.orders)
+
+
+def daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.daily_orders_by_status(mart_orders(spark, source_dir))
+
+
+def country_monthly_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.country_monthly_delivered(mart_orders(spark, source_dir))
+
+
+def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.category_sales(mart_sales_items(spark, source_dir))
+
+
+def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.product_revenue_rank(mart_sales_items(spark, source_dir))
+
+
+# ------------------------------------------------------------------ warehouse management
+
+
+def shipment_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.shipment_stage_durations(_wms(spark, source_dir).shipments)
+
+
+def carrier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wms(spark, source_dir)
+    return wms.carrier_summary(w.shipments, w.carriers)
+
+
+def warehouse_order_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wms(spark, source_dir)
+    return wms.warehouse_order_distance(w.shipments, w.warehouses, _shop(spark, source_dir).orders)
+
+
+def nearest_warehouse_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.nearest_warehouse_per_city(_shop(spark, source_dir).cities, _wms(spark, source_dir).warehouses)
+
+
+def returns_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wms(spark, source_dir)
+    return wms.returns_by_warehouse(w.returns, w.shipments)
+
+
+def inventory_below_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.inventory_below_reorder(_wms(spark, source_dir).inventory)
+
+
+def warehouse_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.warehouse_stock_value(_wms(spark, source_dir).inventory, _shop(spark, source_dir).products)
+
+
+def delivered_without_shipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.delivered_without_shipment(_shop(spark, source_dir).orders, _wms(spark, source_dir).shipments)
+
+
+def shipment_order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wms.shipment_order_status_mismatch(_wms(spark, source_dir).shipments, _shop(spark, source_dir).orders)

@@ -6,7 +6,7 @@ countries, warehouses), a small set whose size is checked, while the points
 grow with the data.  So the sites travel to the executors as a small array
 and each task reduces its Arrow batch of points to one partial sum per site
 in numpy.  No (site, point) pair is ever materialised as a row or shuffled:
-what leaves a task is ``sites`` rows per batch, summed by a final
+what leaves a task is one partial sum per site, added up by a final
 aggregation.
 
 Points are pre-weighted (an order point stands for its number of lines), so
@@ -16,6 +16,7 @@ repeated points cost one evaluation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -185,30 +186,35 @@ def nearest_site(
 ) -> DataFrame:
     """For every point, the closest site (ties to the smaller site key) and its distance.
 
-    Points without coordinates, and points when no site has coordinates, get NULLs.
-    ``point_key`` must be an integer column; sites are checked to fit one pass.
+    Points without coordinates, and points when no site has coordinates, get
+    NULLs.  ``point_key`` must be an integer column.  Sites go to the tasks in
+    passes of at most MAX_SITES_PER_PASS; the best of all passes wins.
     """
     spark = points.sparkSession
-    site_rows = (
-        sites.select(site_key, site_lat, site_lon)
-        .filter(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
-        .orderBy(site_key)
-        .limit(MAX_SITES_PER_PASS + 1)
-        .collect()
+    located = sites.filter(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
+    passes = [p for p in _collect_sites(located.orderBy(site_key), site_key, site_lat, site_lon) if p]
+    pts = points.select(
+        F.col(point_key).cast("long").alias(point_key),
+        F.col(lat).cast("double").alias(lat),
+        F.col(lon).cast("double").alias(lon),
     )
-    if len(site_rows) > MAX_SITES_PER_PASS:
-        raise ValueError(f"nearest_site handles at most {MAX_SITES_PER_PASS} sites")
-    slat, slon = _site_arrays([(r[0], r[1], r[2]) for r in site_rows])
-    block = max(1, _CELLS_PER_BLOCK // max(1, len(site_rows)))
+    key_type = sites.schema[site_key].dataType
+    if not passes:
+        return pts.select(
+            point_key, F.lit(None).cast(key_type).alias(out_key), F.lit(None).cast("double").alias(out_distance)
+        )
 
-    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            keys = pdf[point_key].to_numpy()
-            best_site = np.full(len(pdf), -1, dtype="int32")
-            best = np.full(len(pdf), np.nan)
-            if len(slat):
+    results = []
+    for rows in passes:
+        slat, slon = _site_arrays(rows)
+        block = max(1, _CELLS_PER_BLOCK // len(rows))
+
+        def nearest(batches: Iterator[pd.DataFrame], slat=slat, slon=slon, block=block):
+            for pdf in batches:
                 plat = pdf[lat].to_numpy(dtype="float64")
                 plon = pdf[lon].to_numpy(dtype="float64")
+                best_site = np.full(len(pdf), -1, dtype="int32")
+                best = np.full(len(pdf), np.nan)
                 for start in range(0, len(pdf), block):
                     stop = start + block
                     d = haversine_matrix(plat[start:stop], plon[start:stop], slat, slon)
@@ -217,25 +223,150 @@ def nearest_site(
                     idx = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
                     best_site[start:stop] = np.where(valid, idx, -1)
                     best[start:stop] = np.where(valid, d[np.arange(len(idx)), idx], np.nan)
-            yield pd.DataFrame({"_point": keys, "_site": best_site, "_distance": best})
+                yield pd.DataFrame({"_point": pdf[point_key].to_numpy(), "_site": best_site, "_distance": best})
 
-    pts = points.select(
-        F.col(point_key).cast("long").alias(point_key),
-        F.col(lat).cast("double").alias(lat),
-        F.col(lon).cast("double").alias(lon),
+        site_keys = spark.createDataFrame(
+            [(i, r[0]) for i, r in enumerate(rows)],
+            T.StructType([T.StructField("_site", T.IntegerType()), T.StructField(out_key, key_type)]),
+        )
+        found = pts.mapInPandas(nearest, _NEAREST)
+        # The site list is the bounded pass just collected.
+        results.append(
+            found.join(F.broadcast(site_keys), "_site", "left").select(
+                F.col("_point").alias(point_key),
+                F.struct(
+                    F.col("_distance").alias("d"), F.col(out_key).alias("k")
+                ).alias("_best"),
+            )
+        )
+    if len(results) == 1:
+        best = results[0]
+    else:
+        union = results[0]
+        for more in results[1:]:
+            union = union.unionByName(more)
+        # Smallest distance, then smallest key; a NULL distance only wins when all are NULL.
+        ordered = F.struct(F.col("_best.d").isNull().alias("n"), F.col("_best"))
+        best = union.groupBy(point_key).agg(F.min(ordered)["_best"].alias("_best"))
+    return best.select(
+        point_key,
+        F.when(F.col("_best.d").isNotNull(), F.col("_best.k")).alias(out_key),
+        F.col("_best.d").alias(out_distance),
     )
-    found = pts.mapInPandas(nearest, _NEAREST)
-    site_keys = spark.createDataFrame(
-        [(i, r[0]) for i, r in enumerate(site_rows)],
-        T.StructType(
-            [
-                T.StructField("_site", T.IntegerType()),
-                T.StructField(out_key, sites.schema[site_key].dataType),
-            ]
-        ),
+
+
+_GREEDY = T.StructType(
+    [
+        T.StructField("_site", T.IntegerType()),
+        T.StructField("_wsum", T.DecimalType(38, 6)),
+        T.StructField("_wcount", T.DecimalType(38, 6)),
+    ]
+)
+
+
+def _to_decimal(x: float) -> Decimal:
+    return Decimal(repr(float(x))).quantize(Decimal("0.000001"))
+
+
+def _nearest_sums(site_lat, site_lon, chosen_lat, chosen_lon, lat: str, lon: str, weight: str):
+    """Per task: for each site, sum of weight x distance to the nearest of (chosen sites + that site).
+
+    Sums leave the task as exact decimals, so the final total per site does not
+    depend on the order in which tasks finish: equal objectives tie exactly.
+    """
+    block = max(1, _CELLS_PER_BLOCK // max(1, len(site_lat) + len(chosen_lat)))
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wsum = np.zeros(len(site_lat))
+        wcount = 0.0
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            plat = pdf[lat].to_numpy(dtype="float64")
+            plon = pdf[lon].to_numpy(dtype="float64")
+            w = pdf[weight].to_numpy(dtype="float64")
+            for start in range(0, len(pdf), block):
+                stop = start + block
+                d = haversine_matrix(plat[start:stop], plon[start:stop], site_lat, site_lon)
+                if len(chosen_lat):
+                    best = haversine_matrix(plat[start:stop], plon[start:stop], chosen_lat, chosen_lon).min(axis=1)
+                    d = np.minimum(d, best[:, None])
+                wsum += (d * w[start:stop, None]).sum(axis=0)
+                wcount += float(w[start:stop].sum())
+        if seen:
+            yield pd.DataFrame(
+                {
+                    "_site": np.arange(len(site_lat), dtype="int32"),
+                    "_wsum": [_to_decimal(v) for v in wsum],
+                    "_wcount": [_to_decimal(wcount)] * len(site_lat),
+                }
+            )
+
+    return reduce
+
+
+def greedy_sites(
+    points: DataFrame,
+    sites: DataFrame,
+    key: str,
+    k: int,
+    site_lat: str = "lat",
+    site_lon: str = "lon",
+    lat: str = "lat",
+    lon: str = "lon",
+    weight: str = "weight",
+) -> DataFrame:
+    """Choose up to ``k`` sites one at a time, each minimising the mean distance to the nearest chosen site.
+
+    Sites need both coordinates; ties go to the smaller key.  Each step is one
+    pass over the (persisted) points; only one partial sum per site and task
+    comes back.  Returns ``(step, key, mean_distance_km)``.
+    """
+    spark = points.sparkSession
+    pts = (
+        points.select(
+            F.col(lat).cast("double").alias(lat),
+            F.col(lon).cast("double").alias(lon),
+            F.col(weight).cast("double").alias(weight),
+        )
+        .filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        .persist()
     )
-    return found.join(F.broadcast(site_keys), "_site", "left").select(
-        F.col("_point").alias(point_key),
-        F.col(out_key),
-        F.when(F.col(out_key).isNotNull(), F.col("_distance")).alias(out_distance),
+    located = sites.filter(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
+    passes = _collect_sites(located.orderBy(key), key, site_lat, site_lon)
+    chosen: list[tuple] = []
+    steps = []
+    remaining = sum(len(p) for p in passes)
+    for step in range(1, min(k, remaining) + 1):
+        clat, clon = _site_arrays(chosen)
+        best = None
+        for rows in passes:
+            candidates = [r for r in rows if r[0] not in {c[0] for c in chosen}]
+            if not candidates:
+                continue
+            slat, slon = _site_arrays(candidates)
+            partial = pts.mapInPandas(_nearest_sums(slat, slon, clat, clon, lat, lon, weight), _GREEDY)
+            totals = partial.groupBy("_site").agg(F.sum("_wsum").alias("s"), F.sum("_wcount").alias("w"))
+            # One row per candidate of this pass, a bounded list.
+            for row in totals.collect():
+                site = candidates[row["_site"]]
+                score = (row["s"], site[0])
+                if best is None or score < best[0]:
+                    best = (score, site, row["w"])
+        if best is None:
+            break
+        (total, _), site, wcount = best
+        chosen.append(site)
+        mean = float(total) / float(wcount) if wcount else None
+        steps.append((step, site[0], mean))
+    pts.unpersist()
+    schema = T.StructType(
+        [
+            T.StructField("step", T.IntegerType()),
+            T.StructField(key, sites.schema[key].dataType),
+            T.StructField("mean_distance_km", T.DoubleType()),
+        ]
     )
+    return spark.createDataFrame(steps, schema)

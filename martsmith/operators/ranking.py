@@ -1,4 +1,4 @@
-"""Global percent ranks without funnelling every row through one task.
+"""Global ranks without funnelling every row through one task.
 
 ``percent_rank().over(Window.orderBy(x))`` has no partition key, so Spark
 moves the whole input into a single partition.  :func:`percent_rank` gives
@@ -8,12 +8,15 @@ the same numbers in a distributed way:
    aggregation, so a value held by a third of all rows is one row here);
 2. split the distinct values into contiguous value ranges at approximate
    quantiles; the cut points only affect balance, never the result;
-3. inside each range take a running count of smaller values, and add the
-   total of all earlier ranges (one number per range, a handful of rows);
-4. join the rank of each distinct value back to the rows.
-
-:func:`approx_percent_rank` answers within a stated error from one quantile
-sketch and no shuffle of rows.
+3. inside each range take a running count of the rows before each value,
+   and add the rows of all earlier ranges (one total per range, a few
+   hundred rows at most);
+4. join the result for each distinct value back to the rows.
+
+Totals and cut points enter the plan as scalar subqueries, so the whole
+computation stays one lazy plan.  :func:`rank_desc` uses the same steps for
+RANK() in descending order, and :func:`approx_percent_rank` answers within a
+stated error from one quantile sketch and no shuffle of rows.
 """
 
 from __future__ import annotations
@@ -21,28 +24,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import checked_broadcast
+# Value ranges ranked side by side; their cut points are approximate quantiles.
+RANGES = 256
+
 
-# Distinct values ranked inside one value range.  Fewer values than this are
-# ranked in a single range, which is then a bounded amount of work.
-VALUES_PER_RANGE = 250_000
-MAX_RANGES = 512
+def _count_cuts(value: Column, cuts: Column, strict: bool) -> Column:
+    """How many of ``cuts`` are <= value (< value if ``strict``).
+
+    ``cuts`` must be a column holding an array (a scalar subquery projected
+    beforehand), so the comparison loop compiles to a few lines of code.
+    """
+    if strict:
+        return F.size(F.filter(cuts, lambda cut: cut < value))
+    return F.size(F.filter(cuts, lambda cut: cut <= value))
 
 
-def _range_index(value: Column, cuts: list) -> Column:
-    """Index of the value range holding ``value``: the number of cuts <= value.
+def _rows_before(df: DataFrame, value: str, descending: bool) -> tuple[DataFrame, Column, Column]:
+    """Per distinct ``value``: ``_before`` = rows ordered strictly before it.
 
-    Built as a balanced tree of comparisons, so each row does log2(len(cuts)) tests.
+    NULLs order after all values in both directions.  Also returns the row
+    count and the NULL count as scalar columns.
     """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    known = counts.filter(F.col(value).isNotNull())
+    probabilities = [i / RANGES for i in range(1, RANGES)]
+    cuts = known.agg(
+        F.percentile_approx(F.col(value).cast("double"), probabilities, 20 * RANGES)
+    ).scalar()
+    # Project the cut points once; the search tree then reads the column.
+    index = _count_cuts(F.col(value).cast("double"), F.col("_cuts"), strict=False)
+    if descending:
+        index = F.lit(RANGES - 1) - index
+    ranged = known.withColumn("_cuts", cuts).withColumn("_range", index.cast("int")).drop("_cuts")
+
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_below", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+
+    # One row per range: at most RANGES rows, so a window over all of them is cheap.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.sum("_rows").alias("_range_rows"))
+        .select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    before = ranged.join(F.broadcast(offsets), "_range").select(
+        F.col(value).alias("_value"), (F.col("_offset") + F.col("_below")).alias("_before")
+    )
+    n = counts.agg(F.sum("_rows")).scalar()
+    nulls = counts.agg(F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_rows"))), F.lit(0))).scalar()
+    return before, n, nulls
+
+
+def _attach(df: DataFrame, value: str, per_value: DataFrame, out: str, null_result: Column) -> DataFrame:
+    """Join per-value results back to the rows; NULL values get ``null_result``.
+
+    The per-value frame has one row per distinct value; adaptive execution
+    broadcasts it when it turns out small and shuffles otherwise.
+    """
+    joined = df.join(per_value, df[value] == per_value["_value"], "left")
+    result = F.when(F.col(value).isNull(), null_result).otherwise(F.col(out))
+    return joined.withColumn(out, result).drop("_value")
 
-    def build(lo: int, hi: int) -> Column:
-        # Cuts[lo:hi] are undecided; the answer lies in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(cuts))
+def _percent_rank_of(df: DataFrame, value: str, out: str) -> tuple[DataFrame, Column]:
+    before, n, nulls = _rows_before(df, value, descending=False)
+    denominator = (n - 1).cast("double")
+    rank = F.when(n > 1, F.col("_before").cast("double") / denominator).otherwise(F.lit(0.0))
+    null_rank = F.when(n > 1, (n - nulls).cast("double") / denominator).otherwise(F.lit(0.0))
+    return before.select("_value", rank.alias(out)), null_rank
 
 
 def percent_rank(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -52,59 +102,26 @@ def percent_rank(df: DataFrame, value: str, out: str) -> DataFrame:
     after every value; a single row ranks 0.  The result does not depend on
     partitioning or row order.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    totals = counts.agg(
-        F.sum("_rows").alias("n"),
-        F.sum(F.when(F.col(value).isNull(), F.col("_rows"))).alias("nulls"),
-        F.count(value).alias("distinct_values"),
-    ).first()
-    n = int(totals["n"] or 0)
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    nulls = int(totals["nulls"] or 0)
-    distinct_values = int(totals["distinct_values"])
-    denominator = float(n - 1) if n > 1 else None
-
-    values = counts.filter(F.col(value).isNotNull())
-    ranges = min(MAX_RANGES, max(1, -(-distinct_values // VALUES_PER_RANGE)))
-    if ranges > 1:
-        probabilities = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(values.approxQuantile(value, probabilities, 1.0 / (4 * ranges))))
-        values = values.withColumn("_range", _range_index(F.col(value).cast("double"), cuts))
-    else:
-        values = values.withColumn("_range", F.lit(0))
-
-    # Rows with a smaller value inside the same range.
-    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn("_below", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
-
-    # Rows in all earlier ranges: one total per range, at most MAX_RANGES rows.
-    range_rows = {
-        r["_range"]: int(r["rows"])
-        for r in values.groupBy("_range").agg(F.sum("_rows").alias("rows")).collect()
-    }
-    offsets, running = [], 0
-    for index in range(ranges):
-        offsets.append(running)
-        running += range_rows.get(index, 0)
-    offset = F.element_at(F.array([F.lit(o) for o in offsets]), F.col("_range") + 1)
-
-    if denominator is None:
-        rank = F.lit(0.0)
-        null_rank = F.lit(0.0)
-    else:
-        rank = (offset + F.col("_below")).cast("double") / F.lit(denominator)
-        null_rank = F.lit((n - nulls) / denominator)
-    ranked = values.select(F.col(value).alias("_value"), rank.alias(out))
-    if nulls:
-        spark = df.sparkSession
-        null_row = spark.range(1).select(
-            F.lit(None).cast(df.schema[value].dataType).alias("_value"), null_rank.alias(out)
-        )
-        ranked = ranked.unionByName(null_row)
-
-    joined = df.join(checked_broadcast(ranked), df[value].eqNullSafe(ranked["_value"]), "left")
-    return joined.drop("_value")
+    return percent_ranks(df, [(value, out)])
+
+
+def percent_ranks(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """:func:`percent_rank` for several ``(value, out)`` pairs, each ranked over ``df`` itself."""
+    ranked = [(value, out) + _percent_rank_of(df, value, out) for value, out in pairs]
+    result = df
+    for value, out, per_value, null_rank in ranked:
+        result = _attach(result, value, per_value, out, null_rank)
+    return result
+
+
+def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = RANK() OVER (ORDER BY value DESC NULLS LAST), exactly and distributed.
+
+    Ties share a rank and leave gaps; NULL values rank after every value.
+    """
+    before, n, nulls = _rows_before(df, value, descending=True)
+    ranked = before.select("_value", (F.col("_before") + 1).cast("bigint").alias(out))
+    return _attach(df, value, ranked, out, (n - nulls + 1).cast("bigint"))
 
 
 def approx_percent_rank(
@@ -114,23 +131,20 @@ def approx_percent_rank(
 
     One pass builds a quantile sketch of ``value`` at ``grid`` evenly spaced
     probabilities; a row's rank is the share of those quantiles strictly
-    below its value, scaled to rows and divided by n - 1.  The estimate is a function of
-    the value alone, so equal values rank equally and a smaller value never
-    ranks higher.  NULL values take the exact rank after all values.
+    below its value, scaled to rows and divided by n - 1.  The estimate is a
+    function of the value alone, so equal values rank equally and a smaller
+    value never ranks higher.  NULL values take the exact rank after all
+    values.
     """
     probabilities = [j / grid for j in range(1, grid + 1)]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(value).alias("non_null"),
-        F.percentile_approx(value, probabilities, accuracy).alias("q"),
-    ).first()
-    n, non_null = int(stats["n"]), int(stats["non_null"])
-    if n <= 1:
-        return df.withColumn(out, F.lit(0.0) if n == 1 else F.lit(None).cast("double"))
+    quantiles = df.agg(F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy)).scalar()
+    n = df.agg(F.count(F.lit(1))).scalar()
+    non_null = df.agg(F.count(value)).scalar()
+    below = _count_cuts(F.col(value).cast("double"), F.col("_quantiles"), strict=True)
     # Quantiles cover the non-NULL values only: below/grid estimates the share of them.
-    scale = non_null / (n - 1) / grid
-    quantiles = F.array([F.lit(q) for q in (stats["q"] or [])])
-    below = F.size(F.filter(quantiles, lambda q: q < F.col(value)))
-    estimate = F.least(F.lit(1.0), below.cast("double") * F.lit(scale))
-    null_rank = F.lit(non_null / (n - 1))
-    return df.withColumn(out, F.when(F.col(value).isNull(), null_rank).otherwise(estimate))
+    estimate = F.least(
+        F.lit(1.0), below.cast("double") / F.lit(float(grid)) * non_null.cast("double") / (n - 1).cast("double")
+    )
+    null_rank = non_null.cast("double") / (n - 1).cast("double")
+    ranked = F.when(n <= 1, F.lit(0.0)).when(F.col(value).isNull(), null_rank).otherwise(estimate)
+    return df.withColumn("_quantiles", quantiles).withColumn(out, ranked).drop("_quantiles")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.geo import haversine_km
 from martsmith.functions.orders import delivered, percent
-from martsmith.operators.distance import weighted_site_sums
+from martsmith.operators.distance import greedy_sites, weighted_site_sums
 from martsmith.operators.joins import checked_broadcast
 
 LINE = "line"
@@ -125,7 +125,7 @@ def _with_average(demand: DataFrame) -> DataFrame:
     return demand.withColumn("avg_order_value", average.cast("decimal(18,2)"))
 
 
-def _places(cities: DataFrame) -> DataFrame:
+def city_dimension(cities: DataFrame) -> DataFrame:
     return checked_broadcast(
         cities.select(
             F.col("id").alias("_city_key"),
@@ -137,7 +137,7 @@ def _places(cities: DataFrame) -> DataFrame:
     )
 
 
-def _nations(countries: DataFrame) -> DataFrame:
+def country_dimension(countries: DataFrame) -> DataFrame:
     return checked_broadcast(
         countries.select(
             F.col("iso_code").alias("_iso_key"),
@@ -151,7 +151,7 @@ def _nations(countries: DataFrame) -> DataFrame:
 def city_demand_from_points(
     points: DataFrame, cities: DataFrame, countries: DataFrame, grain: str = LINE
 ) -> DataFrame:
-    places, nations = _places(cities), _nations(countries)
+    places, nations = city_dimension(cities), country_dimension(countries)
     joined = (
         _weights(points, grain)
         .join(places, F.col("city_id") == places["_city_key"], "inner")
@@ -166,7 +166,7 @@ def city_demand_from_points(
 def country_demand_from_points(
     points: DataFrame, countries: DataFrame, grain: str = LINE
 ) -> DataFrame:
-    nations = _nations(countries)
+    nations = country_dimension(countries)
     joined = _weights(points, grain).join(
         nations, F.col("country_iso") == nations["_iso_key"], "inner"
     )
@@ -428,3 +428,16 @@ def top_city_per_country(candidates: DataFrame) -> DataFrame:
         .filter(F.col("candidate_rank") == F.col("_best"))
         .select("country_iso", "country_name", "city_id", "city_name", "final_score", "candidate_rank")
     )
+
+
+def greedy_multi_site_selection(
+    orders: DataFrame, order_items: DataFrame, cities: DataFrame, countries: DataFrame, k: int = 3
+) -> DataFrame:
+    """Pick ``k`` candidate cities one at a time, each minimising the mean distance from
+    delivered lines to their nearest chosen city.  Returns (step, city_id, mean_distance_km)."""
+    points = order_points(orders, order_items).persist()
+    demand = city_demand_from_points(points, cities, countries)
+    sites = demand.select("city_id", "city_lat", "city_lon").distinct()
+    return greedy_sites(
+        _distance_points(points, LINE), sites, "city_id", k, site_lat="city_lat", site_lon="city_lon"
+    )
