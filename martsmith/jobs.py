@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith import schemas
-from martsmith.plans import approx, checks, facts, profiling, rfm, siting, wms
+from martsmith.plans import approx, checks, facts, loads, pipeline, profiling, rfm, siting, wms
+from martsmith.session import run_folder
 from martsmith.sources.files import ParquetSource
+from martsmith.sources.store import TableStore
 from martsmith.sources.tables import Shop, Wms
+from martsmith.streaming import daily, demand, orders
+from martsmith.streaming.sources import table_stream
 
 
 def _shop(spark: SparkSession, source_dir: str) -> Shop:
@@ -301,3 +305,112 @@ def delivered_without_shipment(spark: SparkSession, source_dir: str) -> DataFram
 
 def shipment_order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return wms.shipment_order_status_mismatch(_wms(spark, source_dir).shipments, _shop(spark, source_dir).orders)
+
+
+def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six mart checks over marts built from the extracts; fails once listing failures."""
+    s = _shop(spark, source_dir)
+    points = siting.order_points(s.orders, s.order_items).persist()
+    report = checks.validate_marts(
+        s.orders,
+        s.order_items,
+        facts.mart_orders(s.orders, s.users, s.cities, s.countries),
+        facts.mart_sales_items(s.order_items, s.orders, s.users, s.products, s.cities, s.countries),
+        rfm.mart_rfm_customers(s.orders, s.users),
+        siting.mart_warehouse_candidates(s.orders, s.order_items, s.cities, s.countries, points=points),
+        siting.mart_country_candidates(s.orders, s.order_items, s.countries, points=points),
+    )
+    return checks.require(report)
+
+
+# ------------------------------------------------------------------ loads and the mart pipeline
+
+
+def _store(spark: SparkSession, target: str | None, purpose: str) -> TableStore:
+    return TableStore(spark, target or run_folder(spark, purpose))
+
+
+def shop_full_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the six shop extracts into a raw layer (default: a new folder under the shared directory)."""
+    return loads.load_shop(spark, ParquetSource(source_dir), _store(spark, target, "raw"))
+
+
+def wms_full_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the five warehouse-management extracts into raw wms_* tables."""
+    return loads.load_wms(spark, ParquetSource(source_dir), _store(spark, target, "raw"))
+
+
+def full_refresh_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Replace raw.orders with the orders extract and return the rows now in raw.orders."""
+    store = _store(spark, target, "raw")
+    loads.full_refresh(spark, ParquetSource(source_dir), schemas.SPECS_BY_SOURCE["shop_orders"], store)
+    return store.read("orders")
+
+
+def reconcile_shop_counts(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
+    """Source against raw counts for the six shop tables; fails once listing mismatches."""
+    report = loads.reconcile_counts(spark, ParquetSource(source_dir), TableStore(spark, raw_dir), schemas.SHOP_TABLES)
+    return loads.require_reconciled(report)
+
+
+def reconcile_wms_counts(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
+    """Source against raw counts for the five warehouse tables; fails once listing mismatches."""
+    report = loads.reconcile_counts(spark, ParquetSource(source_dir), TableStore(spark, raw_dir), schemas.WMS_TABLES)
+    return loads.require_reconciled(report)
+
+
+def resume_shop_load(spark: SparkSession, source_dir: str, raw_dir: str, run_id: str) -> DataFrame:
+    """Finish the interrupted shop load ``run_id`` in ``raw_dir``: reload only unfinished tables."""
+    return loads.load_shop(spark, ParquetSource(source_dir), TableStore(spark, raw_dir), run_id=run_id, resume=True)
+
+
+def consistent_snapshot_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the six shop tables as of one point in time (the latest order time)."""
+    return loads.snapshot_load(spark, ParquetSource(source_dir), _store(spark, target, "raw"))
+
+
+def build_marts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the five marts from the extracts, publish them, validate; fails once on failed checks."""
+    return pipeline.build_marts(spark, ParquetSource(source_dir), _store(spark, target, "mart"))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the order-fact stream over the orders extract until caught up; return the sink's rows."""
+    work = run_folder(spark, "stream_mart_orders")
+    s = _shop(spark, source_dir)
+    query = orders.start_mart_orders(
+        spark, table_stream(source_dir, "shop_orders"), s.users, s.cities, s.countries,
+        sink=f"{work}/sink", checkpoint=f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return orders.read_mart_orders(spark, f"{work}/sink")
+
+
+def stream_daily_delivered_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily delivered revenue stream over the orders extract until caught up."""
+    work = run_folder(spark, "stream_daily_delivered_revenue")
+    query = daily.start_daily_delivered_revenue(
+        spark, table_stream(source_dir, "shop_orders"), state=f"{work}/state", checkpoint=f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return daily.read_daily_delivered_revenue(spark, f"{work}/state")
+
+
+def stream_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the city demand stream over the orders and lines extracts until caught up."""
+    work = run_folder(spark, "stream_city_demand")
+    s = _shop(spark, source_dir)
+    query = demand.start_city_demand(
+        spark,
+        table_stream(source_dir, "shop_orders"),
+        table_stream(source_dir, "shop_order_items"),
+        s.cities,
+        s.countries,
+        state=f"{work}/state",
+        checkpoint=f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return demand.read_city_demand(spark, f"{work}/state")

@@ -360,9 +360,10 @@ def city_candidates(
     countries: DataFrame,
     grain: str = LINE,
     integer_division: bool = True,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Cities with demand, shares, distance and normalised measures, before scoring."""
-    points = order_points(orders, order_items).persist()
+    points = order_points(orders, order_items).persist() if points is None else points
     demand = city_demand_from_points(points, cities, countries, grain)
     distances = mean_distances(points, demand, "city_id", "city_lat", "city_lon", grain)
     return with_norms(_combine(demand, distances, "city_id"), integer_division)
@@ -386,9 +387,15 @@ def mart_warehouse_candidates(
     countries: DataFrame,
     grain: str = LINE,
     integer_division: bool = True,
+    points: DataFrame | None = None,
 ) -> DataFrame:
-    """Candidate cities ranked by demand and mean distance to all delivered lines."""
-    scored = with_scores(city_candidates(orders, order_items, cities, countries, grain, integer_division))
+    """Candidate cities ranked by demand and mean distance to all delivered lines.
+
+    ``points`` may pass in :func:`order_points` already computed, to share it.
+    """
+    scored = with_scores(
+        city_candidates(orders, order_items, cities, countries, grain, integer_division, points)
+    )
     return scored.select("country_iso", "country_name", "city_id", "city_name", *_SHARED).orderBy(
         "candidate_rank", "city_id", "country_name"
     )
@@ -400,9 +407,10 @@ def mart_country_candidates(
     countries: DataFrame,
     grain: str = LINE,
     integer_division: bool = True,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Candidate countries ranked by demand and mean distance to all delivered lines."""
-    points = order_points(orders, order_items).persist()
+    points = order_points(orders, order_items).persist() if points is None else points
     demand = country_demand_from_points(points, countries, grain)
     distances = mean_distances(points, demand, "country_iso", "country_lat", "country_lon", grain)
     scored = with_scores(with_norms(_combine(demand, distances, "country_iso"), integer_division))

@@ -95,11 +95,41 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
+    def _read_version(self, name: str, record) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(record["schema_json"]))
+        return self.spark.read.schema(schema).parquet(
+            f"{self._table_dir(name)}/data/{record['version']}"
+        )
+
     def read(self, name: str) -> DataFrame:
         record = self.latest(name)
         if record is None:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        schema = T.StructType.fromJson(json.loads(record["schema_json"]))
-        return self.spark.read.schema(schema).parquet(
-            f"{self._table_dir(name)}/data/{record['version']}"
+        return self._read_version(name, record)
+
+    def record_run(self, run_id: str, names: list[str]) -> None:
+        """Record that ``names``, as written by ``run_id``, form one consistent set."""
+        rows = []
+        for name in names:
+            record = self.latest(name, run_id=run_id)
+            if record is None:
+                raise LookupError(f"run {run_id} wrote no version of {name!r}")
+            rows.append((run_id, name, record["version"]))
+        self.spark.createDataFrame(rows, "run_id string, name string, version string").coalesce(1).write.mode(
+            "append"
+        ).json(f"{self.root.rstrip('/')}/_runs")
+
+    def read_run(self, run_id: str) -> dict[str, DataFrame]:
+        """The tables of a recorded run, each at the version that run wrote."""
+        runs = self.spark.read.schema("run_id string, name string, version string").json(
+            f"{self.root.rstrip('/')}/_runs"
         )
+        members = runs.filter(F.col("run_id") == run_id).collect()
+        if not members:
+            raise LookupError(f"no recorded run {run_id}")
+        tables = {}
+        for member in members:
+            commits = self._commits(member["name"])
+            record = commits.filter(F.col("version") == member["version"]).first()
+            tables[member["name"]] = self._read_version(member["name"], record)
+        return tables
