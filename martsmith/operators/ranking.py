@@ -13,16 +13,21 @@ the same numbers in a distributed way:
    hundred rows at most);
 4. join the result for each distinct value back to the rows.
 
-Totals and cut points enter the plan as scalar subqueries, so the whole
-computation stays one lazy plan.  :func:`rank_desc` uses the same steps for
+Several columns are ranked together in one stacked frame, and totals and cut
+points enter the plan as one scalar subquery, so the whole computation stays
+one lazy plan with a handful of shuffles.  :func:`rank_desc` uses the same steps for
 RANK() in descending order, and :func:`approx_percent_rank` answers within a
 stated error from one quantile sketch and no shuffle of rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Value ranges ranked side by side; their cut points are approximate quantiles.
 RANGES = 256
@@ -39,89 +44,127 @@ def _count_cuts(value: Column, cuts: Column, strict: bool) -> Column:
     return F.size(F.filter(cuts, lambda cut: cut <= value))
 
 
-def _rows_before(df: DataFrame, value: str, descending: bool) -> tuple[DataFrame, Column, Column]:
-    """Per distinct ``value``: ``_before`` = rows ordered strictly before it.
+def _common_type(df: DataFrame, columns: list[str]) -> str:
+    """A type every column casts to exactly: bigint for integers, else a wide decimal."""
+    types = [df.schema[c].dataType for c in columns]
+    if all(isinstance(t, T.IntegralType) for t in types):
+        return "bigint"
+    if all(isinstance(t, (T.IntegralType, T.DecimalType)) for t in types):
+        scale = max((t.scale for t in types if isinstance(t, T.DecimalType)), default=0)
+        return f"decimal(38,{scale})"
+    return "double"
+
+
+def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[DataFrame, Column]:
+    """For every column and each of its distinct values: the rows ordered strictly before it.
 
-    NULLs order after all values in both directions.  Also returns the row
-    count and the NULL count as scalar columns.
+    All columns are stacked into one long frame (column index ``_m``, value
+    ``_v``), so they share one aggregation, one shuffle for the running
+    counts and one small frame of range offsets.  Returns the per-value frame
+    ``(_m, _v, _before)`` for non-NULL values and a scalar struct column with
+    per-column arrays ``n`` (rows) and ``nulls``.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    known = counts.filter(F.col(value).isNotNull())
+    common = _common_type(df, columns)
+    stacked = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(i).alias("_m"), F.col(c).cast(common).alias("_v")) for i, c in enumerate(columns)],
+    )
+    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_rows"))
     probabilities = [i / RANGES for i in range(1, RANGES)]
-    cuts = known.agg(
-        F.percentile_approx(F.col(value).cast("double"), probabilities, 20 * RANGES)
+
+    def of(i: int, col: Column) -> Column:
+        return F.when(F.col("_m") == i, col)
+
+    stats = counts.agg(
+        F.struct(
+            F.array([F.sum(of(i, F.col("_rows"))) for i in range(len(columns))]).alias("n"),
+            F.array(
+                [F.coalesce(F.sum(of(i, F.when(F.col("_v").isNull(), F.col("_rows")))), F.lit(0)) for i in range(len(columns))]
+            ).alias("nulls"),
+            F.array(
+                [
+                    F.percentile_approx(of(i, F.col("_v").cast("double")), probabilities, 20 * RANGES)
+                    for i in range(len(columns))
+                ]
+            ).alias("cuts"),
+        )
     ).scalar()
-    # Project the cut points once; the search tree then reads the column.
-    index = _count_cuts(F.col(value).cast("double"), F.col("_cuts"), strict=False)
+
+    known = counts.filter(F.col("_v").isNotNull()).withColumn("_stats", stats)
+    # The cut array is projected first, so the comparison loop reads a column.
+    known = known.withColumn("_cuts", F.element_at(F.col("_stats.cuts"), F.col("_m") + 1))
+    index = _count_cuts(F.col("_v").cast("double"), F.col("_cuts"), strict=False)
     if descending:
         index = F.lit(RANGES - 1) - index
-    ranged = known.withColumn("_cuts", cuts).withColumn("_range", index.cast("int")).drop("_cuts")
+    ranged = known.withColumn("_range", index.cast("int")).drop("_cuts", "_stats")
 
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    order = F.col("_v").desc() if descending else F.col("_v").asc()
+    within = Window.partitionBy("_m", "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
 
-    # One row per range: at most RANGES rows, so a window over all of them is cheap.
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (column, range): a few hundred rows, so a window per column is cheap.
+    earlier = Window.partitionBy("_m").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy("_range")
+        ranged.groupBy("_m", "_range")
         .agg(F.sum("_rows").alias("_range_rows"))
-        .select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
+        .select("_m", "_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
     )
-    before = ranged.join(F.broadcast(offsets), "_range").select(
-        F.col(value).alias("_value"), (F.col("_offset") + F.col("_below")).alias("_before")
+    before = ranged.join(F.broadcast(offsets), ["_m", "_range"]).select(
+        "_m", "_v", (F.col("_offset") + F.col("_below")).alias("_before")
     )
-    n = counts.agg(F.sum("_rows")).scalar()
-    nulls = counts.agg(F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_rows"))), F.lit(0))).scalar()
-    return before, n, nulls
+    # Each ranked column joins back its own slice; keep the frame so it is computed once.
+    # Lost blocks are recomputed from lineage, so this survives executor loss.
+    return before.persist(StorageLevel.MEMORY_AND_DISK), stats
 
 
-def _attach(df: DataFrame, value: str, per_value: DataFrame, out: str, null_result: Column) -> DataFrame:
+def _attach(df: DataFrame, column: str, common: str, per_value: DataFrame, out: str, null_result: Column) -> DataFrame:
     """Join per-value results back to the rows; NULL values get ``null_result``.
 
     The per-value frame has one row per distinct value; adaptive execution
     broadcasts it when it turns out small and shuffles otherwise.
     """
-    joined = df.join(per_value, df[value] == per_value["_value"], "left")
-    result = F.when(F.col(value).isNull(), null_result).otherwise(F.col(out))
-    return joined.withColumn(out, result).drop("_value")
-
+    joined = df.join(per_value, df[column].cast(common) == per_value["_v"], "left")
+    result = F.when(F.col(column).isNull(), null_result).otherwise(F.col(out))
+    return joined.withColumn(out, result).drop("_v")
 
-def _percent_rank_of(df: DataFrame, value: str, out: str) -> tuple[DataFrame, Column]:
-    before, n, nulls = _rows_before(df, value, descending=False)
-    denominator = (n - 1).cast("double")
-    rank = F.when(n > 1, F.col("_before").cast("double") / denominator).otherwise(F.lit(0.0))
-    null_rank = F.when(n > 1, (n - nulls).cast("double") / denominator).otherwise(F.lit(0.0))
-    return before.select("_value", rank.alias(out)), null_rank
 
-
-def percent_rank(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out`` = PERCENT_RANK() OVER (ORDER BY value ASC NULLS LAST), exactly.
+def percent_ranks(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Add PERCENT_RANK() OVER (ORDER BY value ASC NULLS LAST) for each ``(value, out)`` pair, exactly.
 
     ``out`` is (rows with a strictly smaller value) / (n - 1); NULL values rank
     after every value; a single row ranks 0.  The result does not depend on
     partitioning or row order.
     """
-    return percent_ranks(df, [(value, out)])
-
-
-def percent_ranks(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """:func:`percent_rank` for several ``(value, out)`` pairs, each ranked over ``df`` itself."""
-    ranked = [(value, out) + _percent_rank_of(df, value, out) for value, out in pairs]
+    columns = [value for value, _ in pairs]
+    common = _common_type(df, columns)
+    before, stats = _rows_before(df, columns, descending=False)
     result = df
-    for value, out, per_value, null_rank in ranked:
-        result = _attach(result, value, per_value, out, null_rank)
+    for i, (value, out) in enumerate(pairs):
+        n = F.element_at(stats["n"], i + 1)
+        nulls = F.element_at(stats["nulls"], i + 1)
+        denominator = (n - 1).cast("double")
+        rank = F.when(n > 1, F.col("_before").cast("double") / denominator).otherwise(F.lit(0.0))
+        per_value = before.filter(F.col("_m") == i).select("_v", rank.alias(out))
+        null_rank = F.when(n > 1, (n - nulls).cast("double") / denominator).otherwise(F.lit(0.0))
+        result = _attach(result, value, common, per_value, out, null_rank)
     return result
 
 
+def percent_rank(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = PERCENT_RANK() OVER (ORDER BY value ASC NULLS LAST), exactly."""
+    return percent_ranks(df, [(value, out)])
+
+
 def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = RANK() OVER (ORDER BY value DESC NULLS LAST), exactly and distributed.
 
     Ties share a rank and leave gaps; NULL values rank after every value.
     """
-    before, n, nulls = _rows_before(df, value, descending=True)
-    ranked = before.select("_value", (F.col("_before") + 1).cast("bigint").alias(out))
-    return _attach(df, value, ranked, out, (n - nulls + 1).cast("bigint"))
+    common = _common_type(df, [value])
+    before, stats = _rows_before(df, [value], descending=True)
+    n, nulls = F.element_at(stats["n"], 1), F.element_at(stats["nulls"], 1)
+    per_value = before.select("_v", (F.col("_before") + 1).cast("bigint").alias(out))
+    return _attach(df, value, common, per_value, out, (n - nulls + 1).cast("bigint"))
 
 
 def approx_percent_rank(

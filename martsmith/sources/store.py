@@ -9,7 +9,9 @@ commit record is appended afterwards:
     <root>/<table>/_commits/part-*.json     one record per committed version
 
 Readers take the newest committed version, so a failed write leaves the
-previous table readable and a finished one replaces it in one step.  The
+previous table readable and a finished one replaces it in one step.  A store
+remembers the versions it wrote or read, so one job's repeated lookups cost
+nothing; a store is meant to have one writer at a time.  The
 commit record also keeps the run that wrote it (used to resume an
 interrupted load) and the row count observed while writing.
 """
@@ -17,10 +19,10 @@ interrupted load) and the row count observed while writing.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,16 +47,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 class TableStore:
     spark: SparkSession
     root: str
+    # Commit records this process wrote or read, so repeated lookups need no job.
+    _known: dict = field(default_factory=dict, compare=False, repr=False)
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _commits(self, name: str) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema(_COMMIT).json(f"{self._table_dir(name)}/_commits")
-            # Force the listing now so a missing table shows up here, not later.
-            commits.limit(0).collect()
-            return commits
+            # A missing folder raises here, when the relation is resolved.
+            return self.spark.read.schema(_COMMIT).json(f"{self._table_dir(name)}/_commits")
         except AnalysisException:
             return None
 
@@ -77,20 +79,25 @@ class TableStore:
             f"{self._table_dir(name)}/data/{version}"
         )
         rows = int(observed.get["rows"])
-        record = self.spark.createDataFrame(
-            [(version, run_id, rows, df.schema.json())], _COMMIT
-        )
+        values = (version, run_id, rows, df.schema.json())
+        record = self.spark.createDataFrame([values], _COMMIT)
         record.coalesce(1).write.mode("append").json(f"{self._table_dir(name)}/_commits")
+        self._known[name] = Row(**dict(zip(_COMMIT.fieldNames(), values)))
         return rows
 
     def latest(self, name: str, run_id: str | None = None):
         """The newest commit record of ``name`` (optionally of one run), or None."""
+        if run_id is None and name in self._known:
+            return self._known[name]
         commits = self._commits(name)
         if commits is None:
             return None
         if run_id is not None:
             commits = commits.filter(F.col("run_id") == run_id)
-        return commits.orderBy(F.col("version").desc()).first()
+        record = commits.orderBy(F.col("version").desc()).first()
+        if run_id is None and record is not None:
+            self._known[name] = record
+        return record
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
