@@ -41,34 +41,38 @@ def _update(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) ->
     ).persist()
     pairs_dir = f"{state}/pairs"
     mine = rows.select("order_date", "id").distinct()
-    mine.write.mode("overwrite").partitionBy("order_date").parquet(f"{pairs_dir}/batch_id={batch_id}")
+    # One file per day touched, rewritten whole if this batch is replayed.
+    mine.repartition("order_date").write.mode("overwrite").partitionBy("order_date").parquet(
+        f"{pairs_dir}/batch_id={batch_id}"
+    )
 
-    touched = rows.select("order_date").distinct()
+    touched = rows.select(F.col("order_date").alias("_day")).distinct()
     try:
         seen = (
             spark.read.schema("id bigint, batch_id bigint, order_date date")
             .parquet(pairs_dir)
             .filter(F.col("batch_id") < batch_id)
-            .join(touched, F.col("order_date").eqNullSafe(touched["order_date"]), "left_semi")
+            .join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
+            .select(F.col("order_date").alias("_seen_day"), F.col("id").alias("_seen_id"))
         )
         fresh = mine.join(
-            seen, mine["order_date"].eqNullSafe(seen["order_date"]) & (mine["id"] == seen["id"]), "left_anti"
+            seen, F.col("order_date").eqNullSafe(F.col("_seen_day")) & (F.col("id") == F.col("_seen_id")), "left_anti"
         )
     except AnalysisException:
         fresh = mine
-    new_orders = fresh.groupBy("order_date").agg(F.count(F.lit(1)).alias("d_orders"))
+    new_orders = fresh.groupBy(F.col("order_date").alias("_day")).agg(F.count(F.lit(1)).alias("d_orders"))
     new_amount = rows.groupBy("order_date").agg(F.sum("total_amount").alias("d_amount"))
-    delta = new_amount.join(new_orders, new_amount["order_date"].eqNullSafe(new_orders["order_date"]), "left").select(
-        new_amount["order_date"], F.coalesce("d_orders", F.lit(0)).alias("d_orders"), "d_amount"
+    delta = new_amount.join(new_orders, F.col("order_date").eqNullSafe(F.col("_day")), "left").select(
+        "order_date", F.coalesce("d_orders", F.lit(0)).alias("d_orders"), "d_amount"
     )
     previous = store.read(DAYS) if latest is not None else spark.createDataFrame([], _RESULT)
-    merged = previous.join(delta, previous["order_date"].eqNullSafe(delta["order_date"]), "full").select(
-        F.coalesce(previous["order_date"], delta["order_date"]).alias("order_date"),
-        (F.coalesce(previous["orders"], F.lit(0)) + F.coalesce(delta["d_orders"], F.lit(0))).cast("bigint").alias("orders"),
+    delta = delta.withColumnRenamed("order_date", "_delta_day")
+    merged = previous.join(delta, F.col("order_date").eqNullSafe(F.col("_delta_day")), "full").select(
+        F.coalesce(F.col("order_date"), F.col("_delta_day")).alias("order_date"),
+        (F.coalesce(F.col("orders"), F.lit(0)) + F.coalesce(F.col("d_orders"), F.lit(0))).cast("bigint").alias("orders"),
         # NULL stays NULL until a day has an amount; NULL amounts are ignored.
-        F.when(
-            previous["amount"].isNull() & delta["d_amount"].isNull(), F.lit(None)
-        ).otherwise(F.coalesce(previous["amount"], F.lit(0)) + F.coalesce(delta["d_amount"], F.lit(0)))
+        F.when(F.col("amount").isNull() & F.col("d_amount").isNull(), F.lit(None))
+        .otherwise(F.coalesce(F.col("amount"), F.lit(0)) + F.coalesce(F.col("d_amount"), F.lit(0)))
         .cast("decimal(22,2)")
         .alias("amount"),
     )

@@ -55,7 +55,9 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
         F.col("order_lat").isNotNull() & F.col("order_lon").isNotNull()
     ).select(*_ORDER_COLUMNS)
     new_items = batch.filter(F.col("_kind") == "item").select(*_ITEM_COLUMNS)
-    new_orders.write.mode("overwrite").partitionBy("city_id").parquet(f"{orders_dir}/batch_id={batch_id}")
+    new_orders.repartition("city_id").write.mode("overwrite").partitionBy("city_id").parquet(
+        f"{orders_dir}/batch_id={batch_id}"
+    )
     new_items.write.mode("overwrite").parquet(f"{items_dir}/batch_id={batch_id}")
 
     order_schema = schemas.ORDERS.simpleString()[len("struct<") : -1].replace(":", " ") + ", batch_id bigint"
