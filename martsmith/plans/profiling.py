@@ -127,8 +127,12 @@ def status_profile(orders: DataFrame) -> DataFrame:
 
 
 def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Users whose id is no order's user_id, any status."""
-    buyers = orders.select(F.col("user_id").alias("_user_key"))
+    """Users whose id is no order's user_id, any status.
+
+    Orders are first reduced to their distinct user ids (map-side), so a user
+    with a third of all orders is one row before the anti join.
+    """
+    buyers = orders.select(F.col("user_id").alias("_user_key")).distinct()
     return users.join(buyers, users["id"] == buyers["_user_key"], "left_anti").select(
         F.col("id").alias("user_id"), "email", "registered_at"
     )

@@ -142,7 +142,7 @@ def warehouse_stock_value(inventory: DataFrame, products: DataFrame) -> DataFram
 
 def delivered_without_shipment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Delivered order ids with no shipment record."""
-    shipped = shipments.select(F.col("order_id").alias("_order_key"))
+    shipped = shipments.select(F.col("order_id").alias("_order_key")).distinct()
     missing = orders.filter(F.col("status") == DELIVERED).join(
         shipped, F.col("id") == shipped["_order_key"], "left_anti"
     )

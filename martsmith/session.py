@@ -40,3 +40,28 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared directory for one run of one job."""
     return f"{shared_dir(spark)}/martsmith/{purpose}/{new_run_id()}"
+
+
+# Settings for large clusters.  Adaptive execution re-plans joins from real
+# shuffle sizes, coalesces small partitions and splits skewed ones (a key
+# holding a large share of the rows); the partition sizes keep each task's
+# working set well inside executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder, overrides: dict | None = None) -> SparkSession.Builder:
+    """Apply :data:`CLUSTER_SETTINGS` (and ``overrides``) to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
