@@ -13,9 +13,9 @@ the same numbers in a distributed way:
    hundred rows at most);
 4. join the result for each distinct value back to the rows.
 
-Several columns are ranked together in one stacked frame, and totals and cut
-points enter the plan as one scalar subquery, so the whole computation stays
-one lazy plan with a handful of shuffles.  :func:`rank_desc` uses the same steps for
+Several columns are ranked together in one stacked frame.  Totals and cut
+points are one bounded row (per column a count and at most RANGES - 1 cut
+points), computed once and written into the plan as literals.  :func:`rank_desc` uses the same steps for
 RANK() in descending order, and :func:`approx_percent_rank` answers within a
 stated error from one quantile sketch and no shuffle of rows.
 """
@@ -55,48 +55,51 @@ def _common_type(df: DataFrame, columns: list[str]) -> str:
     return "double"
 
 
-def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[DataFrame, Column]:
+def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[DataFrame, list[int], list[int]]:
     """For every column and each of its distinct values: the rows ordered strictly before it.
 
     All columns are stacked into one long frame (column index ``_m``, value
     ``_v``), so they share one aggregation, one shuffle for the running
     counts and one small frame of range offsets.  Returns the per-value frame
-    ``(_m, _v, _before)`` for non-NULL values and a scalar struct column with
-    per-column arrays ``n`` (rows) and ``nulls``.
+    ``(_m, _v, _before)`` for non-NULL values, and per column the row count and
+    the NULL count.
     """
     common = _common_type(df, columns)
     stacked = reduce(
         DataFrame.unionByName,
         [df.select(F.lit(i).alias("_m"), F.col(c).cast(common).alias("_v")) for i, c in enumerate(columns)],
     )
-    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    # Distinct values with their multiplicity; read twice below, so kept.
+    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
     probabilities = [i / RANGES for i in range(1, RANGES)]
 
-    def of(i: int, col: Column) -> Column:
-        return F.when(F.col("_m") == i, col)
-
-    stats = counts.agg(
-        F.struct(
-            F.array([F.sum(of(i, F.col("_rows"))) for i in range(len(columns))]).alias("n"),
-            F.array(
-                [F.coalesce(F.sum(of(i, F.when(F.col("_v").isNull(), F.col("_rows")))), F.lit(0)) for i in range(len(columns))]
-            ).alias("nulls"),
-            F.array(
-                [
-                    F.percentile_approx(of(i, F.col("_v").cast("double")), probabilities, 20 * RANGES)
-                    for i in range(len(columns))
-                ]
-            ).alias("cuts"),
+    # One bounded row per column: row count, NULL count and RANGES - 1 cut points.
+    stats = {
+        r["_m"]: r
+        for r in counts.groupBy("_m")
+        .agg(
+            F.sum("_rows").alias("n"),
+            F.sum(F.when(F.col("_v").isNull(), F.col("_rows"))).alias("nulls"),
+            F.percentile_approx(F.col("_v").cast("double"), probabilities, 20 * RANGES).alias("cuts"),
         )
-    ).scalar()
+        .collect()
+    }
+    n = [int(stats[i]["n"]) if i in stats else 0 for i in range(len(columns))]
+    nulls = [int(stats[i]["nulls"] or 0) if i in stats else 0 for i in range(len(columns))]
+    cut_arrays = F.array(
+        [
+            F.array([F.lit(float(c)) for c in ((stats[i]["cuts"] or []) if i in stats else [])]).cast("array<double>")
+            for i in range(len(columns))
+        ]
+    )
 
-    known = counts.filter(F.col("_v").isNotNull()).withColumn("_stats", stats)
+    known = counts.filter(F.col("_v").isNotNull())
     # The cut array is projected first, so the comparison loop reads a column.
-    known = known.withColumn("_cuts", F.element_at(F.col("_stats.cuts"), F.col("_m") + 1))
+    known = known.withColumn("_cuts", F.element_at(cut_arrays, F.col("_m") + 1))
     index = _count_cuts(F.col("_v").cast("double"), F.col("_cuts"), strict=False)
     if descending:
         index = F.lit(RANGES - 1) - index
-    ranged = known.withColumn("_range", index.cast("int")).drop("_cuts", "_stats")
+    ranged = known.withColumn("_range", index.cast("int")).drop("_cuts")
 
     order = F.col("_v").desc() if descending else F.col("_v").asc()
     within = Window.partitionBy("_m", "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +117,7 @@ def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[D
     )
     # Each ranked column joins back its own slice; keep the frame so it is computed once.
     # Lost blocks are recomputed from lineage, so this survives executor loss.
-    return before.persist(StorageLevel.MEMORY_AND_DISK), stats
+    return before.persist(StorageLevel.MEMORY_AND_DISK), n, nulls
 
 
 def _attach(df: DataFrame, column: str, common: str, per_value: DataFrame, out: str, null_result: Column) -> DataFrame:
@@ -137,15 +140,15 @@ def percent_ranks(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """
     columns = [value for value, _ in pairs]
     common = _common_type(df, columns)
-    before, stats = _rows_before(df, columns, descending=False)
+    before, n, nulls = _rows_before(df, columns, descending=False)
     result = df
     for i, (value, out) in enumerate(pairs):
-        n = F.element_at(stats["n"], i + 1)
-        nulls = F.element_at(stats["nulls"], i + 1)
-        denominator = (n - 1).cast("double")
-        rank = F.when(n > 1, F.col("_before").cast("double") / denominator).otherwise(F.lit(0.0))
+        if n[i] > 1:
+            rank = F.col("_before").cast("double") / F.lit(float(n[i] - 1))
+            null_rank = F.lit((n[i] - nulls[i]) / (n[i] - 1))
+        else:
+            rank, null_rank = F.lit(0.0), F.lit(0.0)
         per_value = before.filter(F.col("_m") == i).select("_v", rank.alias(out))
-        null_rank = F.when(n > 1, (n - nulls).cast("double") / denominator).otherwise(F.lit(0.0))
         result = _attach(result, value, common, per_value, out, null_rank)
     return result
 
@@ -161,10 +164,9 @@ def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     Ties share a rank and leave gaps; NULL values rank after every value.
     """
     common = _common_type(df, [value])
-    before, stats = _rows_before(df, [value], descending=True)
-    n, nulls = F.element_at(stats["n"], 1), F.element_at(stats["nulls"], 1)
+    before, n, nulls = _rows_before(df, [value], descending=True)
     per_value = before.select("_v", (F.col("_before") + 1).cast("bigint").alias(out))
-    return _attach(df, value, common, per_value, out, (n - nulls + 1).cast("bigint"))
+    return _attach(df, value, common, per_value, out, F.lit(n[0] - nulls[0] + 1).cast("bigint"))
 
 
 def approx_percent_rank(
