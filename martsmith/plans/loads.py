@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martsmith import schemas
 from martsmith.schemas import TableSpec
-from martsmith.session import new_run_id
+from martsmith.session import new_run_id, run_concurrently
 from martsmith.sources.store import TableStore
 from martsmith.sources.tables import Source
 
@@ -93,11 +93,15 @@ def load_tables(
     half written when the run stopped was never committed and is replaced.
     """
     run_id = run_id or new_run_id()
-    written = []
-    for spec in specs:
+
+    def load(spec: TableSpec) -> tuple[str, int]:
         done = store.latest(spec.target, run_id=run_id) if resume else None
         rows = int(done["rows"]) if done is not None else full_refresh(spark, source, spec, store, run_id)
-        written.append((spec.target, rows))
+        return spec.target, rows
+
+    # Tables are independent, so their jobs run side by side; each is still
+    # published on its own, and any failure propagates once all have finished.
+    written = run_concurrently(load, specs)
     require_reconciled(reconcile_counts(spark, source, store, specs))
     return spark.createDataFrame(written, schemas.LOAD_REPORT)
 

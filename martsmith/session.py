@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,26 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/martsmith/{purpose}/{new_run_id()}"
 
 
+def run_concurrently(task: Callable, items: Iterable, max_parallel: int = 4) -> list:
+    """``[task(item) for item in items]``, with up to ``max_parallel`` Spark jobs in flight.
+
+    Spark schedules jobs submitted from several driver threads side by side.
+    Every task runs to its end before the first failure, if any, is raised.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
+        futures = [pool.submit(task, item) for item in items]
+        results, errors = [], []
+        for future in futures:
+            try:
+                results.append(future.result())
+            except Exception as exc:  # collected so every table finishes first
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
 # Settings for large clusters.  Adaptive execution re-plans joins from real
 # shuffle sizes, coalesces small partitions and splits skewed ones (a key
 # holding a large share of the rows); the partition sizes keep each task's
