@@ -28,6 +28,8 @@ from martsmith.functions.geo import haversine_matrix
 
 # Sites evaluated in one pass over the points; larger site sets take several passes.
 MAX_SITES_PER_PASS = 4_096
+# Site lists up to this size are fetched in one job; longer ones are streamed.
+_FETCH_AT_ONCE = 100_000
 # Upper bound on distances held in memory at once inside a task.
 _CELLS_PER_BLOCK = 2_000_000
 
@@ -41,9 +43,17 @@ _PARTIAL = T.StructType(
 
 
 def _collect_sites(sites: DataFrame, key: str, lat: str, lon: str) -> list[list[tuple]]:
-    """Site rows ``(key, lat, lon)`` in passes of at most MAX_SITES_PER_PASS."""
+    """Site rows ``(key, lat, lon)`` in passes of at most MAX_SITES_PER_PASS.
+
+    Sites are places, a short list: one job fetches up to _FETCH_AT_ONCE of
+    them; a longer list is streamed a partition at a time instead.
+    """
+    picked = sites.select(key, lat, lon)
+    rows = picked.coalesce(1).limit(_FETCH_AT_ONCE + 1).collect()
+    if len(rows) > _FETCH_AT_ONCE:
+        rows = picked.toLocalIterator()
     passes: list[list[tuple]] = [[]]
-    for row in sites.select(key, lat, lon).toLocalIterator():
+    for row in rows:
         if len(passes[-1]) == MAX_SITES_PER_PASS:
             passes.append([])
         passes[-1].append((row[0], row[1], row[2]))

@@ -364,7 +364,8 @@ def city_candidates(
 ) -> DataFrame:
     """Cities with demand, shares, distance and normalised measures, before scoring."""
     points = order_points(orders, order_items).persist() if points is None else points
-    demand = city_demand_from_points(points, cities, countries, grain)
+    # One row per place; read for the site list and again for the scores.
+    demand = city_demand_from_points(points, cities, countries, grain).persist()
     distances = mean_distances(points, demand, "city_id", "city_lat", "city_lon", grain)
     return with_norms(_combine(demand, distances, "city_id"), integer_division)
 
@@ -411,7 +412,7 @@ def mart_country_candidates(
 ) -> DataFrame:
     """Candidate countries ranked by demand and mean distance to all delivered lines."""
     points = order_points(orders, order_items).persist() if points is None else points
-    demand = country_demand_from_points(points, countries, grain)
+    demand = country_demand_from_points(points, countries, grain).persist()
     distances = mean_distances(points, demand, "country_iso", "country_lat", "country_lon", grain)
     scored = with_scores(with_norms(_combine(demand, distances, "country_iso"), integer_division))
     return scored.select(
