@@ -10,6 +10,7 @@ publish tables write them under the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martsmith import schemas
 from martsmith.plans import approx, checks, facts, loads, pipeline, profiling, rfm, siting, wms
@@ -414,3 +415,18 @@ def stream_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return demand.read_city_demand(spark, f"{work}/state")
+
+
+def mart_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wms(spark, source_dir)
+    return wms.mart_shipments(w.shipments, w.warehouses, w.carriers)
+
+
+def warehouse_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered lines within 500 km of each active warehouse."""
+    s = _shop(spark, source_dir)
+    points = siting.order_points(s.orders, s.order_items)
+    weighted = points.select(
+        F.col("order_lat").alias("lat"), F.col("order_lon").alias("lon"), (F.col("copies") * F.col("lines")).alias("weight")
+    )
+    return wms.warehouse_coverage(weighted, _wms(spark, source_dir).warehouses)

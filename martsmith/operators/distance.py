@@ -66,7 +66,13 @@ def _site_arrays(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return lat, lon
 
 
-def _partial_sums(site_lat: np.ndarray, site_lon: np.ndarray, lat: str, lon: str, weight: str):
+def _partial_sums(
+    site_lat: np.ndarray, site_lon: np.ndarray, lat: str, lon: str, weight: str, radius_km: float | None = None
+):
+    """Per task and site: (sum of weight x distance, sum of weight) over points with a distance.
+
+    With ``radius_km`` the first sum is instead the weight of points within the radius.
+    """
     block = max(1, _CELLS_PER_BLOCK // max(1, len(site_lat)))
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,7 +91,10 @@ def _partial_sums(site_lat: np.ndarray, site_lon: np.ndarray, lat: str, lon: str
                 d = haversine_matrix(plat[start:stop], plon[start:stop], site_lat, site_lon)
                 known = ~np.isnan(d)
                 wb = w[start:stop, None]
-                wsum += np.where(known, d * wb, 0.0).sum(axis=0)
+                if radius_km is None:
+                    wsum += np.where(known, d * wb, 0.0).sum(axis=0)
+                else:
+                    wsum += np.where(known & (d <= radius_km), wb, 0.0).sum(axis=0)
                 wcount += np.where(known, wb, 0.0).sum(axis=0)
         if seen:
             yield pd.DataFrame(
@@ -104,11 +113,13 @@ def weighted_site_sums(
     lat: str = "lat",
     lon: str = "lon",
     weight: str = "weight",
+    radius_km: float | None = None,
 ) -> DataFrame:
     """Per site ``key``: ``wsum`` = sum of weight x distance and ``wcount`` = sum of weight.
 
     Only points and sites with both coordinates contribute; a site without
     coordinates gets ``wcount`` 0.  Sites may repeat a key; their sums add up.
+    With ``radius_km``, ``wsum`` is the weight of the points within that distance.
     """
     spark = points.sparkSession
     pts = points.select(
@@ -122,7 +133,7 @@ def weighted_site_sums(
         if not rows:
             continue
         slat, slon = _site_arrays(rows)
-        partial = pts.mapInPandas(_partial_sums(slat, slon, lat, lon, weight), _PARTIAL)
+        partial = pts.mapInPandas(_partial_sums(slat, slon, lat, lon, weight, radius_km), _PARTIAL)
         summed = partial.groupBy("_site").agg(
             F.sum("_wsum").alias("wsum"), F.sum("_wcount").alias("wcount")
         )

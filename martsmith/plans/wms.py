@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.geo import haversine_km
 from martsmith.functions.orders import DELIVERED, hours_between, normalised_status
-from martsmith.operators.distance import nearest_site
+from martsmith.operators.distance import nearest_site, weighted_site_sums
 from martsmith.operators.joins import checked_broadcast
 
 
@@ -162,3 +162,61 @@ def shipment_order_status_mismatch(shipments: DataFrame, orders: DataFrame) -> D
         F.col("status").alias("shipment_status"),
         "order_status",
     )
+
+
+def mart_shipments(shipments: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Shipment fact: one row per shipment with its warehouse, carrier and stage times.
+
+    Unknown warehouses and carriers keep the shipment with NULL names.
+    """
+    sites = checked_broadcast(
+        warehouses.select(
+            F.col("id").alias("_warehouse_key"),
+            F.col("code").alias("warehouse_code"),
+            F.col("city").alias("warehouse_city"),
+            F.col("country_iso").alias("warehouse_country_iso"),
+        )
+    )
+    names = checked_broadcast(
+        carriers.select(
+            F.col("id").alias("_carrier_key"), F.col("name").alias("carrier_name"), "service_level"
+        )
+    )
+    joined = shipments.join(sites, F.col("warehouse_id") == sites["_warehouse_key"], "left").join(
+        names, F.col("carrier_id") == names["_carrier_key"], "left"
+    )
+    return joined.select(
+        F.col("id").alias("shipment_id"),
+        "order_id",
+        "warehouse_id",
+        "warehouse_code",
+        "warehouse_city",
+        "warehouse_country_iso",
+        "carrier_id",
+        "carrier_name",
+        "service_level",
+        "status",
+        (normalised_status(F.col("status")) == DELIVERED).alias("is_delivered"),
+        "weight_kg",
+        "total_cost",
+        "created_at",
+        "shipped_at",
+        "delivered_at",
+        hours_between(F.col("shipped_at"), F.col("created_at")).alias("hours_to_ship"),
+        hours_between(F.col("delivered_at"), F.col("shipped_at")).alias("hours_in_transit"),
+    )
+
+
+def warehouse_coverage(points: DataFrame, warehouses: DataFrame, radius_km: float = 500.0) -> DataFrame:
+    """Share of delivered, located order lines within ``radius_km`` of each active located warehouse.
+
+    ``points`` are weighted order points (``lat``, ``lon``, ``weight`` = lines).
+    """
+    active = warehouses.filter(F.col("is_active") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    sums = weighted_site_sums(points, active.select("id", "lat", "lon"), "id", radius_km=radius_km)
+    return sums.select(
+        F.col("id").alias("warehouse_id"),
+        F.col("wsum").cast("bigint").alias("lines_within"),
+        F.col("wcount").cast("bigint").alias("delivered_lines"),
+        F.when(F.col("wcount") > 0, F.col("wsum") / F.col("wcount")).alias("coverage_share"),
+    )
