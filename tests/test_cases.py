@@ -208,3 +208,37 @@ def test_order_fact_keeps_unknown_places_and_null_status(spark):
     ]
     assert out[0]["order_date"] == dt.date(2025, 2, 3)
     assert len({r["_refreshed_at"] for r in out}) == 1
+
+
+def test_no_delivered_orders_fails_only_the_non_empty_checks(spark):
+    from martsmith.plans import checks
+
+    orders, items, cities, countries = _candidate_inputs(spark)
+    pending = orders.withColumn("status", orders.status.substr(1, 0))  # every status becomes ''
+    users = frame(spark, schemas.USERS, [(100 + i, f"u{i}@example.test", f"U{i}") for i in range(1, 7)])
+    products = frame(spark, schemas.PRODUCTS, [(7, "Lamp")])
+    report = checks.validate_marts(
+        pending,
+        items,
+        facts.mart_orders(pending, users, cities, countries),
+        facts.mart_sales_items(items, pending, users, products, cities, countries),
+        rfm.mart_rfm_customers(pending, users),
+        siting.mart_warehouse_candidates(pending, items, cities, countries),
+        siting.mart_country_candidates(pending, items, countries),
+    )
+    passed = {r["check_name"]: r["passed"] for r in report.collect()}
+    assert passed == {
+        "orders count": True, "sales items count": True, "RFM customers count": True,
+        "delivered revenue": True, "warehouse_candidates rows": False, "country_candidates rows": False,
+    }
+    assert rfm.analysis_date(pending).first()["analysis_date"] is None
+
+
+def test_city_with_orders_in_two_countries_gives_two_rows(spark):
+    orders, items, cities, countries = _candidate_inputs(spark)
+    # Order 3 of city A names country BB instead of AA.
+    moved = orders.withColumn("country_iso", orders.country_iso.substr(1, 2)).replace({"AA": "BB"}, subset=["country_iso"]).filter("id = 3").unionByName(orders.filter("id <> 3"))
+    rows = [r for r in siting.mart_warehouse_candidates(moved, items, cities, countries).collect() if r["city_id"] == 10]
+    assert sorted(r["country_name"] for r in rows) == ["Country A", "Country B"]
+    assert len({r["avg_distance_km"] for r in rows}) == 1
+    assert sorted(r["delivered_orders"] for r in rows) == [1, 2]
