@@ -46,13 +46,17 @@ def _update(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) ->
         f"{pairs_dir}/batch_id={batch_id}"
     )
 
-    touched = rows.select(F.col("order_date").alias("_day")).distinct()
+    # Calendar days in one batch: a short list, used as a partition filter so only
+    # the touched days' folders are read.
+    days = [r[0] for r in rows.select("order_date").distinct().collect()]
+    on_touched_days = F.col("order_date").isin([d for d in days if d is not None])
+    if None in days:
+        on_touched_days = on_touched_days | F.col("order_date").isNull()
     try:
         seen = (
             spark.read.schema("id bigint, batch_id bigint, order_date date")
             .parquet(pairs_dir)
-            .filter(F.col("batch_id") < batch_id)
-            .join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
+            .filter((F.col("batch_id") < batch_id) & on_touched_days)
             .select(F.col("order_date").alias("_seen_day"), F.col("id").alias("_seen_id"))
         )
         fresh = mine.join(

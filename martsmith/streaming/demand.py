@@ -67,13 +67,18 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
     touched_ids = new_orders.select(F.col("id").alias("_id")).unionByName(
         new_items.select(F.col("order_id").alias("_id"))
     ).distinct()
-    touched_cities = (
-        landed_orders.join(touched_ids, F.col("id") == F.col("_id"), "left_semi")
-        .select(F.col("city_id").alias("_city"))
-        .filter(F.col("_city").isNotNull())
+    # Cities are places, a bounded list: used as a partition filter, so only the
+    # touched cities' landed orders are read again.
+    cities_touched = [
+        r[0]
+        for r in landed_orders.join(touched_ids, F.col("id") == F.col("_id"), "left_semi")
+        .select("city_id")
+        .filter(F.col("city_id").isNotNull())
         .distinct()
-    )
-    orders_c = landed_orders.join(touched_cities, F.col("city_id") == F.col("_city"), "left_semi")
+        .collect()
+    ]
+    touched_cities = spark.createDataFrame([(c,) for c in cities_touched], "_city bigint")
+    orders_c = landed_orders.filter(F.col("city_id").isin(cities_touched))
     items_c = landed_items.join(
         orders_c.select(F.col("id").alias("_order")).distinct(), F.col("order_id") == F.col("_order"), "left_semi"
     )
@@ -81,7 +86,7 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
     if latest is None:
         result = recomputed
     else:
-        kept = store.read(DEMAND).join(touched_cities, F.col("city_id") == F.col("_city"), "left_anti")
+        kept = store.read(DEMAND).join(F.broadcast(touched_cities), F.col("city_id") == F.col("_city"), "left_anti")
         result = kept.unionByName(recomputed)
     store.write(DEMAND, result, run_id=f"batch-{batch_id}")
 
