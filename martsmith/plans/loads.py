@@ -131,7 +131,7 @@ def upsert(store: TableStore, name: str, updates: DataFrame, key: str = "id", ru
 
 
 # Timestamp that places a row of each shop table in time; tables without one
-# follow their parent (order lines follow orders) or are reference data.
+# follow their parent (order lines follow orders) or are lookup tables.
 _AS_OF_COLUMNS = {"users": "registered_at", "products": "created_at", "orders": "created_at"}
 
 
@@ -146,7 +146,7 @@ def snapshot_load(
 
     Rows created after ``as_of`` (default: the latest order time in the
     source) are left out, as are the lines of those orders; rows without a
-    time and reference tables load whole.  Every table is written under one run id and the set is
+    time and lookup tables load whole.  Every table is written under one run id and the set is
     recorded together, so :meth:`TableStore.read_run` returns one consistent
     snapshot.  Returns ``(table_name, rows, as_of)``.
     """

@@ -12,7 +12,7 @@ SQL_DIR = Path(martsmith.__file__).parent
 
 
 def oracle_sql(name: str) -> str:
-    """The reference SQL of a query, stored beside its code."""
+    """The independent SQL of a query, stored beside its code."""
     for path in SQL_DIR.rglob(f"{name}.sql"):
         return path.read_text()
     raise FileNotFoundError(name)

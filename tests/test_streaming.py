@@ -1,7 +1,7 @@
 """Streams stopped part-way and restarted end equal to the batch answer.
 
 Input files are the test tables split by Spark into several files; they are
-dropped into the watched folder in two rounds, with a restart in between.
+dropped into the watched folder in two steps, with a restart in between.
 """
 
 from __future__ import annotations
