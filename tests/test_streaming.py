@@ -49,7 +49,7 @@ def test_order_fact_stream_survives_restart(spark, sf001):
     assert_rows_match(got, expected.select(columns).collect(), columns)
 
 
-def test_daily_revenue_counts_late_rows_once(spark, sf001, duck001):
+def test_daily_revenue_counts_late_rows_once(spark, sf001):
     shop = Shop.read(spark, ParquetSource(sf001))
     # Newest orders arrive first, so every later file is late for days already reported.
     files = split_into_files(shop.orders, F.col("created_at").desc(), 4)
