@@ -51,49 +51,57 @@ def orphan_order_items(order_items: DataFrame, orders: DataFrame, products: Data
     return out.filter(F.col("missing_order") | F.col("missing_product"))
 
 
-def _whole_row_counts(table: DataFrame) -> DataFrame:
-    """One row per distinct whole row (NULLs equal), with its number of copies."""
-    return table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _repeated_id_versions(table: DataFrame) -> DataFrame:
+    """Per id held by more than one row: ``copies`` and ``versions`` (distinct whole rows).
+
+    Rows with different ids always differ, so only rows of repeated ids are
+    compared whole.  Finding those ids needs just the id column (aggregated
+    map-side); the wide rows of the few repeated ids are then grouped on all
+    columns (NULLs compare equal), and exact repeats collapse map-side too.
+    Adaptive execution broadcasts the repeated ids when they turn out few.
+    """
+    repeated = table.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("id")
+    rows = table.join(repeated, "id", "left_semi")
+    return (
+        rows.groupBy(*table.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("id")
+        .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions"))
+    )
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id) for ids on more than one row: copies and distinct versions."""
-    parts = []
-    for name, table in tables.items():
-        per_id = (
-            _whole_row_counts(table)
-            .groupBy("id")
-            .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("copies") > 1)
-        )
-        parts.append(
-            per_id.select(
-                F.lit(name).alias("table_name"),
-                F.col("id").cast("bigint"),
-                F.col("copies").cast("bigint"),
-                F.col("versions").cast("bigint"),
-            )
+    parts = [
+        _repeated_id_versions(table).select(
+            F.lit(name).alias("table_name"), F.col("id").cast("bigint"), "copies", "versions"
         )
+        for name, table in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct whole rows and the extra copies."""
-    parts = []
+    """Per table: rows, distinct whole rows and the extra copies.
+
+    Only repeated ids can hold repeated rows: extra copies are, per repeated
+    id, its copies minus its distinct versions.
+    """
+    # Two one-row aggregates per table, combined without a join: tag, union and sum.
+    rows = []
     for name, table in tables.items():
-        counts = _whole_row_counts(table).agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        )
-        parts.append(
-            counts.select(
-                F.lit(name).alias("table_name"),
-                "rows",
-                "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"),
-            )
+        total = table.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        extra = _repeated_id_versions(table).agg(
+            F.coalesce(F.sum(F.col("copies") - F.col("versions")), F.lit(0)).cast("bigint").alias("extra_copies")
         )
-    return reduce(DataFrame.unionByName, parts)
+        rows.append(total.select(F.lit(name).alias("table_name"), "rows", F.lit(0).cast("bigint").alias("extra_copies")))
+        rows.append(extra.select(F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("rows"), "extra_copies"))
+    combined = reduce(DataFrame.unionByName, rows).groupBy("table_name").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("extra_copies").cast("bigint").alias("extra_copies")
+    )
+    return combined.select(
+        "table_name", "rows", (F.col("rows") - F.col("extra_copies")).alias("distinct_rows"), "extra_copies"
+    )
 
 
 def unmatched_places(orders: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
