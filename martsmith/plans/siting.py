@@ -67,16 +67,27 @@ def delivered_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
-def order_points(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def line_stats(order_items: DataFrame) -> DataFrame:
+    """Per order id: ``lines`` (line rows) and ``units`` (sum of quantities)."""
+    return order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    )
+
+
+def order_points(orders: DataFrame, order_items: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Delivered located orders with at least one line, one row per distinct order row.
 
     Columns: the order's fields, ``copies`` (raw repeats of the row), ``lines``
     (its number of lines) and ``units`` (sum of line quantities).  Both sides
     are partitioned by order id once; the join reuses that partitioning.
+    ``stats`` may give line statistics instead of lines, in several partial
+    rows per order, which are added up.
     """
-    per_order = order_items.groupBy(F.col("order_id").alias("_order_key")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
-    )
+    if stats is None:
+        per_order = line_stats(order_items)
+    else:
+        per_order = stats.groupBy("order_id").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+    per_order = per_order.withColumnRenamed("order_id", "_order_key")
     located = (
         _located_delivered(orders)
         .select(*_ORDER_COLUMNS)

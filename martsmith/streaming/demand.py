@@ -5,12 +5,14 @@ no row can be dropped as late and no join state can be trimmed by a
 watermark.  Both streams are read by one query (a union, so one checkpoint
 tracks both) and each micro-batch:
 
-1. lands its delivered, located order rows and its lines in per-batch
-   folders (rewritten as a whole on replay, so landing is idempotent);
+1. lands its delivered, located order rows (partitioned by city) and its
+   lines reduced to per-order line statistics (partitioned by a bucket of the
+   order id) in per-batch folders, rewritten whole on replay, so landing is
+   idempotent;
 2. finds the cities touched by the batch: those of its orders and of the
    already-landed orders its lines belong to;
-3. recomputes demand for just those cities from everything landed so far
-   (landed orders are partitioned by city, so only their folders are read)
+3. recomputes demand for just those cities from everything landed so far,
+   reading only those cities' order folders and the buckets of their orders,
    and publishes the result with those cities replaced.
 
 After both streams are consumed the result equals the batch city demand.
@@ -18,7 +20,7 @@ After both streams are consumed the result equals the batch city demand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +33,12 @@ from martsmith.streaming.sources import FileStream
 DEMAND = "city_demand"
 _ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
 _ITEM_COLUMNS = ["order_id", "quantity"]
+# Landed line statistics are split by order id into this many buckets.
+BUCKETS = 64
+
+
+def _bucket(order_id: Column) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(BUCKETS)).cast("int")
 
 
 def _tagged(stream: DataFrame, kind: str, columns: list[str], all_columns: dict) -> DataFrame:
@@ -58,11 +66,16 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
     new_orders.repartition("city_id").write.mode("overwrite").partitionBy("city_id").parquet(
         f"{orders_dir}/batch_id={batch_id}"
     )
-    new_items.write.mode("overwrite").parquet(f"{items_dir}/batch_id={batch_id}")
+    new_stats = siting.line_stats(new_items).withColumn("bucket", _bucket(F.col("order_id")))
+    new_stats.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{items_dir}/batch_id={batch_id}"
+    )
 
     order_schema = schemas.ORDERS.simpleString()[len("struct<") : -1].replace(":", " ") + ", batch_id bigint"
     landed_orders = _landed(spark, orders_dir, order_schema, batch_id)
-    landed_items = _landed(spark, items_dir, "order_id bigint, quantity int, batch_id bigint", batch_id)
+    landed_stats = _landed(
+        spark, items_dir, "order_id bigint, lines bigint, units bigint, bucket int, batch_id bigint", batch_id
+    )
 
     touched_ids = new_orders.select(F.col("id").alias("_id")).unionByName(
         new_items.select(F.col("order_id").alias("_id"))
@@ -79,10 +92,13 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
     ]
     touched_cities = spark.createDataFrame([(c,) for c in cities_touched], "_city bigint")
     orders_c = landed_orders.filter(F.col("city_id").isin(cities_touched))
-    items_c = landed_items.join(
+    # At most BUCKETS values: read only the buckets holding these orders' lines.
+    buckets = [r[0] for r in orders_c.select(_bucket(F.col("id"))).distinct().collect()]
+    stats_c = landed_stats.filter(F.col("bucket").isin(buckets)).join(
         orders_c.select(F.col("id").alias("_order")).distinct(), F.col("order_id") == F.col("_order"), "left_semi"
     )
-    recomputed = siting.city_demand_from_points(siting.order_points(orders_c, items_c), cities, countries)
+    points = siting.order_points(orders_c, None, stats=stats_c.select("order_id", "lines", "units"))
+    recomputed = siting.city_demand_from_points(points, cities, countries)
     if latest is None:
         result = recomputed
     else:
