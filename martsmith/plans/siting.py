@@ -78,8 +78,9 @@ def order_points(orders: DataFrame, order_items: DataFrame, stats: DataFrame | N
     """Delivered located orders with at least one line, one row per distinct order row.
 
     Columns: the order's fields, ``copies`` (raw repeats of the row), ``lines``
-    (its number of lines) and ``units`` (sum of line quantities).  Both sides
-    are partitioned by order id once; the join reuses that partitioning.
+    (its number of lines) and ``units`` (sum of line quantities).  Repeats
+    collapse map-side before any shuffle, so an order id repeated on a large
+    share of the rows never lands in one task whole.
     ``stats`` may give line statistics instead of lines, in several partial
     rows per order, which are added up.
     """
@@ -91,7 +92,6 @@ def order_points(orders: DataFrame, order_items: DataFrame, stats: DataFrame | N
     located = (
         _located_delivered(orders)
         .select(*_ORDER_COLUMNS)
-        .repartition(F.col("id"))
         .groupBy(*_ORDER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
