@@ -28,6 +28,8 @@ from martsmith.sources.store import TableStore
 from martsmith.streaming.sources import FileStream
 
 DAYS = "daily_delivered_revenue"
+# Tasks that may share one day's pairs when a batch is written.
+SALT = 8
 _RESULT = "order_date date, orders bigint, amount decimal(22,2)"
 
 
@@ -41,10 +43,10 @@ def _update(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) ->
     ).persist()
     pairs_dir = f"{state}/pairs"
     mine = rows.select("order_date", "id").distinct()
-    # One file per day touched, rewritten whole if this batch is replayed.
-    mine.repartition("order_date").write.mode("overwrite").partitionBy("order_date").parquet(
-        f"{pairs_dir}/batch_id={batch_id}"
-    )
+    # A few files per day touched, rewritten whole if this batch is replayed; the
+    # id salt spreads a day holding much of the batch over several tasks.
+    salted = mine.repartition("order_date", F.pmod(F.xxhash64("id"), F.lit(SALT)))
+    salted.write.mode("overwrite").partitionBy("order_date").parquet(f"{pairs_dir}/batch_id={batch_id}")
 
     # Calendar days in one batch: a short list, used as a partition filter so only
     # the touched days' folders are read.

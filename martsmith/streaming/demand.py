@@ -35,6 +35,8 @@ _ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
 _ITEM_COLUMNS = ["order_id", "quantity"]
 # Landed line statistics are split by order id into this many buckets.
 BUCKETS = 64
+# Tasks that may share one city's landed orders when a batch is written.
+SALT = 8
 
 
 def _bucket(order_id: Column) -> Column:
@@ -63,9 +65,9 @@ def _update(spark, state: str, batch: DataFrame, batch_id: int, cities: DataFram
         F.col("order_lat").isNotNull() & F.col("order_lon").isNotNull()
     ).select(*_ORDER_COLUMNS)
     new_items = batch.filter(F.col("_kind") == "item").select(*_ITEM_COLUMNS)
-    new_orders.repartition("city_id").write.mode("overwrite").partitionBy("city_id").parquet(
-        f"{orders_dir}/batch_id={batch_id}"
-    )
+    # The id salt spreads a city holding much of the batch over several tasks.
+    salted = new_orders.repartition("city_id", F.pmod(F.xxhash64("id"), F.lit(SALT)))
+    salted.write.mode("overwrite").partitionBy("city_id").parquet(f"{orders_dir}/batch_id={batch_id}")
     new_stats = siting.line_stats(new_items).withColumn("bucket", _bucket(F.col("order_id")))
     new_stats.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
         f"{items_dir}/batch_id={batch_id}"
