@@ -36,8 +36,8 @@ RANGES = 256
 def _count_cuts(value: Column, cuts: Column, strict: bool) -> Column:
     """How many of ``cuts`` are <= value (< value if ``strict``).
 
-    ``cuts`` must be a column holding an array (a scalar subquery projected
-    beforehand), so the comparison loop compiles to a few lines of code.
+    ``cuts`` is a column holding the array (projected beforehand), so the
+    comparison loop compiles to a few lines of code however many cuts there are.
     """
     if strict:
         return F.size(F.filter(cuts, lambda cut: cut < value))
@@ -182,14 +182,19 @@ def approx_percent_rank(
     values.
     """
     probabilities = [j / grid for j in range(1, grid + 1)]
-    quantiles = df.agg(F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy)).scalar()
-    n = df.agg(F.count(F.lit(1))).scalar()
-    non_null = df.agg(F.count(value)).scalar()
+    # One pass, one bounded row: the row count, the non-NULL count and ``grid`` quantiles.
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(value).alias("non_null"),
+        F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy).alias("q"),
+    ).first()
+    n, non_null = int(stats["n"]), int(stats["non_null"])
+    if n <= 1:
+        return df.withColumn(out, F.lit(0.0))
+    quantiles = F.array([F.lit(float(q)) for q in (stats["q"] or [])]).cast("array<double>")
     below = _count_cuts(F.col(value).cast("double"), F.col("_quantiles"), strict=True)
     # Quantiles cover the non-NULL values only: below/grid estimates the share of them.
-    estimate = F.least(
-        F.lit(1.0), below.cast("double") / F.lit(float(grid)) * non_null.cast("double") / (n - 1).cast("double")
-    )
-    null_rank = non_null.cast("double") / (n - 1).cast("double")
-    ranked = F.when(n <= 1, F.lit(0.0)).when(F.col(value).isNull(), null_rank).otherwise(estimate)
+    scale = non_null / (n - 1) / grid
+    estimate = F.least(F.lit(1.0), below.cast("double") * F.lit(scale))
+    ranked = F.when(F.col(value).isNull(), F.lit(non_null / (n - 1))).otherwise(estimate)
     return df.withColumn("_quantiles", quantiles).withColumn(out, ranked).drop("_quantiles")
