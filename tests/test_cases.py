@@ -242,3 +242,51 @@ def test_city_with_orders_in_two_countries_gives_two_rows(spark):
     assert sorted(r["country_name"] for r in rows) == ["Country A", "Country B"]
     assert len({r["avg_distance_km"] for r in rows}) == 1
     assert sorted(r["delivered_orders"] for r in rows) == [1, 2]
+
+
+def test_unknown_user_with_lines_fails_all_four_equality_checks(spark):
+    from martsmith.plans import checks
+
+    orders, items, cities, countries = _candidate_inputs(spark)
+    users = frame(spark, schemas.USERS, [(100 + i, f"u{i}@example.test", f"U{i}") for i in range(1, 6)])  # user 106 unknown
+    products = frame(spark, schemas.PRODUCTS, [(7, "Lamp")])
+    report = checks.validate_marts(
+        orders,
+        items,
+        facts.mart_orders(orders, users, cities, countries),
+        facts.mart_sales_items(items, orders, users, products, cities, countries),
+        rfm.mart_rfm_customers(orders, users),
+        siting.mart_warehouse_candidates(orders, items, cities, countries),
+        siting.mart_country_candidates(orders, items, countries),
+    )
+    passed = {r["check_name"]: r["passed"] for r in report.collect()}
+    assert [passed[c] for c in ("orders count", "sales items count", "RFM customers count", "delivered revenue")] == [False] * 4
+    assert passed["warehouse_candidates rows"] and passed["country_candidates rows"]
+
+
+def test_unknown_product_line_leaves_sales_but_counts_in_candidates(spark):
+    orders, items, cities, countries = _candidate_inputs(spark)
+    users = frame(spark, schemas.USERS, [(100 + i, "x", "X") for i in range(1, 7)])
+    products = frame(spark, schemas.PRODUCTS, [(8, "Other")])  # product 7 of every line is unknown
+    assert facts.mart_sales_items(items, orders, users, products, cities, countries).count() == 0
+    demand = {r["city_id"]: r["units_sold"] for r in siting.city_demand(orders, items, cities, countries).collect()}
+    assert demand == {10: 4, 20: 2, 30: 1}
+
+
+def test_order_without_lines_or_point_counts_in_rfm_only(spark):
+    orders, items, cities, countries = _candidate_inputs(spark)
+    day = dt.datetime(2025, 1, 2)
+    extra = orders_frame(
+        spark,
+        [
+            (50, 150, "delivered", D("70.00"), 10, "AA", 0.0, 0.0, day),  # no lines
+            (51, 151, "delivered", D("80.00"), 10, "AA", None, 0.0, day),  # no latitude
+        ],
+    )
+    extra_items = frame(spark, schemas.ORDER_ITEMS, [(99, 51, 7, 1, D("1.00"))])
+    all_orders, all_items = orders.unionByName(extra), items.unionByName(extra_items)
+    users = frame(spark, schemas.USERS, [(u, "x", "X") for u in list(range(101, 107)) + [150, 151]])
+    rfm_users = {r["user_id"] for r in rfm.mart_rfm_customers(all_orders, users).collect()}
+    assert {150, 151} <= rfm_users
+    city_a = [r for r in siting.city_demand(all_orders, all_items, cities, countries).collect() if r["city_id"] == 10]
+    assert city_a[0]["delivered_orders"] == 3 and city_a[0]["customers"] == 3
