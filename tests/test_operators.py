@@ -143,3 +143,28 @@ def test_nearest_site_matches_brute_force(spark):
         d = haversine_matrix(np.array([la]), np.array([lo]), slat, slon)[0]
         assert out[k][0] == sites[int(np.argmin(d))][0]
         assert math.isclose(out[k][1], float(d.min()), rel_tol=1e-12)
+
+
+def test_greedy_selection_on_the_tables_matches_brute_force(spark, sf001, duck001):
+    got = jobs.greedy_multi_site_selection(spark, sf001).orderBy("step").collect()
+    lines = duck001.execute(
+        "SELECT o.order_lat, o.order_lon FROM shop_orders o JOIN shop_order_items oi ON oi.order_id = o.id "
+        "WHERE o.status = 'delivered' AND o.order_lat IS NOT NULL AND o.order_lon IS NOT NULL"
+    ).fetchall()
+    sites = duck001.execute(
+        "SELECT DISTINCT c.id, c.lat, c.lon FROM shop_orders o JOIN shop_order_items oi ON oi.order_id = o.id "
+        "JOIN shop_cities c ON c.id = o.city_id JOIN shop_countries co ON co.iso_code = o.country_iso "
+        "WHERE o.status = 'delivered' AND o.order_lat IS NOT NULL AND o.order_lon IS NOT NULL "
+        "AND c.lat IS NOT NULL AND c.lon IS NOT NULL ORDER BY c.id"
+    ).fetchall()
+    lat, lon = np.array([r[0] for r in lines]), np.array([r[1] for r in lines])
+    d = haversine_matrix(lat, lon, np.array([s[1] for s in sites]), np.array([s[2] for s in sites]))
+    best, chosen = np.full(len(lines), np.inf), set()
+    for step in range(3):
+        means = np.minimum(best[:, None], d).mean(axis=0)
+        order = sorted((float(means[j]), sites[j][0], j) for j in range(len(sites)) if sites[j][0] not in chosen)
+        mean, city, j = order[0]
+        chosen.add(city)
+        best = np.minimum(best, d[:, j])
+        assert got[step]["city_id"] == city
+        assert math.isclose(got[step]["mean_distance_km"], mean, rel_tol=1e-9)
