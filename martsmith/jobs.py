@@ -39,11 +39,13 @@ def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact: orders of known users with customer, delivered flag, date and place names."""
     s = _shop(spark, source_dir)
     return facts.mart_orders(s.orders, s.users, s.cities, s.countries)
 
 
 def mart_sales_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-line fact: lines of known orders, users and products with the line amount."""
     s = _shop(spark, source_dir)
     return facts.mart_sales_items(
         s.order_items, s.orders, s.users, s.products, s.cities, s.countries
@@ -54,37 +56,45 @@ def mart_sales_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_analysis_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day after the latest delivered order, the reference day for recency."""
     return rfm.analysis_date(_shop(spark, source_dir).orders)
 
 
 def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per user over delivered orders."""
     return rfm.rfm_metrics(_shop(spark, source_dir).orders)
 
 
 def rfm_percent_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """rfm_metrics with the exact percent rank of each metric across all users."""
     return rfm.rfm_percent_ranks(_shop(spark, source_dir).orders)
 
 
 def approx_rfm_percent_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent ranks of the RFM metrics from quantile sketches, within 0.01."""
     ranked = rfm.rfm_percent_ranks(_shop(spark, source_dir).orders, exact=False)
     return ranked.select("user_id", "r_rank", "f_rank", "m_rank")
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM scores 1-5, code and segment for every delivered user id."""
     return rfm.rfm_scores(_shop(spark, source_dir).orders)
 
 
 def mart_rfm_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM customer mart: known customers with their scores and segment."""
     s = _shop(spark, source_dir)
     return rfm.mart_rfm_customers(s.orders, s.users)
 
 
 def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, monetary total and customer share per RFM segment."""
     s = _shop(spark, source_dir)
     return rfm.rfm_segment_counts(rfm.mart_rfm_customers(s.orders, s.users))
 
 
 def rfm_segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How customers moved between segments from the 2025-01-01 cut to all data."""
     s = _shop(spark, source_dir)
     return rfm.rfm_segment_transitions(s.orders, s.users)
 
@@ -93,61 +103,73 @@ def rfm_segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of delivered orders that have both coordinates."""
     s = _shop(spark, source_dir)
     return siting.delivered_lines(s.orders, s.order_items)
 
 
 def city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered demand per candidate city (orders, line-counted revenue, customers, units)."""
     s = _shop(spark, source_dir)
     return siting.city_demand(s.orders, s.order_items, s.cities, s.countries)
 
 
 def country_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered demand per candidate country."""
     s = _shop(spark, source_dir)
     return siting.country_demand(s.orders, s.order_items, s.countries)
 
 
 def demand_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each candidate city's share of candidate orders and revenue."""
     s = _shop(spark, source_dir)
     return siting.demand_shares(s.orders, s.order_items, s.cities, s.countries)
 
 
 def order_city_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance from each located order to its located city."""
     s = _shop(spark, source_dir)
     return siting.order_city_distance(s.orders, s.cities)
 
 
 def order_location_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders more than 100 km from the city they name."""
     s = _shop(spark, source_dir)
     return siting.order_location_outliers(s.orders, s.cities)
 
 
 def city_mean_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean distance from each candidate city to every delivered located line."""
     s = _shop(spark, source_dir)
     return siting.city_mean_distance(s.orders, s.order_items, s.cities, s.countries)
 
 
 def country_mean_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean distance from each candidate country to every delivered located line."""
     s = _shop(spark, source_dir)
     return siting.country_mean_distance(s.orders, s.order_items, s.countries)
 
 
 def candidate_norms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Min-max normalised measures of the city candidates, before weighting."""
     s = _shop(spark, source_dir)
     return siting.candidate_norms(s.orders, s.order_items, s.cities, s.countries)
 
 
 def mart_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities ranked as sites for a new warehouse."""
     s = _shop(spark, source_dir)
     return siting.mart_warehouse_candidates(s.orders, s.order_items, s.cities, s.countries)
 
 
 def mart_country_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries ranked as sites for a new warehouse."""
     s = _shop(spark, source_dir)
     return siting.mart_country_candidates(s.orders, s.order_items, s.countries)
 
 
 def mart_warehouse_candidates_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City ranking counting each order once, with fractional normalisation."""
     s = _shop(spark, source_dir)
     return siting.mart_warehouse_candidates(
         s.orders, s.order_items, s.cities, s.countries, grain=siting.ORDER, integer_division=False
@@ -155,6 +177,7 @@ def mart_warehouse_candidates_corrected(spark: SparkSession, source_dir: str) ->
 
 
 def mart_country_candidates_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country ranking counting each order once, with fractional normalisation."""
     s = _shop(spark, source_dir)
     return siting.mart_country_candidates(
         s.orders, s.order_items, s.countries, grain=siting.ORDER, integer_division=False
@@ -162,24 +185,29 @@ def mart_country_candidates_corrected(spark: SparkSession, source_dir: str) -> D
 
 
 def top_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate cities ranked 10 or better, ties kept."""
     return siting.top_warehouse_candidates(mart_warehouse_candidates(spark, source_dir))
 
 
 def top_city_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best-ranked candidate cities of each country code."""
     return siting.top_city_per_country(mart_warehouse_candidates(spark, source_dir))
 
 
 def greedy_multi_site_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three cities chosen one by one to minimise mean distance to the nearest chosen site."""
     s = _shop(spark, source_dir)
     return siting.greedy_multi_site_selection(s.orders, s.order_items, s.cities, s.countries)
 
 
 def approx_city_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct delivered customers per candidate city from sketches; small cities exact."""
     s = _shop(spark, source_dir)
     return approx.approx_city_customers(s.orders, s.order_items, s.cities, s.countries)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivered amounts per country code."""
     return approx.approx_order_amount_quantiles(_shop(spark, source_dir).orders)
 
 
@@ -187,27 +215,32 @@ def approx_order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataF
 
 
 def check_orders_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows against order-fact rows."""
     s = _shop(spark, source_dir)
     return checks.check_orders_count(s.orders, facts.mart_orders(s.orders, s.users, s.cities, s.countries))
 
 
 def check_sales_items_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines against sales-line fact rows."""
     s = _shop(spark, source_dir)
     mart = facts.mart_sales_items(s.order_items, s.orders, s.users, s.products, s.cities, s.countries)
     return checks.check_sales_items_count(s.order_items, mart)
 
 
 def check_rfm_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct delivered users against RFM customer rows."""
     s = _shop(spark, source_dir)
     return checks.check_rfm_distinct_users(s.orders, rfm.mart_rfm_customers(s.orders, s.users))
 
 
 def check_rfm_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue against the RFM customers' monetary total."""
     s = _shop(spark, source_dir)
     return checks.check_rfm_revenue(s.orders, rfm.mart_rfm_customers(s.orders, s.users))
 
 
 def check_candidates_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both candidate rankings have rows."""
     s = _shop(spark, source_dir)
     return checks.check_candidates_not_empty(
         siting.mart_warehouse_candidates(s.orders, s.order_items, s.cities, s.countries),
@@ -219,50 +252,61 @@ def check_candidates_not_empty(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose user is NULL or unknown."""
     s = _shop(spark, source_dir)
     return profiling.orphan_orders(s.orders, s.users)
 
 
 def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order or product is missing."""
     s = _shop(spark, source_dir)
     return profiling.orphan_order_items(s.order_items, s.orders, s.products)
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids held by more than one row of a raw table, with copies and versions."""
     return profiling.duplicate_keys(_all_tables(spark, source_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and extra copies of every raw table."""
     return profiling.exact_duplicate_rows(_all_tables(spark, source_dir))
 
 
 def unmatched_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per city id or country code that matches no place."""
     s = _shop(spark, source_dir)
     return profiling.unmatched_places(s.orders, s.cities, s.countries)
 
 
 def status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses as stored, with rows, orders, amount and the delivered flag."""
     return profiling.status_profile(_shop(spark, source_dir).orders)
 
 
 def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who never placed an order."""
     s = _shop(spark, source_dir)
     return profiling.users_without_orders(s.users, s.orders)
 
 
 def daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rows, distinct orders and amount per status, from the order fact."""
     return profiling.daily_orders_by_status(mart_orders(spark, source_dir))
 
 
 def country_monthly_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and amount per country and month, from the order fact."""
     return profiling.country_monthly_delivered(mart_orders(spark, source_dir))
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines, units and amount per product category."""
     return profiling.category_sales(mart_sales_items(spark, source_dir))
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by delivered sales amount."""
     return profiling.product_revenue_rank(mart_sales_items(spark, source_dir))
 
 
@@ -270,41 +314,50 @@ def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipment_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from shipment creation to each stage."""
     return wms.shipment_stage_durations(_wms(spark, source_dir).shipments)
 
 
 def carrier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, deliveries, cost, weight and transit hours per carrier."""
     w = _wms(spark, source_dir)
     return wms.carrier_summary(w.shipments, w.carriers)
 
 
 def warehouse_order_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance from the dispatching warehouse to the order's point, per shipment."""
     w = _wms(spark, source_dir)
     return wms.warehouse_order_distance(w.shipments, w.warehouses, _shop(spark, source_dir).orders)
 
 
 def nearest_warehouse_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest active warehouse of every located city."""
     return wms.nearest_warehouse_per_city(_shop(spark, source_dir).cities, _wms(spark, source_dir).warehouses)
 
 
 def returns_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns, refunds and return rate per dispatching warehouse."""
     w = _wms(spark, source_dir)
     return wms.returns_by_warehouse(w.returns, w.shipments)
 
 
 def inventory_below_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock records below their reorder threshold."""
     return wms.inventory_below_reorder(_wms(spark, source_dir).inventory)
 
 
 def warehouse_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on hand and their list-price value per warehouse."""
     return wms.warehouse_stock_value(_wms(spark, source_dir).inventory, _shop(spark, source_dir).products)
 
 
 def delivered_without_shipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders with no shipment record."""
     return wms.delivered_without_shipment(_shop(spark, source_dir).orders, _wms(spark, source_dir).shipments)
 
 
 def shipment_order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments whose delivery state disagrees with their order's status."""
     return wms.shipment_order_status_mismatch(_wms(spark, source_dir).shipments, _shop(spark, source_dir).orders)
 
 
@@ -418,6 +471,7 @@ def stream_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment fact with warehouse, carrier and stage hours."""
     w = _wms(spark, source_dir)
     return wms.mart_shipments(w.shipments, w.warehouses, w.carriers)
 
