@@ -290,3 +290,11 @@ def test_order_without_lines_or_point_counts_in_rfm_only(spark):
     assert {150, 151} <= rfm_users
     city_a = [r for r in siting.city_demand(all_orders, all_items, cities, countries).collect() if r["city_id"] == 10]
     assert city_a[0]["delivered_orders"] == 3 and city_a[0]["customers"] == 3
+
+
+def test_all_customers_tied_are_new_customers(spark):
+    day = dt.datetime(2025, 6, 1, 9, 0)
+    orders = orders_frame(spark, [(i, 200 + i, "delivered", D("12.50"), None, None, None, None, day) for i in range(1, 5)])
+    users = frame(spark, schemas.USERS, [(200 + i, "x", "X") for i in range(1, 5)])
+    codes = {(r["rfm_code"], r["segment"]) for r in rfm.mart_rfm_customers(orders, users).collect()}
+    assert codes == {("511", "New Customers")}
