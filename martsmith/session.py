@@ -48,7 +48,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/martsmith/{purpose}/{new_run_id()}"
 
 
-def run_concurrently(task: Callable, items: Iterable, max_parallel: int = 4) -> list:
+def run_concurrently(task: Callable, items: Iterable, max_parallel: int = 8) -> list:
     """``[task(item) for item in items]``, with up to ``max_parallel`` Spark jobs in flight.
 
     Spark schedules jobs submitted from several driver threads side by side.
