@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -59,9 +60,11 @@ def test_percent_ranks_over_several_columns_with_many_ranges(spark):
     assert ours == theirs
 
 
-def test_approximate_ranks_within_error(spark, sf001):
-    exact = {r["user_id"]: r for r in jobs.rfm_percent_ranks(spark, sf001).collect()}
-    approx = jobs.approx_rfm_percent_ranks(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_ranks_within_error(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    exact = {r["user_id"]: r for r in jobs.rfm_percent_ranks(spark, tables).collect()}
+    approx = jobs.approx_rfm_percent_ranks(spark, tables).collect()
     assert len(approx) == len(exact)
     for row in approx:
         for col in ("r_rank", "f_rank", "m_rank"):
