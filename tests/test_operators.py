@@ -89,9 +89,11 @@ def test_approximate_quantiles_within_rank_error(spark, sf001, duck001):
             assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
 
 
-def test_approximate_customers_within_two_percent(spark, sf001):
-    exact = {(r["city_id"], r["country_name"]): r["customers"] for r in jobs.city_demand(spark, sf001).collect()}
-    approx = jobs.approx_city_customers(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_customers_within_two_percent(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    exact = {(r["city_id"], r["country_name"]): r["customers"] for r in jobs.city_demand(spark, tables).collect()}
+    approx = jobs.approx_city_customers(spark, tables).collect()
     assert len(approx) == len(exact)
     for row in approx:
         truth = exact[(row["city_id"], row["country_name"])]
