@@ -39,6 +39,8 @@ _STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The run ends after its batches, so a partition of the state need not stay open.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
