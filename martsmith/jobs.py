@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith import schemas
 from martsmith.plans import approx, checks, facts, loads, pipeline, profiling, rfm, siting, wms
-from martsmith.session import run_folder
+from martsmith.session import run_folder, written
 from martsmith.sources.files import ParquetSource
 from martsmith.sources.store import TableStore
 from martsmith.sources.tables import Shop, Wms
@@ -30,6 +30,17 @@ def _wms(spark: SparkSession, source_dir: str) -> Wms:
     return Wms.read(spark, ParquetSource(source_dir))
 
 
+# Files that one micro-batch of the stream jobs takes.
+FILES_PER_BATCH = 200
+
+
+def _published(spark: SparkSession, name: str, mart: DataFrame, target: str | None) -> DataFrame:
+    """Replace the mart ``name`` in ``target`` (default: a new folder) whole; the rows now in it."""
+    store = _store(spark, target, "mart")
+    store.write(name, mart, schema=pipeline.MART_SCHEMAS[name])
+    return store.read(name)
+
+
 def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     source = ParquetSource(source_dir)
     return {spec.source: source.read(spark, spec) for spec in schemas.ALL_TABLES}
@@ -38,20 +49,28 @@ def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------ facts
 
 
-def mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order fact: orders of known users with customer, delivered flag, date and place names."""
+def _mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     return facts.mart_orders(s.orders, s.users, s.cities, s.countries)
 
 
-def mart_sales_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales-line fact: lines of known orders, users and products with the line amount."""
+def mart_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Order fact: orders of known users with customer, delivered flag, date and place names.  Replaces the mart in ``target``."""
+    return _published(spark, "orders", _mart_orders(spark, source_dir), target)
+
+
+def _mart_sales_items(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     return facts.mart_sales_items(
         s.order_items, s.orders, s.users, s.products, s.cities, s.countries
     )
 
 
+def mart_sales_items(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Sales-line fact: lines of known orders, users and products with the line amount.  Replaces the mart in ``target``."""
+    return _published(spark, "sales_items", _mart_sales_items(spark, source_dir), target)
+
+
 # ------------------------------------------------------------------ RFM
 
 
@@ -81,12 +100,16 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm.rfm_scores(_shop(spark, source_dir).orders)
 
 
-def mart_rfm_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RFM customer mart: known customers with their scores and segment."""
+def _mart_rfm_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     return rfm.mart_rfm_customers(s.orders, s.users)
 
 
+def mart_rfm_customers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """RFM customer mart: known customers with their scores and segment.  Replaces the mart in ``target``."""
+    return _published(spark, "rfm_customers", _mart_rfm_customers(spark, source_dir), target)
+
+
 def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, monetary total and customer share per RFM segment."""
     s = _shop(spark, source_dir)
@@ -156,18 +179,26 @@ def candidate_norms(spark: SparkSession, source_dir: str) -> DataFrame:
     return siting.candidate_norms(s.orders, s.order_items, s.cities, s.countries)
 
 
-def mart_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cities ranked as sites for a new warehouse."""
+def _mart_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     return siting.mart_warehouse_candidates(s.orders, s.order_items, s.cities, s.countries)
 
 
-def mart_country_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Countries ranked as sites for a new warehouse."""
+def mart_warehouse_candidates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Cities ranked as sites for a new warehouse.  Replaces the mart in ``target``."""
+    return _published(spark, "warehouse_candidates", _mart_warehouse_candidates(spark, source_dir), target)
+
+
+def _mart_country_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     return siting.mart_country_candidates(s.orders, s.order_items, s.countries)
 
 
+def mart_country_candidates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Countries ranked as sites for a new warehouse.  Replaces the mart in ``target``."""
+    return _published(spark, "country_candidates", _mart_country_candidates(spark, source_dir), target)
+
+
 def mart_warehouse_candidates_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """City ranking counting each order once, with fractional normalisation."""
     s = _shop(spark, source_dir)
@@ -186,12 +217,12 @@ def mart_country_candidates_corrected(spark: SparkSession, source_dir: str) -> D
 
 def top_warehouse_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate cities ranked 10 or better, ties kept."""
-    return siting.top_warehouse_candidates(mart_warehouse_candidates(spark, source_dir))
+    return siting.top_warehouse_candidates(_mart_warehouse_candidates(spark, source_dir))
 
 
 def top_city_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best-ranked candidate cities of each country code."""
-    return siting.top_city_per_country(mart_warehouse_candidates(spark, source_dir))
+    return siting.top_city_per_country(_mart_warehouse_candidates(spark, source_dir))
 
 
 def greedy_multi_site_selection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,22 +323,25 @@ def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rows, distinct orders and amount per status, from the order fact."""
-    return profiling.daily_orders_by_status(mart_orders(spark, source_dir))
+    return profiling.daily_orders_by_status(_mart_orders(spark, source_dir))
 
 
 def country_monthly_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders and amount per country and month, from the order fact."""
-    return profiling.country_monthly_delivered(mart_orders(spark, source_dir))
+    return profiling.country_monthly_delivered(_mart_orders(spark, source_dir))
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered lines, units and amount per product category."""
-    return profiling.category_sales(mart_sales_items(spark, source_dir))
+    return profiling.category_sales(_mart_sales_items(spark, source_dir))
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked by delivered sales amount."""
-    return profiling.product_revenue_rank(mart_sales_items(spark, source_dir))
+    s = _shop(spark, source_dir)
+    return profiling.product_revenue_rank(
+        facts.delivered_product_sales(s.order_items, s.orders, s.users, s.products, s.cities, s.countries)
+    )
 
 
 # ------------------------------------------------------------------ warehouse management
@@ -364,7 +398,7 @@ def shipment_order_status_mismatch(spark: SparkSession, source_dir: str) -> Data
 def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six mart checks over marts built from the extracts; fails once listing failures."""
     s = _shop(spark, source_dir)
-    points = siting.order_points(s.orders, s.order_items).persist()
+    points = written(siting.order_points(s.orders, s.order_items), "order_points")
     report = checks.validate_marts(
         s.orders,
         s.order_items,
@@ -436,7 +470,7 @@ def stream_mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     work = run_folder(spark, "stream_mart_orders")
     s = _shop(spark, source_dir)
     query = orders.start_mart_orders(
-        spark, table_stream(source_dir, "shop_orders"), s.users, s.cities, s.countries,
+        spark, table_stream(source_dir, "shop_orders", FILES_PER_BATCH), s.users, s.cities, s.countries,
         sink=f"{work}/sink", checkpoint=f"{work}/checkpoint",
     )
     query.awaitTermination()
@@ -447,7 +481,7 @@ def stream_daily_delivered_revenue(spark: SparkSession, source_dir: str) -> Data
     """Run the daily delivered revenue stream over the orders extract until caught up."""
     work = run_folder(spark, "stream_daily_delivered_revenue")
     query = daily.start_daily_delivered_revenue(
-        spark, table_stream(source_dir, "shop_orders"), state=f"{work}/state", checkpoint=f"{work}/checkpoint"
+        spark, table_stream(source_dir, "shop_orders", FILES_PER_BATCH), state=f"{work}/state", checkpoint=f"{work}/checkpoint"
     )
     query.awaitTermination()
     return daily.read_daily_delivered_revenue(spark, f"{work}/state")
@@ -459,8 +493,8 @@ def stream_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _shop(spark, source_dir)
     query = demand.start_city_demand(
         spark,
-        table_stream(source_dir, "shop_orders"),
-        table_stream(source_dir, "shop_order_items"),
+        table_stream(source_dir, "shop_orders", FILES_PER_BATCH),
+        table_stream(source_dir, "shop_order_items", FILES_PER_BATCH),
         s.cities,
         s.countries,
         state=f"{work}/state",

@@ -24,11 +24,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martsmith.session import written
+
 # Value ranges ranked side by side; their cut points are approximate quantiles.
 RANGES = 256
 
@@ -70,7 +71,7 @@ def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[D
         [df.select(F.lit(i).alias("_m"), F.col(c).cast(common).alias("_v")) for i, c in enumerate(columns)],
     )
     # Distinct values with their multiplicity; read twice below, so kept.
-    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = written(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_rows")), "rank_counts")
     probabilities = [i / RANGES for i in range(1, RANGES)]
 
     # One bounded row per column: row count, NULL count and RANGES - 1 cut points.
@@ -116,8 +117,7 @@ def _rows_before(df: DataFrame, columns: list[str], descending: bool) -> tuple[D
         "_m", "_v", (F.col("_offset") + F.col("_below")).alias("_before")
     )
     # Each ranked column joins back its own slice; keep the frame so it is computed once.
-    # Lost blocks are recomputed from lineage, so this survives executor loss.
-    return before.persist(StorageLevel.MEMORY_AND_DISK), n, nulls
+    return written(before, "rank_positions"), n, nulls
 
 
 def _attach(df: DataFrame, column: str, common: str, per_value: DataFrame, out: str, null_result: Column) -> DataFrame:

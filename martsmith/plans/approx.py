@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from martsmith.functions.orders import delivered
 from martsmith.operators.joins import checked_broadcast
 from martsmith.plans import siting
+from martsmith.session import written
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++
-# with 2^14 registers); below ~10,000 distinct values it counts by linear
-# counting, whose error is far smaller.
-DISTINCT_RSD = 0.01
+# 2^16 registers keep the relative error of nearly every group far below 2% (one standard
+# deviation is 0.4%), at 64 KB per group.
+SKETCH_BITS = 16
 # Groups whose estimate is below this are recounted exactly.
 EXACT_BELOW = 200
 
@@ -38,9 +38,10 @@ def approx_city_customers(
         .join(siting.country_dimension(countries), F.col("country_iso") == F.col("_iso_key"), "inner")
         .select(*keys, "user_id")
     )
-    estimates = placed.groupBy(*keys).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_estimate")
-    ).persist()
+    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS)
+    estimates = written(
+        placed.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias("_estimate")), "customer_estimates"
+    )
     # A group is fixed by its city and country name; the other keys follow from the city.
     small = estimates.filter(F.col("_estimate") < EXACT_BELOW).select(
         F.col("city_id").alias("_small_city"), F.col("country_name").alias("_small_country")

@@ -147,3 +147,27 @@ def mart_sales_items(
         refreshed_at(refreshed).alias("_refreshed_at"),
     )
     return conform(out, MART_SALES_ITEMS)
+
+
+def delivered_product_sales(
+    order_items: DataFrame,
+    orders: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    cities: DataFrame,
+    countries: DataFrame,
+) -> DataFrame:
+    """Delivered amount and units per known product, over the lines of the sales-line fact.
+
+    Lines are summed per product before products are joined, so a best seller is reduced to one
+    row per task instead of meeting its product in a single one.
+    """
+    delivered = orders.filter(is_delivered(F.col("status")))
+    placed = _orders_with_people_and_places(delivered, users, cities, countries).select(F.col("id").alias("_order_key"))
+    lines = order_items.join(placed, order_items["order_id"] == placed["_order_key"], "inner")
+    sums = lines.groupBy("product_id").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(28,2)").alias("amount"),
+        F.sum("quantity").cast("bigint").alias("units"),
+    )
+    titles = checked_broadcast(products.select(F.col("id").alias("_product_key"), F.col("title").alias("product_title")))
+    return sums.join(titles, sums["product_id"] == titles["_product_key"], "inner").drop("_product_key")

@@ -177,18 +177,9 @@ def category_sales(mart_sales_items: DataFrame) -> DataFrame:
     )
 
 
-def product_revenue_rank(mart_sales_items: DataFrame) -> DataFrame:
-    """Every product with a delivered line, ranked by delivered amount (NULLs last, gaps)."""
-    per_product = (
-        mart_sales_items.filter(F.col("is_delivered"))
-        .groupBy("product_id")
-        .agg(
-            F.first("product_title").alias("product_title"),
-            F.sum("line_amount").cast("decimal(28,2)").alias("amount"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        )
-    )
-    ranked = rank_desc(per_product, "amount", "product_rank")
+def product_revenue_rank(product_sales: DataFrame) -> DataFrame:
+    """Products with delivered sales, ranked by amount (NULLs last, gaps)."""
+    ranked = rank_desc(product_sales, "amount", "product_rank")
     return ranked.select(
         "product_id", "product_title", "amount", "units", F.col("product_rank").cast("int")
     )

@@ -28,6 +28,7 @@ from martsmith.functions.geo import haversine_km
 from martsmith.functions.orders import delivered, percent
 from martsmith.operators.distance import greedy_sites, weighted_site_sums
 from martsmith.operators.joins import checked_broadcast
+from martsmith.session import written
 
 LINE = "line"
 ORDER = "order"
@@ -236,7 +237,7 @@ def mean_distances(
 
     Candidate rows sharing a key pool their distances.
     """
-    sites = candidates.select(key, lat, lon).distinct()
+    sites = candidates.select(key, lat, lon)
     sums = weighted_site_sums(
         _distance_points(points, grain), sites, key, site_lat=lat, site_lon=lon
     )
@@ -249,7 +250,7 @@ def mean_distances(
 def city_mean_distance(
     orders: DataFrame, order_items: DataFrame, cities: DataFrame, countries: DataFrame
 ) -> DataFrame:
-    points = order_points(orders, order_items).persist()
+    points = written(order_points(orders, order_items), "order_points")
     demand = city_demand_from_points(points, cities, countries)
     return mean_distances(points, demand, "city_id", "city_lat", "city_lon")
 
@@ -257,7 +258,7 @@ def city_mean_distance(
 def country_mean_distance(
     orders: DataFrame, order_items: DataFrame, countries: DataFrame
 ) -> DataFrame:
-    points = order_points(orders, order_items).persist()
+    points = written(order_points(orders, order_items), "order_points")
     demand = country_demand_from_points(points, countries)
     return mean_distances(points, demand, "country_iso", "country_lat", "country_lon")
 
@@ -374,9 +375,9 @@ def city_candidates(
     points: DataFrame | None = None,
 ) -> DataFrame:
     """Cities with demand, shares, distance and normalised measures, before scoring."""
-    points = order_points(orders, order_items).persist() if points is None else points
+    points = written(order_points(orders, order_items), "order_points") if points is None else points
     # One row per place; read for the site list and again for the scores.
-    demand = city_demand_from_points(points, cities, countries, grain).persist()
+    demand = written(city_demand_from_points(points, cities, countries, grain), "city_demand")
     distances = mean_distances(points, demand, "city_id", "city_lat", "city_lon", grain)
     return with_norms(_combine(demand, distances, "city_id"), integer_division)
 
@@ -422,8 +423,8 @@ def mart_country_candidates(
     points: DataFrame | None = None,
 ) -> DataFrame:
     """Candidate countries ranked by demand and mean distance to all delivered lines."""
-    points = order_points(orders, order_items).persist() if points is None else points
-    demand = country_demand_from_points(points, countries, grain).persist()
+    points = written(order_points(orders, order_items), "order_points") if points is None else points
+    demand = written(country_demand_from_points(points, countries, grain), "country_demand")
     distances = mean_distances(points, demand, "country_iso", "country_lat", "country_lon", grain)
     scored = with_scores(with_norms(_combine(demand, distances, "country_iso"), integer_division))
     return scored.select(
@@ -455,7 +456,7 @@ def greedy_multi_site_selection(
 ) -> DataFrame:
     """Pick ``k`` candidate cities one at a time, each minimising the mean distance from
     delivered lines to their nearest chosen city.  Returns (step, city_id, mean_distance_km)."""
-    points = order_points(orders, order_items).persist()
+    points = written(order_points(orders, order_items), "order_points")
     demand = city_demand_from_points(points, cities, countries)
     sites = demand.select("city_id", "city_lat", "city_lon").distinct()
     return greedy_sites(

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,6 +48,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/martsmith/{purpose}/{new_run_id()}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a Parquet table of this run in the shared folder, for frames that are read repeatedly.
+
+    Unlike a persisted frame it is never taken for a later read of the same paths, holds no
+    executor memory, and survives the loss of an executor.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_concurrently(task: Callable, items: Iterable, max_parallel: int = 8) -> list:
     """``[task(item) for item in items]``, with up to ``max_parallel`` Spark jobs in flight.
 

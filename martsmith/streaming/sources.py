@@ -22,12 +22,14 @@ class FileStream:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        reader = spark.readStream.schema(spec.schema).option("pathGlobFilter", self.pattern)
+        path = f"{self.folder.rstrip('/')}/{self.pattern}"
+        spark.read.schema(spec.schema).parquet(path)  # raises when nothing matches; a stream would wait in silence
+        reader = spark.readStream.schema(spec.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.parquet(path)
 
 
 def table_stream(folder: str, table: str, files_per_batch: int | None = None) -> FileStream:
-    """Files named ``<table>.parquet`` or ``<table>-*.parquet`` in ``folder``."""
+    """``<table>.parquet`` or ``<table>-*.parquet`` in ``folder``, each a file or a folder of files."""
     return FileStream(folder, f"{table}{{.parquet,-*.parquet}}", files_per_batch)

@@ -7,6 +7,9 @@ import contextlib
 import io
 
 from martsmith import jobs
+from martsmith.plans import facts
+from martsmith.sources.files import ParquetSource
+from martsmith.sources.tables import Shop
 
 
 def plan_text(df) -> str:
@@ -16,9 +19,20 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def order_fact(spark, folder):
+    s = Shop.read(spark, ParquetSource(folder))
+    return facts.mart_orders(s.orders, s.users, s.cities, s.countries)
+
+
 def test_facts_and_rfm_run_without_python(spark, sf001):
-    for name in ("mart_orders", "mart_sales_items", "mart_rfm_customers", "city_demand", "status_profile"):
-        text = plan_text(getattr(jobs, name)(spark, sf001))
+    s = Shop.read(spark, ParquetSource(sf001))
+    frames = {name: getattr(jobs, name)(spark, sf001) for name in ("rfm_scores", "city_demand", "status_profile")}
+    frames["mart_orders"] = order_fact(spark, sf001)
+    frames["mart_sales_items"] = facts.mart_sales_items(
+        s.order_items, s.orders, s.users, s.products, s.cities, s.countries
+    )
+    for name, df in frames.items():
+        text = plan_text(df)
         assert "PythonUDF" not in text and "EvalPython" not in text and "MapInPandas" not in text, name
 
 
@@ -37,6 +51,14 @@ def test_delivered_filter_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_fact_scan_reads_only_needed_columns(spark, sf001):
-    text = plan_text(jobs.mart_orders(spark, sf001))
+    text = plan_text(order_fact(spark, sf001))
     user_scans = [line for line in text.splitlines() if "ReadSchema: struct<id:bigint,email" in line]
     assert user_scans and all("signup_lat" not in line for line in user_scans)
+
+
+def test_lines_are_summed_before_products_are_joined(spark, sf001):
+    s = Shop.read(spark, ParquetSource(sf001))
+    df = facts.delivered_product_sales(s.order_items, s.orders, s.users, s.products, s.cities, s.countries)
+    tree = plan_text(df).split("\n\n")[0].splitlines()
+    depth = lambda word: min(len(line) - len(line.lstrip(" :+-*")) for line in tree if word in line)
+    assert depth("Join") < depth("Aggregate")
