@@ -23,9 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.text import SPACES, read_table, without, written
+from martsmith.llm.text import SPACES, read_table, without
 from martsmith.operators.joins import checked_broadcast
-from martsmith.session import run_folder
+from martsmith.session import run_folder, written
 
 # Bytes of records that one micro-batch takes, so that state grows in bounded steps.
 BATCH_BYTES = 16 << 30

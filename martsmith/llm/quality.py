@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.text import SPACES, let, read_table, without, words, written
+from martsmith.llm.text import SPACES, let, read_table, without, words
+from martsmith.session import written
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30

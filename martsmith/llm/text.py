@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.session import run_folder
 
 # One white-space character, and a run of them, as regular expressions.
 SPACE = r"[\x20\x09-\x0D]"
@@ -37,11 +36,3 @@ def upper_to_lower(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared folder, so later steps neither repeat
-    its work nor lose it with an executor."""
-    folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
