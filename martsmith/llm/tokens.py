@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Words remembered at most; then the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _TAIL = re.compile(r"(?<=[A-Za-z])[.,]$")
 
@@ -43,13 +44,17 @@ class WordTokenizer:
         tokenizer, known = self._loaded[self.path]
         if len(known) > REMEMBERED:
             known.clear()
-        # The tokenizer lowers case and splits words from the stop or comma behind them.
-        plain = [w.lower() if w.isascii() and "<" not in w else w for w in words]
-        stems = [_TAIL.sub("", w) for w in plain]
-        new = list({w for w in (*stems, ".", ",") if w not in known})
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = tuple(found.ids)
-        return [known[s] + known[w[-1]] if len(s) < len(w) else known[s] for s, w in zip(stems, plain)]
+        unseen = [w for w in words if w not in known]
+        if unseen:
+            # The tokenizer lowers case and splits words from the stop or comma behind them.
+            plain = [w.lower() if w.isascii() and "<" not in w else w for w in unseen]
+            stems = [_TAIL.sub("", w) for w in plain]
+            new = list({w for w in (*stems, ".", ",") if w not in known})
+            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[word] = tuple(found.ids)
+            for word, stem, whole in zip(unseen, stems, plain):
+                known[word] = known[stem] + known[whole[-1]] if len(stem) < len(whole) else known[stem]
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (with the end last); null counts as empty."""
@@ -57,7 +62,7 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        pool = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()
         lengths = sizes[codes]
