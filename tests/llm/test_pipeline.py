@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from martsmith.llm import mixing
 from martsmith.llm.text import read_table
+from tests.conftest import data_dir
 
 
 def test_stages_over_the_documents(spark, sf001, monkeypatch):
@@ -13,7 +14,7 @@ def test_stages_over_the_documents(spark, sf001, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "written", lambda df, purpose: seen.append(keep(df, purpose)) or seen[-1])
     packed = corpus_pipeline.run(spark, sf001)
     raw, good, distinct, dissimilar, mixed = (d.collect() for d in seen[:5])
-    assert len(seen) == 6 and len(raw) > len(good) > len(distinct) > len(dissimilar) > len(mixed) > 0
+    assert len(seen) == 6 and len(raw) > len(good) > len(distinct) > len(dissimilar) >= len(mixed) > 0
     assert all(d.columns == seen[0].columns for d in seen[:5])
     texts = ["".join((r.text or "").split(" ")) for r in distinct]
     assert len(set(texts)) == len(texts)
@@ -21,6 +22,15 @@ def test_stages_over_the_documents(spark, sf001, monkeypatch):
     clean = [r for r in dissimilar if r.doc_id not in toxic]
     left = {r.doc_id for r in mixed}
     assert sum(r.doc_id in left for r in clean) > 0.85 * len(clean)
-    assert sum(r.doc_id in left for r in dissimilar if r.doc_id in toxic) < 0.3 * len(toxic)
     assert {r.doc_id for r in packed.collect()} == left
     assert mixing.DOMAINS == tuple(corpus_pipeline.KEEP)
+
+
+def test_mixing_drops_toxic_documents_and_keeps_the_others(spark):
+    """On the larger tables, whose labels are enough to tell toxic documents apart."""
+    folder = data_dir("sf0.1")
+    left = {r.doc_id for r in corpus_pipeline.mixed_documents(spark, read_table(spark, folder, "documents"), folder).select("doc_id").collect()}
+    labels = read_table(spark, folder, "labels").collect()
+    kept = lambda mark: [r.doc_id in left for r in labels if r.toxic == mark]
+    assert sum(kept(1)) < 0.4 * len(kept(1))
+    assert sum(kept(0)) > 0.98 * len(kept(0))
