@@ -38,6 +38,9 @@ FEATURES = 1 << 15
 STEPS = 40
 CLOSE = 1e-4
 
+# The least part that documents at a bound have in the scale of a step.
+LEAST_CARE = 0.05
+
 
 def _features(text: str) -> Column:
     """Letter runs and single signs, A-Z in lower case; long words don't hide the signs behind them."""
@@ -87,6 +90,8 @@ def fit_rates(shared: DataFrame, targets: dict[int, float], most: float = float(
     weighted = lambda a, b: F.coalesce(F.sum(F.col("n_tokens") * a * b), F.lit(0.0))
     wanted, steps = np.array([targets[k] for k in range(n)]), []
     everywhere = np.array(shared.select(*(weighted(a, b) for a in share for b in share)).first(), float).reshape(n, n)
+    scale = np.linalg.pinv(everywhere)
+    care, closest = LEAST_CARE, None
     for _ in range(STEPS):
         rate = F.col("rate")
         free = F.when((rate > 0) & (rate < most), 1.0).otherwise(0.0)
@@ -95,8 +100,20 @@ def fit_rates(shared: DataFrame, targets: dict[int, float], most: float = float(
         over, moments = found[:n] - wanted, found[n:].reshape(n, n)
         if np.abs(over).max() <= CLOSE * max(1.0, wanted.sum()):
             break
-        # Documents at a bound don't answer to the step; a part of all keeps it from overshooting.
-        steps.append(np.linalg.pinv(moments + 0.1 * everywhere) @ over)
+        distance = over @ scale @ over
+        if closest is None or distance < closest[0] * (1 - CLOSE):
+            closest, care = (distance, over, moments), max(LEAST_CARE, care / 2)
+        else:  # The last step went too far: take a shorter one from where it began.
+            steps.pop()
+            if care == 1:
+                break
+            care = min(1.0, care * 4)
+        _, over, moments = closest
+        # Documents at a bound don't answer to a step, so the others must do more.  With all
+        # documents in the scale (care 1), a step can't lead further away.
+        steps.append(np.linalg.pinv((1 - care) * moments + care * everywhere) @ over)
+    else:
+        steps.pop()  # nobody measured where it leads
     return shared.withColumn("rate", _rate(F.col("shares"), steps, most))
 
 

@@ -39,3 +39,14 @@ def test_rates_stay_in_bounds_and_odd_rows_are_rated(spark):
     rates = sorted((r.doc_id or 0, round(r.rate, 3)) for r in fit_rates(shared, {0: 500.0, 1: 0.0}, most=1.0).collect())
     assert rates[1:] == [(1, 1.0), (1, 1.0), (3, 0.0)] and 0 <= rates[0][1] <= 1
     assert fit_rates(shared.filter("false"), {0: 1.0, 1: 1.0}).collect() == []
+
+
+def test_targets_are_met_with_most_rates_at_the_bound(spark):
+    """Few documents are toxic, the others hardly; the toxic ones must answer for most of the change."""
+    toxic = F.when(F.col("id") % 30 == 0, 0.9).otherwise((F.col("id") % 7 + 1) / 200)
+    shared = spark.range(3000).select("id", (F.col("id") % 50 + 50).alias("n_tokens"), F.array(1 - toxic, toxic).alias("shares"))
+    total = lambda df, k: df.select(F.sum(F.col("n_tokens") * F.col("shares")[k] * F.col("rate"))).first()[0]
+    before = [total(shared.withColumn("rate", F.lit(1.0)), k) for k in (0, 1)]
+    rated = fit_rates(shared, {0: before[0], 1: 0.6 * before[1]}, most=1.0)
+    assert total(rated, 0) == pytest.approx(before[0], rel=0.01)
+    assert total(rated, 1) == pytest.approx(0.6 * before[1], rel=0.03)
