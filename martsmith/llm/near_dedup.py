@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         "near_dedup_classes",
     )
     lists = written(_lists(classes), "near_dedup_lists")
-    links, groups, turn = None, None, 0
+    groups, turn = None, 0
     while not lists.isEmpty():
         if groups is None:
             pairs = _first_pairs(lists)
@@ -211,8 +211,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         while not left.isEmpty():
             found = written(_linked(best, docs, words), "near_dedup_links")
             if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                groups = smallest_reachable(links, "id", "hub")
+                groups = smallest_reachable(found if groups is None else found.union(groups), "id", "hub")
             left = left.join(best, ["id", "hub"], "left_anti")
             if groups is not None:
                 left = left.join(groups.toDF("id", "_a"), "id", "left").join(groups.toDF("hub", "_b"), "hub", "left").filter(

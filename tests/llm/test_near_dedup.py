@@ -89,4 +89,5 @@ def test_components_of_random_graphs(spark):
     links = [(r.randrange(300), r.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 460)]
     found = {x.id: x.group for x in smallest_reachable(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
     nodes = {n for a, b in links if a != b for n in (a, b)}
-    assert found == smallest(nodes, [x for x in links if x[0] != x[1]])
+    groups = smallest(nodes, [x for x in links if x[0] != x[1]])
+    assert found == {n: group for n, group in groups.items() if n != group}
