@@ -3,8 +3,9 @@
 A document is cut into segments of some hundred words, each starting at white
 space, so that no token crosses a cut.  A segment tree holds the characters and
 tokens of the segments and their sums.  An edit walks down the characters' sums to
-the segments it touches, encodes those again (and the one before, if the edit
-takes away the white space at its cut), and updates the sums above them.
+the segments it touches (and the one before, if the edit takes away the white space
+at its cut).  Once a batch of documents has its edits, those segments are encoded
+again and the sums above them updated.
 
 Trees are stored as two arrays: element 1 is the whole document, elements 2i and
 2i+1 are the halves of element i, and the last half of the array are the segments.
@@ -64,13 +65,32 @@ def _set(nodes: list[int], i: int, value: int) -> None:
         i //= 2
 
 
+def _start(chars: list[int], i: int) -> int:
+    """Where segment ``i`` starts in the text."""
+    start = 0
+    while i > 1:
+        start += chars[i - 1] if i % 2 else 0
+        i //= 2
+    return start
+
+
 class CountedText:
-    """A text with its trees; ``encoded`` is how many characters edits had to encode."""
+    """A text with its trees; ``encoded`` is how many characters edits had to encode.
+
+    Edits only mark the segments they change.  These are encoded by :func:`recount`, for many
+    texts at once, or when ``tokens`` is read.
+    """
 
     def __init__(self, text: str, chars: list[int], tokens: list[int], tokenizer: WordTokenizer) -> None:
-        self.text, self.chars, self.tokens, self.tokenizer = text, chars, tokens, tokenizer
+        self.text, self.chars, self.counted, self.tokenizer = text, chars, tokens, tokenizer
+        self.changed: set[int] = set()
         self.encoded = 0
 
+    @property
+    def tokens(self) -> list[int]:
+        recount([self], self.tokenizer)
+        return self.counted
+
     def replace(self, start: int, end: int, new: str) -> None:
         """Put ``new`` in place of the characters from ``start`` to before ``end``."""
         last = max(0, len(self.text) - 1)
@@ -79,22 +99,37 @@ class CountedText:
             first, begin = _leaf(self.chars, begin - 1)
         final, stop = _leaf(self.chars, min(max(start, end - 1), last))
         stop += self.chars[final]
-        part = self.text[begin:start] + new + self.text[end:stop]
+        size = start - begin + len(new) + stop - end
         self.text = self.text[:start] + new + self.text[end:]
-        self.encoded += len(part)
-        if len(part) > 4 * SEGMENT:
-            self._cut_again(first, final, segments(part))
+        if size > 4 * SEGMENT:
+            self._cut_again(first, final, segments(self.text[begin : begin + size]))
             return
         for i in range(first, final + 1):
-            _set(self.chars, i, len(part) if i == first else 0)
-            _set(self.tokens, i, int(self.tokenizer.count([part])[0]) if i == first else 0)
+            _set(self.chars, i, size if i == first else 0)
+            self.changed.add(i)
 
     def _cut_again(self, first: int, final: int, parts: list[str]) -> None:
-        """New segments in place of some: new trees, but only the new segments are encoded."""
+        """New segments in place of some: new trees, but only the new segments are to be encoded."""
         width = len(self.chars) // 2
-        for name, new in (("chars", list(map(len, parts))), ("tokens", self.tokenizer.count(parts).tolist())):
-            old = getattr(self, name)
-            setattr(self, name, tree(old[width:first] + new + old[final + 1 :]))
+        self.chars = tree(self.chars[width:first] + list(map(len, parts)) + self.chars[final + 1 :])
+        self.counted = tree(self.counted[width:first] + [0] * len(parts) + self.counted[final + 1 :])
+        wider = len(self.chars) // 2 - width
+        behind = wider + len(parts) - (final + 1 - first)
+        moved = {i + (wider if i < first else behind) for i in self.changed if not first <= i <= final}
+        self.changed = moved.union(range(first + wider, first + wider + len(parts)))
+
+
+def recount(texts: list[CountedText], tokenizer: WordTokenizer) -> None:
+    """Encode the changed segments of all ``texts`` together and bring their sums up to date."""
+    changed = [(row, i, _start(row.chars, i)) for row in texts for i in row.changed]
+    if not changed:
+        return
+    parts = [row.text[start : start + row.chars[i]] for row, i, start in changed]
+    for (row, i, _), part, n in zip(changed, parts, tokenizer.count(parts).tolist()):
+        _set(row.counted, i, n)
+        row.encoded += len(part)
+    for row in texts:
+        row.changed.clear()
 
 
 def count_tokens(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -145,6 +180,7 @@ def apply_edits(counted: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
                         start = min(edit["start"], size)
                         row.replace(start, max(start, min(edit["end"], size)), edit["text"] or "")
                     rows.append(row)
+                recount(rows, tokenizer)
                 columns = [pa.array([r.tokens[1] for r in rows], pa.int64()), pa.array(before, pa.int64()),
                            pa.array([r.encoded for r in rows], pa.int64()), pa.array([r.text for r in rows], pa.string()),
                            pa.array([r.chars for r in rows], numbers), pa.array([r.tokens for r in rows], numbers)]

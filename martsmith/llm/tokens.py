@@ -56,21 +56,25 @@ class WordTokenizer:
                 known[word] = known[stem] + known[whole[-1]] if len(stem) < len(whole) else known[stem]
         return [known[w] for w in words]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and where each text's ids begin (with the end last); null counts as empty."""
+    def _coded(self, texts: pa.Array) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct words' ids and how many each has, the texts' words as places among them, where words end, where texts begin."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        codes = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])]).astype(np.int64)
+        offsets = words.offsets.to_numpy().astype(np.int64)
+        return ids, sizes, codes, ends, ends[offsets - offsets[0]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and where each text's ids begin (with the end last); null counts as empty."""
+        ids, sizes, codes, ends, bounds = self._coded(texts)
         pool = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
-        codes = coded.indices.to_numpy()
-        lengths = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         # Each word's ids lie side by side in the pool.
-        places = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        offsets = words.offsets.to_numpy().astype(np.int64)
-        return pool[places], ends[offsets - offsets[0]]
+        places = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+        return pool[places], bounds
 
     def count(self, texts: list[str]) -> np.ndarray:
-        return np.diff(self.encode(pa.array(texts, pa.large_string()))[1])
+        return np.diff(self._coded(pa.array(texts, pa.large_string()))[-1])

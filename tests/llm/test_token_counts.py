@@ -28,13 +28,15 @@ TEXT = st.lists(st.sampled_from(["the", "longer", " ", "\n", ",", "x", "é", "3"
 def test_any_edits_equal_encoding_anew(text, edits, segment):
     before, token_counts.SEGMENT = token_counts.SEGMENT, segment
     try:
-        row = counted(text)
+        row, at_once = counted(text), counted(text)
         for start, size, new in edits:
             start = min(start, len(text))
             end = min(start + size, len(text))
             row.replace(start, end, new)
+            at_once.replace(start, end, new)
             text = text[:start] + new + text[end:]
             assert (row.text, row.chars[1], row.tokens[1]) == (text, len(text), TOKENIZER.count([text])[0])
+        assert (at_once.text, at_once.chars, at_once.tokens) == (text, row.chars, row.tokens)
     finally:
         token_counts.SEGMENT = before
 
