@@ -116,10 +116,10 @@ def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm.rfm_segment_counts(rfm.mart_rfm_customers(s.orders, s.users))
 
 
-def rfm_segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How customers moved between segments from the 2025-01-01 cut to all data."""
+def rfm_segment_transitions(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """How customers moved between segments from their orders before ``cutoff`` to all data."""
     s = _shop(spark, source_dir)
-    return rfm.rfm_segment_transitions(s.orders, s.users)
+    return rfm.rfm_segment_transitions(s.orders, s.users, cutoff)
 
 
 # ------------------------------------------------------------------ siting
@@ -155,10 +155,10 @@ def order_city_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return siting.order_city_distance(s.orders, s.cities)
 
 
-def order_location_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders more than 100 km from the city they name."""
+def order_location_outliers(spark: SparkSession, source_dir: str, max_km: float = 100.0) -> DataFrame:
+    """Orders more than ``max_km`` from the city they name."""
     s = _shop(spark, source_dir)
-    return siting.order_location_outliers(s.orders, s.cities)
+    return siting.order_location_outliers(s.orders, s.cities, max_km)
 
 
 def city_mean_distance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,10 +225,10 @@ def top_city_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return siting.top_city_per_country(_mart_warehouse_candidates(spark, source_dir))
 
 
-def greedy_multi_site_selection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three cities chosen one by one to minimise mean distance to the nearest chosen site."""
+def greedy_multi_site_selection(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """``k`` cities chosen one by one to minimise mean distance to the nearest chosen site."""
     s = _shop(spark, source_dir)
-    return siting.greedy_multi_site_selection(s.orders, s.order_items, s.cities, s.countries)
+    return siting.greedy_multi_site_selection(s.orders, s.order_items, s.cities, s.countries, k)
 
 
 def approx_city_customers(spark: SparkSession, source_dir: str) -> DataFrame:

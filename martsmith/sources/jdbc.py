@@ -30,7 +30,8 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         table = self.table(spec)
-        props = {"fetchsize": str(self.fetch_size), **self.properties}
+        # Timestamps without a zone are read as they stand, whatever zone the JVM is in.
+        props = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true", **self.properties}
         bounds = spark.read.jdbc(
             self.url,
             f"(SELECT MIN({spec.key}) AS lo, MAX({spec.key}) AS hi FROM {table}) b",

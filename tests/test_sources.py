@@ -38,6 +38,7 @@ def test_jdbc_read_is_partitioned_on_the_key_and_cast(spark, monkeypatch):
     assert "FROM carriers" in bounds[1]
     assert read[1:6] == ("carriers", "id", 3, 10, 16)
     assert read[6]["user"] == "reader" and read[6]["fetchsize"] == "10000"
+    assert read[6]["preferTimestampNTZ"] == "true"
     assert df.schema == schemas.CARRIERS
     assert df.orderBy("id").first()["base_cost"] == Decimal("5.50")
 
