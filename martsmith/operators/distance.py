@@ -43,7 +43,7 @@ _PARTIAL = T.StructType(
 
 
 def _collect_sites(sites: DataFrame, key: str, lat: str, lon: str) -> list[list[tuple]]:
-    """Site rows ``(key, lat, lon)`` in passes of at most MAX_SITES_PER_PASS.
+    """Site rows ``(key, lat, lon)`` by key, in passes of at most MAX_SITES_PER_PASS.
 
     Sites are places, a short list: one job fetches up to _FETCH_AT_ONCE of
     them; a longer list is streamed a partition at a time instead.
@@ -51,7 +51,9 @@ def _collect_sites(sites: DataFrame, key: str, lat: str, lon: str) -> list[list[
     picked = sites.select(key, lat, lon)
     rows = picked.coalesce(1).limit(_FETCH_AT_ONCE + 1).collect()
     if len(rows) > _FETCH_AT_ONCE:
-        rows = picked.toLocalIterator()
+        rows = picked.orderBy(key).toLocalIterator()
+    else:  # without a key first, as Spark sorts
+        rows.sort(key=lambda row: (row[0] is not None, row[0]))
     passes: list[list[tuple]] = [[]]
     for row in rows:
         if len(passes[-1]) == MAX_SITES_PER_PASS:
@@ -213,7 +215,7 @@ def nearest_site(
     """
     spark = points.sparkSession
     located = sites.filter(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
-    passes = [p for p in _collect_sites(located.orderBy(site_key), site_key, site_lat, site_lon) if p]
+    passes = [p for p in _collect_sites(located, site_key, site_lat, site_lon) if p]
     pts = points.select(
         F.col(point_key).cast("long").alias(point_key),
         F.col(lat).cast("double").alias(lat),

@@ -173,3 +173,9 @@ def test_greedy_selection_on_the_tables_matches_brute_force(spark, sf001, duck00
         best = np.minimum(best, d[:, j])
         assert got[step]["city_id"] == city
         assert math.isclose(got[step]["mean_distance_km"], mean, rel_tol=1e-9)
+
+
+def test_nearest_site_takes_the_smaller_key_of_unsorted_ties(spark):
+    points = spark.createDataFrame([(1, 10.0, 10.0)], "id long, lat double, lon double")
+    sites = spark.createDataFrame([(k, 10.0, 11.0) for k in (7, 3, 9, 5)], "site long, lat double, lon double").repartition(4)
+    assert nearest_site(points, "id", sites, "site").first()["site_id"] == 3
