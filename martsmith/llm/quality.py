@@ -6,10 +6,12 @@ of its host have is boilerplate: menus, notices, shared footers.  A document is
 rejected when what is left without its boilerplate is less than ``min_left`` of
 its words.
 
-Copies and near copies are not distinct documents: a page copied a thousand
-times would otherwise lose every line, and all its copies with them.  Documents
-most of whose lines are frequent are told apart by their median line in order of
-frequency, which copies share; all others count for themselves.
+Copies are not distinct documents: a page copied a thousand times would otherwise
+lose every line, and all its copies with them.  Documents with the same lines count
+as one, and so do copies with edits in a few lines each.  Those have other lines in
+place of some that their like have in common, so they have as many lines as that;
+pages made from one template have all of its lines and their own besides, and count
+each for itself, however little their own is.
 
 Texts are read once.  Lines are counted by (host, line) with partial sums before
 the shuffle, so a line of a third of all documents costs each task one row.
@@ -83,20 +85,43 @@ def _lines(text: Column, host: Column) -> Column:
     return F.filter(both, lambda x: x["words"] > 0)
 
 
+def _told_apart(held: DataFrame) -> DataFrame:
+    """``held`` with one value of ``document`` for the edited copies of a text.
+
+    Documents most of whose lines are frequent are alike if they have the same median
+    line in order of frequency.
+    """
+    alike = held.withColumn("alike", F.get("held", F.floor(F.col("n_lines") / 2).cast("int"))["line"])
+    # Equal documents count once here, or the own lines of a copied page would pass for common ones.
+    once = alike.filter("alike is not null").select("alike", "document", F.explode("held.line").alias("line")).distinct()
+    counts = once.groupBy("alike", "line").count().groupBy("alike").agg(F.collect_list("count").alias("counts"))
+    # All that are alike have the median line, so the largest count is their number.
+    common = let(F.col("counts"), lambda c: let(F.array_max(c), lambda n: F.size(F.filter(c, lambda x: 2 * x > n))))
+    sizes = counts.select(F.col("alike").alias("_alike"), common.alias("n_common"))
+    edited = F.col("n_lines") == F.col("n_common")
+    return alike.join(sizes, F.col("alike") == F.col("_alike"), "left").select(
+        "held", F.when(edited, F.col("alike")).otherwise(F.col("document")).alias("document")
+    )
+
+
 def _boilerplate(measured: DataFrame, limit: int) -> DataFrame:
     """(doc_id, removed): for documents that have any, the boilerplate lines of their host."""
-    distinct = F.array_distinct(F.transform("lines", lambda x: x["line"]))
-    lines = measured.select("doc_id", F.size(distinct).alias("n_lines"), F.explode(distinct).alias("line"))
-    frequent = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
-    held = lines.join(frequent, "line").groupBy("doc_id", "n_lines").agg(
-        F.sort_array(F.collect_set(F.struct("n", "line")), asc=False).alias("held")
+    distinct = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
+    documents = measured.select("doc_id", distinct.alias("distinct")).select(
+        "doc_id", F.size("distinct").alias("n_lines"), F.xxhash64("distinct").alias("document"), F.explode("distinct").alias("line")
+    )
+    frequent = documents.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
+    held = written(
+        documents.join(frequent, "line").groupBy("doc_id", "document", "n_lines").agg(
+            F.sort_array(F.collect_set(F.struct("n", "line")), asc=False).alias("held")
+        ),
+        "quality_frequent",
     )
-    middle = F.get("held", F.floor(F.col("n_lines") / 2).cast("int"))["line"]
-    told_apart = F.coalesce(middle, F.xxhash64("doc_id", F.lit("document")))
-    shared = held.select("doc_id", told_apart.alias("document"), F.explode("held.line").alias("line"))
     # Distinct pairs first, so that a frequent line is summed in parts.
-    limits = shared.select("line", "document").distinct().groupBy("line").count().filter(F.col("count") > limit)
-    return shared.join(limits, "line").groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    pairs = _told_apart(held).select("document", F.explode("held.line").alias("line")).distinct()
+    limits = pairs.groupBy("line").count().filter(F.col("count") > limit)
+    lines = held.select("doc_id", F.explode("held.line").alias("line"))
+    return lines.join(limits, "line").groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 
 
 def judge_quality(
