@@ -4,7 +4,7 @@ Lines are normalised (lower case, digits as 0, one space between words) and
 hashed with their host.  A line that more than ``line_limit`` distinct documents
 of its host have is boilerplate: menus, notices, shared footers.  A document is
 rejected when what is left without its boilerplate is less than ``min_left`` of
-its words.
+its words; the others come back without it.
 
 Copies are not distinct documents: a page copied a thousand times would otherwise
 lose every line, and all its copies with them.  Documents with the same lines count
@@ -13,16 +13,21 @@ place of some that their like have in common, so they have as many lines as that
 pages made from one template have all of its lines and their own besides, and count
 each for itself, however little their own is.
 
-Texts are read once.  Lines are counted by (host, line) with partial sums before
-the shuffle, so a line of a third of all documents costs each task one row.
+Texts are read twice, for their lines and for the result, and never written in
+between.  Lines are counted by (host, line) with partial sums before the shuffle,
+so a line of a third of all documents costs each task one row.  Boilerplate lines go
+to the texts by host; only where they are too many for that are texts shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.text import SPACES, let, read_table, without, words
+from martsmith.operators.joins import checked_broadcast
 from martsmith.session import written
 
 MIN_WORDS = 20
@@ -31,6 +36,10 @@ WINDOW = 8
 LINE_LIMIT = 100
 MIN_LEFT = 0.2
 
+# Boilerplate lines that are shipped to every task, of all hosts and of one; the latter are searched one by one.
+SHIPPED_LINES = 1_000_000
+SHIPPED_PER_HOST = 1_000
+
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -76,13 +85,27 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def _lines(text: Column, host: Column) -> Column:
-    """(hash with host, words) of each line that has a word."""
+    """(hash with host, words, the line as it is) of each line; the hash is null for lines without a word."""
     plain = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), "[0-9]+", "0"), SPACES, " "))
-    both = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda s: let(plain(s), lambda p: F.struct(
-        F.xxhash64(host, p).alias("line"),
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda s: let(plain(s), lambda p: F.struct(
+        F.when(p != "", F.xxhash64(host, p)).alias("line"),
         F.when(p == "", 0).otherwise(1 + F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))).alias("words"),
+        s.alias("own"),
     )))
-    return F.filter(both, lambda x: x["words"] > 0)
+
+
+def _without_lines(text: Column, host: Column, removed: Column) -> Column:
+    """(n_words, text): the words in the lines whose hashes are ``removed``, and the text without these lines."""
+
+    def parted(lines: Column) -> Column:
+        gone = lambda x: F.coalesce(F.array_contains(removed, x["line"]), F.lit(False))
+        return F.struct(
+            F.aggregate(F.filter(lines, gone), F.lit(0).cast("long"), lambda n, x: n + x["words"]).alias("n_words"),
+            F.array_join(F.transform(F.filter(lines, lambda x: ~gone(x)), lambda x: x["own"]), "\n").alias("text"),
+        )
+
+    whole = F.struct(F.lit(0).cast("long").alias("n_words"), text.alias("text"))
+    return F.when(removed.isNull() | text.isNull(), whole).otherwise(let(_lines(text, host), parted))
 
 
 def _told_apart(held: DataFrame) -> DataFrame:
@@ -97,31 +120,37 @@ def _told_apart(held: DataFrame) -> DataFrame:
     counts = once.groupBy("alike", "line").count().groupBy("alike").agg(F.collect_list("count").alias("counts"))
     # All that are alike have the median line, so the largest count is their number.
     common = let(F.col("counts"), lambda c: let(F.array_max(c), lambda n: F.size(F.filter(c, lambda x: 2 * x > n))))
-    sizes = counts.select(F.col("alike").alias("_alike"), common.alias("n_common"))
+    sizes = checked_broadcast(written(counts.select(F.col("alike").alias("_alike"), common.alias("n_common")), "quality_alike"))
     edited = F.col("n_lines") == F.col("n_common")
     return alike.join(sizes, F.col("alike") == F.col("_alike"), "left").select(
-        "held", F.when(edited, F.col("alike")).otherwise(F.col("document")).alias("document")
+        "host", "held", F.when(edited, F.col("alike")).otherwise(F.col("document")).alias("document")
     )
 
 
-def _boilerplate(measured: DataFrame, limit: int) -> DataFrame:
-    """(doc_id, removed): for documents that have any, the boilerplate lines of their host."""
-    distinct = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    documents = measured.select("doc_id", distinct.alias("distinct")).select(
-        "doc_id", F.size("distinct").alias("n_lines"), F.xxhash64("distinct").alias("document"), F.explode("distinct").alias("line")
+def _with_boilerplate(docs: DataFrame, measured: DataFrame, text: Column, host: Column, limit: int) -> DataFrame:
+    """``measured`` with ``removed``, boilerplate lines of the row's host; null where its text has none."""
+    distinct = F.array_sort(F.array_distinct(F.array_compact(F.transform(_lines(text, host), lambda x: x["line"]))))
+    documents = written(docs.select("doc_id", host.alias("host"), distinct.alias("distinct")), "quality_lines").select(
+        "doc_id", "host", F.size("distinct").alias("n_lines"), F.xxhash64("distinct").alias("document"),
+        F.explode("distinct").alias("line"),
     )
     frequent = documents.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
     held = written(
-        documents.join(frequent, "line").groupBy("doc_id", "document", "n_lines").agg(
+        documents.join(frequent, "line").groupBy("doc_id", "host", "document", "n_lines").agg(
             F.sort_array(F.collect_set(F.struct("n", "line")), asc=False).alias("held")
         ),
         "quality_frequent",
     )
     # Distinct pairs first, so that a frequent line is summed in parts.
-    pairs = _told_apart(held).select("document", F.explode("held.line").alias("line")).distinct()
-    limits = pairs.groupBy("line").count().filter(F.col("count") > limit)
-    lines = held.select("doc_id", F.explode("held.line").alias("line"))
-    return lines.join(limits, "line").groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    pairs = _told_apart(held).select("document", "host", F.explode("held.line").alias("line")).distinct()
+    limits = written(pairs.groupBy("host", "line").count().filter(F.col("count") > limit), "quality_boilerplate")
+    per_host = limits.groupBy("host").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
+    if (per_host["all"] or 0) <= SHIPPED_LINES and (per_host["most"] or 0) <= SHIPPED_PER_HOST:
+        hosts = limits.groupBy(F.col("host").alias("_key")).agg(F.collect_set("line").alias("removed"))
+        return measured.join(F.broadcast(hosts), F.col("_host").eqNullSafe(F.col("_key")), "left")
+    lines = held.select(F.col("doc_id").alias("_key"), F.explode("held.line").alias("line"))
+    removed = lines.join(limits, "line").groupBy("_key").agg(F.collect_set("line").alias("removed"))
+    return measured.join(removed, F.col("doc_id").eqNullSafe(F.col("_key")), "left")
 
 
 def judge_quality(
@@ -130,33 +159,34 @@ def judge_quality(
     host: str = "source",
     line_limit: int = LINE_LIMIT,
     min_left: float = MIN_LEFT,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, measures, base_failed, n_removed_words and kept.
+    """One row per row of ``docs``: doc_id, measures, base_failed, n_removed_words, kept and text.
 
-    ``docs`` needs ``doc_id``; other columns are ignored, whatever their names.
-    Null texts have no words and fail; a null host is a host of its own; rows that
-    repeat a doc_id are judged each by its own text.
+    ``text`` is the document's without the boilerplate lines; the measures are those of
+    the whole text.  ``docs`` needs ``doc_id``; its columns named in ``carry`` follow as
+    they are, others are ignored, whatever their names.  Null texts have no words and
+    fail; a null host is a host of its own; rows that repeat a doc_id are judged each by
+    its own text.
     """
-    body = F.col(text)
-    measured = written(
-        docs.select("doc_id", *(c.alias(k) for k, c in text_measures(body).items()), _lines(body, F.col(host)).alias("lines")),
-        "quality",
+    body, place = F.col(text), F.col(host)
+    measured = docs.select(
+        "doc_id", *(c.alias(k) for k, c in text_measures(body).items()), body.alias("_text"), place.alias("_host"),
+        F.struct(F.lit(0), *carry).alias("_carried"),
     )
-    removed = _boilerplate(measured, line_limit).withColumnRenamed("doc_id", "_id")
-    judged = measured.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    gone = F.aggregate(
-        F.filter("lines", lambda x: F.array_contains(F.col("removed"), x["line"])),
-        F.lit(0).cast("long"), lambda n, x: n + x["words"],
+    judged = _with_boilerplate(docs, measured, body, place, line_limit).withColumn(
+        "_left", _without_lines(F.col("_text"), F.col("_host"), F.col("removed"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    return judged.withColumns({"base_failed": failed, "n_removed_words": F.coalesce(gone, F.lit(0).cast("long"))}).select(
+    return judged.withColumns({"base_failed": failed, "n_removed_words": F.col("_left.n_words")}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_removed_words",
         (~F.col("base_failed") & (F.col("n_words") - F.col("n_removed_words") >= min_left * F.col("n_words"))).alias("kept"),
+        F.col("_left.text").alias("text"), *(F.col("_carried")[c].alias(c) for c in carry),
     )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's measures and whether the quality rules keep it."""
+    """Every document's measures, whether the quality rules keep it, and its text without boilerplate."""
     return judge_quality(read_table(spark, folder, "documents"))

@@ -6,6 +6,7 @@ import corpus_pipeline
 from martsmith.llm import mixing
 from martsmith.llm.text import read_table
 from tests.conftest import data_dir
+from tests.llm.rows import documents
 
 
 def test_stages_over_the_documents(spark, sf001, monkeypatch):
@@ -26,6 +27,14 @@ def test_stages_over_the_documents(spark, sf001, monkeypatch):
     assert mixing.DOMAINS == tuple(corpus_pipeline.KEEP)
 
 
+def test_good_documents_lose_their_boilerplate(spark, sf001):
+    own = lambda i: " ".join(chr(97 + i % 26) + chr(97 + i // 26) + chr(97 + j) for j in range(26))
+    docs = documents(spark, {i: f"Home Contact Imprint\n{own(i)}" for i in range(101)} | {200: "too short"})
+    good = corpus_pipeline.good_documents(spark, docs, sf001)
+    assert good.columns == docs.columns
+    assert {r.doc_id: (r.text, r.n_chars) for r in good.collect()} == {i: (own(i), len(own(i))) for i in range(101)}
+
+
 def test_mixing_drops_toxic_documents_and_keeps_the_others(spark):
     """On the larger tables, whose labels are enough to tell toxic documents apart."""
     folder = data_dir("sf0.1")
