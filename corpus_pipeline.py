@@ -40,8 +40,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs))
+    """One document of each group of near duplicates, by shingles of five words."""
+    return _only(docs, near_dedup.near_duplicates(docs, words=5))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

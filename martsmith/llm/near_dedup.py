@@ -1,6 +1,6 @@
 """Near-duplicate documents: groups linked by word shingles with a Jaccard similarity of 0.8 or more.
 
-1. Each text becomes its set of hashed four-word shingles, a digest of the set, and
+1. Each text becomes its set of hashed five-word shingles, a digest of the set, and
    a sketch: the smallest SKETCH hashes, all from one hash function.  Texts with
    equal sets are one class from here on.
 2. Inverted lists hold the classes by retained hash.  Two similar sets share most of
@@ -39,7 +39,7 @@ from martsmith.llm.text import read_table
 from martsmith.operators.joins import checked_broadcast
 from martsmith.session import written
 
-WORDS = 4
+WORDS = 5
 SIMILAR_PERCENT = 80
 SKETCH = 32
 
@@ -231,5 +231,5 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near duplicates."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """Every document's group of near duplicates, by shingles of four words."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=4)

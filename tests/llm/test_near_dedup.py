@@ -71,13 +71,13 @@ def test_large_groups_chains_and_shared_passages(spark, monkeypatch):
         chain = chain[8:] + [word() for _ in range(8)]
     for i in range(20):  # a passage that strangers share
         texts[3000 + i] = " ".join(base[:50] + [word() for _ in range(30)])
-    assert answers(near_duplicates(documents(spark, texts))) == expected(texts)
+    assert answers(near_duplicates(documents(spark, texts), words=4)) == expected(texts)
 
 
 def test_odd_texts(spark):
     texts = {9: None, 8: "", 7: " \n", 6: "a b", 5: "A  B", 4: "a b c", 3: "É x y z", 2: "é x y z", 1: "w " * 200_000, 0: "w w w w w"}
     docs = documents(spark, texts).withColumnRenamed("lang", "id").withColumnRenamed("source", "n_shingles")
-    assert answers(near_duplicates(docs)) == expected(texts)
+    assert answers(near_duplicates(docs, words=4)) == expected(texts)
     assert near_duplicates(documents(spark, {})).collect() == []
     rows = near_duplicates(documents(spark, [(3, "a b"), (3, "a b"), (None, "a b"), (None, "c d")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [

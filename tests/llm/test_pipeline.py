@@ -35,6 +35,14 @@ def test_good_documents_lose_their_boilerplate(spark, sf001):
     assert {r.doc_id: (r.text, r.n_chars) for r in good.collect()} == {i: (own(i), len(own(i))) for i in range(101)}
 
 
+def test_scattered_edits_keep_documents_apart(spark, sf001):
+    """Two edits in 90 words: 79 of 95 shingles of four words are shared, but only 76 of 96 of five."""
+    words = [f"w{i}" for i in range(90)]
+    edited = [*words[:30], "x", *words[31:60], "y", *words[61:]]
+    docs = documents(spark, {1: " ".join(words), 2: " ".join(edited), 3: " ".join([*words[:-1], "z"])})
+    assert {r.doc_id for r in corpus_pipeline.dissimilar_documents(spark, docs, sf001).collect()} == {1, 2}
+
+
 def test_mixing_drops_toxic_documents_and_keeps_the_others(spark):
     """On the larger tables, whose labels are enough to tell toxic documents apart."""
     folder = data_dir("sf0.1")
