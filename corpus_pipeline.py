@@ -29,9 +29,7 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the boilerplate lines of their host."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    # Written first, so that choosing rows does not work out their measures again.
-    judged = written(quality.judge_quality(docs, carry=others), "pipeline_judged")
-    return judged.filter("kept").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return quality.kept_documents(docs, others).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -187,6 +187,12 @@ def judge_quality(
     )
 
 
+def kept_documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``judge_quality`` that the rules keep."""
+    # Written first, so that choosing rows does not work out their measures again.
+    return written(judge_quality(docs, carry=carry), "quality_judged").filter("kept")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, whether the quality rules keep it, and its text without boilerplate."""
     return judge_quality(read_table(spark, folder, "documents"))
