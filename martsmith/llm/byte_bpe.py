@@ -20,7 +20,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import duckdb
 import numpy as np
@@ -118,8 +118,7 @@ class _Tables:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
 
-    @property
-    @cache
+    @cached_property
     def merging(self) -> duckdb.DuckDBPyConnection:
         """The connection, with the merge table: every cut of a token into two other ones."""
         cuts = [
@@ -134,8 +133,7 @@ class _Tables:
         self.db.register("made", made).execute("CREATE TABLE merges AS FROM made").unregister("made")
         return self.db
 
-    @property
-    @cache
+    @cached_property
     def decoding(self) -> duckdb.DuckDBPyConnection:
         """The connection, with each token's bytes as letters of the same code."""
         made = pa.table({"id": pa.array(self.ranks.values(), pa.uint32()), "letters": [t.decode("latin-1") for t in self.ranks]})
@@ -156,7 +154,9 @@ class _Tables:
         return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
-_tables = cache(_Tables)
+@cache
+def _tables(path: str) -> _Tables:
+    return _Tables(path)
 
 
 class ByteBpe:
