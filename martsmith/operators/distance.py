@@ -393,3 +393,61 @@ def greedy_sites(
         ]
     )
     return spark.createDataFrame(steps, schema)
+
+
+_BENEFIT = T.StructType([*_PARTIAL.fields, T.StructField("_closer", T.DoubleType())])
+
+
+def new_site_savings(
+    points: DataFrame, existing: DataFrame, sites: DataFrame, key: str, lat: str = "lat", lon: str = "lon", weight: str = "weight"
+) -> DataFrame:
+    """What each of ``sites`` (key, lat, lon) would save as one more site: (key, mean_now, mean_with, closer).
+
+    ``mean_now`` is the mean distance from a point to the nearest of ``existing`` (lat, lon), ``mean_with``
+    the same with the new site, and ``closer`` the weight of the points nearer to it than to all others.
+    Existing sites are few and go to every task; each point's nearest one is found once for all
+    new sites.  Without existing sites ``mean_now`` is null and every point is closer.
+    Only rows with both coordinates count; ``key`` must be distinct.
+    """
+    located = lambda df: df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    near = located(existing).select("lat", "lon").distinct()
+    elat, elon = _site_arrays([(None, *r) for r in near.limit(MAX_SITES_PER_PASS + 1).collect()])
+    if len(elat) > MAX_SITES_PER_PASS:
+        raise ValueError(f"more than {MAX_SITES_PER_PASS} existing sites")
+    if not len(elat):
+        sums = weighted_site_sums(points, located(sites), key, lat=lat, lon=lon, weight=weight)
+        mean = F.when(F.col("wcount") > 0, F.col("wsum") / F.col("wcount"))
+        return sums.select(key, F.lit(None).cast("double").alias("mean_now"), mean.alias("mean_with"), F.col("wcount").alias("closer"))
+    pts = points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(weight).cast("double").alias("weight"))
+    results = []
+    for rows in _collect_sites(located(sites), key, "lat", "lon"):
+        slat, slon = _site_arrays(rows)
+        block = max(1, _CELLS_PER_BLOCK // (len(slat) + len(elat)))
+
+        def saved(batches: Iterator[pd.DataFrame], slat=slat, slon=slon, block=block) -> Iterator[pd.DataFrame]:
+            saving, closer, now, count = np.zeros(len(slat)), np.zeros(len(slat)), 0.0, 0.0
+            for pdf in batches:
+                plat, plon, w = (pdf[c].to_numpy(dtype="float64") for c in ("lat", "lon", "weight"))
+                for at in range(0, len(pdf), block):
+                    part = slice(at, at + block)
+                    nearest = haversine_matrix(plat[part], plon[part], elat, elon).min(axis=1)
+                    gain = nearest[:, None] - haversine_matrix(plat[part], plon[part], slat, slon)
+                    saving += w[part] @ np.maximum(gain, 0.0)
+                    closer += w[part] @ (gain > 0)
+                    now += float(w[part] @ nearest)
+                    count += float(w[part].sum())
+            # Site -1 stands for the way as it is now.
+            yield pd.DataFrame({"_site": np.arange(-1, len(slat), dtype="int32"), "_wsum": [now, *saving],
+                                "_wcount": count, "_closer": [0.0, *closer]})
+
+        sums = located(pts).mapInPandas(saved, _BENEFIT).groupBy("_site").agg(*(F.sum(c).alias(c) for c in ("_wsum", "_wcount", "_closer")))
+        found = {r["_site"]: r for r in sums.collect()}  # one row per site of this pass
+        now = found.get(-1)
+        for i, (site, *_) in enumerate(rows):
+            if now is None or not now["_wcount"]:
+                results.append((site, None, None, 0.0))
+                continue
+            mean = now["_wsum"] / now["_wcount"]
+            results.append((site, mean, mean - found[i]["_wsum"] / now["_wcount"], found[i]["_closer"]))
+    schema = T.StructType([T.StructField(key, sites.schema[key].dataType), *(T.StructField(c, T.DoubleType()) for c in ("mean_now", "mean_with", "closer"))])
+    return points.sparkSession.createDataFrame(results, schema)

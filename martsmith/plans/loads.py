@@ -130,9 +130,25 @@ def upsert(store: TableStore, name: str, updates: DataFrame, key: str = "id", ru
     return store.write(name, kept.unionByName(incoming), run_id=run_id, sort_key=key)
 
 
-# Timestamp that places a row of each shop table in time; tables without one
-# follow their parent (order lines follow orders) or are lookup tables.
-_AS_OF_COLUMNS = {"users": "registered_at", "products": "created_at", "orders": "created_at"}
+def _as_of(frames: dict[str, DataFrame], cut: _dt.datetime | None) -> dict[str, DataFrame]:
+    """The shop tables as they stood at ``cut``, with every key that matched a row still matching one."""
+    kept = dict(frames)
+    # A row without a time can't be placed after the cut, so it stays.
+    until = lambda column: F.col(column).isNull() | (F.col(column) <= F.lit(cut).cast("timestamp_ntz"))
+    keys = lambda df, column: df.select(F.col(column).alias("_key")).filter("_key is not null").distinct()
+    orders = frames["orders"]
+    kept["orders"] = orders.filter(until("created_at"))
+    # An order can have rows on both sides of the cut.  Lines of orders that never existed stay: that
+    # is a fault of the source, not of timing.
+    later = keys(orders.filter(~until("created_at")), "id").join(keys(kept["orders"], "id"), "_key", "left_anti")
+    kept["order_items"] = frames["order_items"].join(later, F.col("order_id") == F.col("_key"), "left_anti")
+    for name, column, needed in (
+        ("users", "registered_at", keys(kept["orders"], "user_id")), ("products", "created_at", keys(kept["order_items"], "product_id"))
+    ):
+        # Dates disagree in places: an account can be younger than its first order.
+        rows = frames[name].join(needed, F.col("id") == F.col("_key"), "left")
+        kept[name] = rows.filter(until(column) | F.col("_key").isNotNull()).select(frames[name].columns)
+    return kept
 
 
 def snapshot_load(
@@ -144,32 +160,21 @@ def snapshot_load(
 ) -> DataFrame:
     """Load the six shop tables as of one point in time, so keys between them agree.
 
-    Rows created after ``as_of`` (default: the latest order time in the
-    source) are left out, as are the lines of those orders; rows without a
-    time and lookup tables load whole.  Every table is written under one run id and the set is
+    Orders created after ``as_of`` (default: the latest order time in the source) are left out
+    with their lines, and so are later users and products, unless a row that stays refers to them.
+    Rows without a time and places load whole.  Every table is written under one run id and the set is
     recorded together, so :meth:`TableStore.read_run` returns one consistent
     snapshot.  Returns ``(table_name, rows, as_of)``.
     """
     run_id = run_id or new_run_id()
     frames = {spec.target: source.read(spark, spec) for spec in schemas.SHOP_TABLES}
-    all_orders = frames["orders"]
-    if as_of is None:
-        cut = frames["orders"].agg(F.max("created_at")).scalar()
-    else:
-        cut = F.lit(str(as_of)).cast("timestamp_ntz")
-    for name, column in _AS_OF_COLUMNS.items():
-        # A row without a time cannot be placed after the cut, so it stays.
-        frames[name] = frames[name].filter(F.col(column).isNull() | (F.col(column) <= cut))
-    # Lines follow their order: lines of orders placed after the cut are left out.
-    # Lines whose order never existed are a source fault, not a timing one, and stay.
-    late = all_orders.filter(F.col("created_at") > cut).select(F.col("id").alias("_late_key")).distinct()
-    frames["order_items"] = frames["order_items"].join(
-        late, F.col("order_id") == F.col("_late_key"), "left_anti"
-    )
-    as_of_value = spark.range(1).select(cut.alias("as_of")).first()["as_of"]
+    # Worked out once: every table is cut at the same value, even if the source grows meanwhile.
+    latest = F.lit(None if as_of is None else str(as_of)).cast("timestamp_ntz")
+    cut = frames["orders"].agg(F.coalesce(latest, F.max("created_at"))).first()[0]
+    kept = frames if cut is None else _as_of(frames, cut)
     written = []
     for spec in schemas.SHOP_TABLES:
-        rows = store.write(spec.target, frames[spec.target], schema=spec.schema, run_id=run_id, sort_key=spec.key)
-        written.append((spec.target, rows, as_of_value))
+        rows = store.write(spec.target, kept[spec.target], schema=spec.schema, run_id=run_id, sort_key=spec.key)
+        written.append((spec.target, rows, cut))
     store.record_run(run_id, [spec.target for spec in schemas.SHOP_TABLES])
     return spark.createDataFrame(written, "table_name string, rows bigint, as_of timestamp_ntz")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.geo import haversine_km
 from martsmith.functions.orders import delivered, percent
-from martsmith.operators.distance import greedy_sites, weighted_site_sums
+from martsmith.operators.distance import greedy_sites, new_site_savings, weighted_site_sums
 from martsmith.operators.joins import checked_broadcast
 from martsmith.session import written
 
@@ -462,3 +462,18 @@ def greedy_multi_site_selection(
     return greedy_sites(
         _distance_points(points, LINE), sites, "city_id", k, site_lat="city_lat", site_lon="city_lon"
     )
+
+
+def new_site_benefit(
+    orders: DataFrame, order_items: DataFrame, cities: DataFrame, countries: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Per located candidate city: the mean way from delivered lines to the nearest active warehouse now and with
+    one more in that city, and how many lines it would be closest to."""
+    points = written(order_points(orders, order_items), "order_points")
+    demand = city_demand_from_points(points, cities, countries)
+    sites = demand.select("city_id", F.col("city_lat").alias("lat"), F.col("city_lon").alias("lon")).distinct()
+    savings = new_site_savings(_distance_points(points, LINE), warehouses.filter("is_active"), sites, "city_id")
+    return savings.select(
+        "city_id", F.col("mean_now").alias("mean_km_now"), F.col("mean_with").alias("mean_km_with_site"),
+        F.col("closer").cast("bigint").alias("lines_closer"),
+    )

@@ -9,6 +9,8 @@ joined on their keys with shuffles.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,3 +222,82 @@ def warehouse_coverage(points: DataFrame, warehouses: DataFrame, radius_km: floa
         F.col("wcount").cast("bigint").alias("delivered_lines"),
         F.when(F.col("wcount") > 0, F.col("wsum") / F.col("wcount")).alias("coverage_share"),
     )
+
+
+def shipment_sla_breaches(shipments: DataFrame, carriers: DataFrame, service_levels: DataFrame) -> DataFrame:
+    """Shipments that took longer from creation to dispatch than their carrier's service level allows.
+
+    Levels are compared after trimming and in lower case; of several limits the smallest counts.
+    """
+    level = normalised_status(F.col("service_level"))
+    limits = service_levels.groupBy(level.alias("_level")).agg(F.min("max_dispatch_hours").alias("max_dispatch_hours"))
+    bound = carriers.select(F.col("id").alias("_carrier_key"), F.col("name").alias("carrier_name"), "service_level").join(
+        checked_broadcast(limits.filter(F.col("max_dispatch_hours").isNotNull())), level == F.col("_level")
+    )
+    timed = shipments.withColumn("hours_to_ship", hours_between(F.col("shipped_at"), F.col("created_at")))
+    late = timed.join(checked_broadcast(bound), F.col("carrier_id") == F.col("_carrier_key")).filter(
+        F.col("hours_to_ship") > F.col("max_dispatch_hours")
+    )
+    return late.select(
+        F.col("id").alias("shipment_id"), "carrier_id", "carrier_name", "service_level", "hours_to_ship", "max_dispatch_hours"
+    )
+
+
+def mart_order_fulfilment(orders: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per order row: shipments, hours until all of them arrived, shipping cost, refunds and what is left.
+
+    An order is complete once each of its shipments has arrived.  Returns are added up per shipment and
+    shipments per order before they are joined, so busy keys are single rows.
+    """
+    refunded = normalised_status(F.col("status")) == "refunded"
+    refunds = returns.filter(refunded).groupBy(F.col("shipment_id").alias("_shipment_key")).agg(F.sum("refund_amount").alias("refund"))
+    per_order = (
+        shipments.filter(F.col("order_id").isNotNull())
+        .join(refunds, F.col("id") == F.col("_shipment_key"), "left")
+        .groupBy(F.col("order_id").alias("_order_key"))
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.min("shipped_at").alias("first_shipped_at"),
+            F.when(F.count("delivered_at") == F.count(F.lit(1)), F.max("delivered_at")).alias("completed_at"),
+            F.sum("total_cost").alias("shipping_cost"),
+            F.sum("refund").alias("refund_amount"),
+        )
+    )
+    joined = orders.join(per_order, F.col("id") == F.col("_order_key"), "left")
+    amount = lambda name: F.coalesce(name, F.lit(0)).cast("decimal(22,2)")
+    return joined.select(
+        F.col("id").alias("order_id"), "user_id", "status", "total_amount", "created_at",
+        F.coalesce("shipments", F.lit(0)).cast("bigint").alias("shipments"),
+        "first_shipped_at",
+        "completed_at",
+        hours_between(F.col("completed_at"), F.col("created_at")).alias("hours_to_complete"),
+        amount("shipping_cost").alias("shipping_cost"),
+        amount("refund_amount").alias("refund_amount"),
+        (F.col("total_amount") - amount("shipping_cost") - amount("refund_amount")).cast("decimal(24,2)").alias("net_amount"),
+    )
+
+
+def product_stock_cover(
+    products: DataFrame, inventory: DataFrame, orders: DataFrame, order_items: DataFrame, as_of: _dt.datetime, days: int = 90
+) -> DataFrame:
+    """How many days each product's available stock lasts at the pace of its delivered sales in the ``days`` before ``as_of``.
+
+    Null without sales, negative where more is reserved than there is.  Repeated order rows and
+    repeated lines count once.
+    """
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    stock = current_stock(inventory).groupBy(F.col("product_id").alias("_stocked")).agg(
+        F.sum(zero("quantity_on_hand") - zero("reserved_qty")).alias("available")
+    )
+    since, until = (F.lit(t).cast("timestamp_ntz") for t in (as_of - _dt.timedelta(days=days), as_of))
+    recent = orders.filter((F.col("status") == DELIVERED) & (F.col("created_at") >= since) & (F.col("created_at") < until))
+    lines = order_items.filter(F.col("product_id").isNotNull()).select("id", "order_id", "product_id", "quantity").distinct()
+    sold = (
+        lines.join(recent.select(F.col("id").alias("_order_key")).distinct(), F.col("order_id") == F.col("_order_key"), "left_semi")
+        .groupBy(F.col("product_id").alias("_sold")).agg(F.sum(zero("quantity")).alias("units_sold"))
+    )
+    joined = products.select(F.col("id").alias("product_id")).join(stock, F.col("product_id") == F.col("_stocked"), "left").join(
+        sold, F.col("product_id") == F.col("_sold"), "left"
+    ).select("product_id", zero("available").alias("available"), zero("units_sold").alias("units_sold"))
+    cover = F.col("available").cast("double") * days / F.col("units_sold")
+    return joined.withColumn("days_of_cover", F.when(F.col("units_sold") > 0, cover))

@@ -97,6 +97,12 @@ RETURNS = _schema(
     "id bigint, shipment_id bigint, reason string, refund_amount decimal(12,2), "
     "status string, returned_at timestamp_ntz, processed_at timestamp_ntz"
 )
+SERVICE_LEVELS = _schema("id bigint, service_level string, max_dispatch_hours int")
+SHIPMENT_ITEMS = _schema("id bigint, shipment_id bigint, product_id bigint, quantity int")
+STOCK_MOVEMENTS = _schema(
+    "id bigint, warehouse_id bigint, product_id bigint, movement_type string, quantity int, "
+    "unit_cost decimal(12,2), moved_at timestamp_ntz"
+)
 
 # The shop extract: source name, raw name.  The raw name drops the "shop_" prefix.
 SHOP_TABLES: tuple[TableSpec, ...] = (
@@ -119,7 +125,14 @@ WMS_TABLES: tuple[TableSpec, ...] = (
 
 ALL_TABLES: tuple[TableSpec, ...] = SHOP_TABLES + WMS_TABLES
 
-SPECS_BY_SOURCE = {spec.source: spec for spec in ALL_TABLES}
+# Warehouse tables that analyses read from the source and loads leave out.
+MORE_WMS_TABLES: tuple[TableSpec, ...] = (
+    TableSpec("wms_service_levels", "wms_service_levels", SERVICE_LEVELS),
+    TableSpec("wms_shipment_items", "wms_shipment_items", SHIPMENT_ITEMS),
+    TableSpec("wms_stock_movements", "wms_stock_movements", STOCK_MOVEMENTS),
+)
+
+SPECS_BY_SOURCE = {spec.source: spec for spec in ALL_TABLES + MORE_WMS_TABLES}
 
 MART_ORDERS = _schema(
     "order_id bigint, user_id bigint, email string, full_name string, status string, "

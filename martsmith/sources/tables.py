@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith import schemas
 from martsmith.schemas import TableSpec
+from martsmith.sources.files import ParquetSource
 from martsmith.sources.store import TableStore
 
 
@@ -20,6 +21,11 @@ class Source(Protocol):
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame: ...
 
 
+def as_source(extracts: str | Source) -> Source:
+    """``extracts`` itself, or the Parquet extracts in the folder that it names."""
+    return ParquetSource(extracts) if isinstance(extracts, str) else extracts
+
+
 @dataclass(frozen=True)
 class RawLayer:
     """The raw layer as a source: each spec is read from its target table."""

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from martsmith import schemas
 
-TABLES = [spec.source for spec in schemas.ALL_TABLES]
+TABLES = list(schemas.SPECS_BY_SOURCE)
 
 
 def data_dir(name: str) -> str:

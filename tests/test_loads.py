@@ -118,6 +118,21 @@ def test_snapshot_load_is_consistent(spark, sf001):
     assert report["orders"]["rows"] == orders.count()
 
 
+def test_snapshot_keeps_every_key_that_matched(spark, sf001, odd):
+    links = [("orders", "user_id", "users"), ("orders", "city_id", "cities"), ("order_items", "order_id", "orders"), ("order_items", "product_id", "products")]
+    for folder, cut in ((sf001, "2024-06-30"), (odd, "2023-09-01"), (odd, "1970-01-01")):
+        store = TableStore(spark, tempfile.mkdtemp(prefix="raw-"))
+        report = loads.snapshot_load(spark, ParquetSource(folder), store, as_of=cut, run_id="cut").collect()
+        assert len({r["as_of"] for r in report}) == 1
+        source = {s.target: {r["id"] for r in ParquetSource(folder).read(spark, s).collect()} for s in schemas.SHOP_TABLES}
+        kept = store.read_run("cut")
+        ids = {name: {r["id"] for r in df.collect()} for name, df in kept.items()}
+        for table, column, parent in links:
+            used = {r[column] for r in kept[table].collect()}
+            assert used & source[parent] <= ids[parent]
+        assert len(ids["users"]) < len(source["users"])
+
+
 def test_build_marts_publishes_then_fails_once(spark, odd):
     store = TableStore(spark, tempfile.mkdtemp(prefix="mart-"))
     with pytest.raises(ChecksFailed) as failure:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martsmith import jobs
+from martsmith.operators.distance import new_site_savings
 
 
 def rows(folder: str, table: str) -> list[dict]:
@@ -134,3 +135,37 @@ def test_candidate_rankings_have_rows(spark, case):
     got = {r.check_name: (r.expected, r.actual, r.passed) for r in jobs.check_candidates_not_empty(spark, folder).collect()}
     counts = {"warehouse_candidates rows": len(expected.city), "country_candidates rows": len(expected.country)}
     assert got == {name: (None, n, n > 0) for name, n in counts.items()}
+
+
+def test_new_site_benefit(spark, case):
+    folder, expected = case
+    places = lambda pairs: [(lat, lon) for lat, lon in pairs if lat is not None and lon is not None]
+    now = places((w["lat"], w["lon"]) for w in rows(folder, "wms_warehouses") if w["is_active"])
+    cities = {key[0]: key[4:6] for key in expected.city if None not in key[4:6]}
+    got = {r.city_id: r for r in jobs.new_site_benefit(spark, folder).collect()}
+    assert set(got) == set(cities)
+
+    def km(a, b):
+        (p, q), (s, t) = (map(math.radians, x) for x in (a, b))
+        h = math.sin((p - s) / 2) ** 2 + math.cos(p) * math.cos(s) * math.sin((q - t) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1.0, math.sqrt(h)))
+
+    nearest = {point: min(km(point, site) for site in now) for point in expected.points}
+    total = expected.points.total()
+    before = sum(n * nearest[p] for p, n in expected.points.items()) / total
+    for city_id in sorted(cities)[::25]:
+        ways = {p: km(p, cities[city_id]) for p in expected.points}
+        closer = [sum(n for p, n in expected.points.items() if ways[p] < nearest[p] - slack) for slack in (1e-9, -1e-9)]
+        r = got[city_id]
+        assert r.mean_km_now == pytest.approx(before) and r.mean_km_with_site <= r.mean_km_now
+        assert r.mean_km_with_site == pytest.approx(sum(n * min(ways[p], nearest[p]) for p, n in expected.points.items()) / total)
+        assert closer[0] <= r.lines_closer <= closer[1]
+
+
+def test_new_site_without_others(spark):
+    points = spark.createDataFrame([(0.0, 0.0, 2), (0.0, 90.0, 1), (None, 1.0, 9)], "lat double, lon double, weight long")
+    sites = spark.createDataFrame([(7, 0.0, 0.0), (8, None, 0.0)], "id long, lat double, lon double")
+    nothing = new_site_savings(points, sites.filter("id = 8"), sites, "id").collect()
+    assert [(r.id, r.mean_now, r.closer) for r in nothing] == [(7, None, 3.0)]
+    assert nothing[0].mean_with == pytest.approx(6371 * math.pi / 2 / 3)
+    assert new_site_savings(points, sites, sites, "id").first().closer == 0  # where a site already is, nothing is closer

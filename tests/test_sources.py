@@ -8,9 +8,12 @@ from __future__ import annotations
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
-from martsmith import schemas
+from martsmith import jobs, schemas
+from martsmith.__main__ import main
 from martsmith.sources.files import ParquetSource
 from martsmith.sources.jdbc import JdbcSource
 from martsmith.sources.store import TableStore
@@ -68,3 +71,38 @@ def test_raw_layer_reads_back_what_a_load_wrote(spark, odd):
     assert sorted(map(tuple, raw_shop.order_items.collect())) == sorted(map(tuple, direct.order_items.collect()))
     raw_wms = Wms.read(spark, RawLayer(TableStore(spark, store.root)))
     assert raw_wms.shipments.count() == Wms.read(spark, source).shipments.count()
+
+
+@pytest.fixture
+def database(spark, odd, monkeypatch):
+    """The reader answers like a database whose tables lack the shop's prefix."""
+    reads = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, properties=None, **_):
+        name = table.split("FROM ")[-1].removesuffix(") b")
+        reads.append((url, name, numPartitions, properties.get("user"), properties.get("password")))
+        rows = spark.read.parquet(f"{odd}/{name if name.startswith('wms_') else 'shop_' + name}.parquet")
+        return rows.select(F.min("id").alias("lo"), F.max("id").alias("hi")) if table.startswith("(") else rows
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    return reads
+
+
+def test_load_jobs_take_a_database(spark, odd, database):
+    names = {spec.source: spec.target for spec in schemas.SHOP_TABLES}
+    source = JdbcSource("jdbc:mysql://shop/db", {"user": "reader"}, table_names=names)
+    for job in (jobs.shop_full_load, jobs.wms_full_load):
+        assert sorted(job(spark, source).collect()) == sorted(job(spark, odd).collect())
+    assert sorted(jobs.full_refresh_orders(spark, source).collect(), key=str) == sorted(jobs.full_refresh_orders(spark, odd).collect(), key=str)
+    assert jobs.mart_orders(spark, source).count() == jobs.mart_orders(spark, odd).count()
+    assert {read[1] for read in database} == {spec.target for spec in schemas.ALL_TABLES}
+    assert all(n == 64 for _, _, n, *_ in database if n)
+
+
+def test_command_line_loads_from_a_database(spark, odd, database, monkeypatch):
+    monkeypatch.setenv("JDBC_PASSWORD", "made-up")
+    target = tempfile.mkdtemp(prefix="raw-")
+    renamed = [f"--table={spec.source}={spec.target}" for spec in schemas.SHOP_TABLES]
+    assert main(["shop_full_load", "jdbc:mysql://shop/db", "--property", "user=reader", "--target", target, *renamed]) == 0
+    assert TableStore(spark, target).read("orders").count() == spark.read.parquet(f"{odd}/shop_orders.parquet").count()
+    assert {read[3:] for read in database} == {("reader", "made-up")}
