@@ -7,18 +7,16 @@
    their sketches, so each class is listed only under its rarest hashes, as many
    as it takes to meet every similar one; passages that many texts share then
    bring few strangers together.
-3. Classes of one list are candidates.  The smallest hashes of both sketches together
-   estimate their similarity, and the texts of those that may be similar enough are
-   compared exactly.
-4. Links join classes into groups, and what is in one group need not be compared.
-
-In the first round each list compares its members with one of them, which already
-joins a group of any size in about one comparison per text.  Later rounds take the
-lists that still have several groups and compare all members outside of a list's
-largest group with all others, LIST_BLOCK of them per round, until no pair of a
-list in different groups is left.
-
-Python only turns texts into sketches and compares pairs; Spark does the rest.
+3. Classes that meet are compared in blocks: one matrix product gives the overlaps of
+   some hundred sketches with each other.  The part of the union that both sketches
+   cover estimates the similarity; for small sets it is the whole union.
+4. Where an estimate leaves it open, the same blocks are compared with whole sets.
+
+Members of each list first meet only one of them, which joins a group of any size in
+about one comparison per text.  Then lists that still have several groups are cut into
+blocks, and every two blocks that can hold a link meet, in a task of their own if the
+list is long.  Tasks send links, never the pairs they compared.
+
 Steps are written to the shared folder, so a lost executor costs one step.
 """
 
@@ -27,11 +25,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.components import smallest_reachable
@@ -41,16 +38,16 @@ from martsmith.session import written
 
 WORDS = 5
 SIMILAR_PERCENT = 80
-SKETCH = 32
+SKETCH = 64
 
-# Similar sets share at least this part of a sketch in all but about one of a million pairs.
-LEAST_SHARED = 14 / 32
+# Similar sets share at least this part of a sketch in all but some of a million pairs.
+LEAST_SHARED = 36 / 64
 
-# Members of a list that one round compares with all others, and comparisons per task and hub.
-LIST_BLOCK = 100
-PAIRS_PER_HUB = 500
+# Members of a block; two blocks are compared at once.
+BLOCK = 256
 
 _SLICE = 500
+_CELLS = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -97,87 +94,170 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """(value, id): each class under its rarest retained hashes."""
-    postings = classes.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    """(value, id, before): each class under its rarest retained hashes; ``before`` are the smaller ones of these."""
+    postings = classes.select("id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").count().filter("count > 1")
     listed = F.sort_array(F.collect_list(F.struct("count", "value")))
-    by_class = postings.join(shared, "value").groupBy("id", "size").agg(listed.alias("listed"))
+    by_class = postings.join(shared, "value").groupBy("id", "n_shingles", "size").agg(listed.alias("listed"))
+    # Sets this small, and all that are similar, have every hash in their sketch: nothing is left to chance.
+    small = 100 * F.col("n_shingles") <= SIMILAR_PERCENT * SKETCH
+    least = F.when(small, F.ceil(F.col("size") * SIMILAR_PERCENT / 100)).otherwise(F.ceil(F.col("size") * LEAST_SHARED))
     # Hashes that only this class has come first among its rarest, and meet nobody.
-    enough = F.col("size") - F.ceil(F.col("size") * LEAST_SHARED) + 1
-    used = F.greatest(F.lit(0), enough - (F.col("size") - F.size("listed"))).cast("int")
-    return by_class.select(F.explode(F.slice("listed", F.lit(1), used)).alias("x"), "id").select("x.value", "id")
+    used = F.greatest(F.lit(0), F.size("listed") - least + 1).cast("int")
+    values = by_class.select("id", F.slice("listed", F.lit(1), used)["value"].alias("values"))
+    return values.select("id", "values", F.explode("values").alias("value")).select(
+        "value", "id", F.filter("values", lambda v: v < F.col("value")).alias("before")
+    )
 
 
-def _first_pairs(lists: DataFrame) -> DataFrame:
-    """Each list's members with one of them.  Few orders of ids serve all lists, so hubs recur."""
+def _stars(lists: DataFrame) -> DataFrame:
+    """Each list's members meet one of them.  Few orders of ids serve all lists, so hubs recur."""
     order = F.struct(F.xxhash64("id", F.pmod("value", F.lit(4))).alias("order"), "id")
     hubs = lists.groupBy("value").agg(F.min(order).alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return lists.join(hubs, "value").select("id", F.col("hub.id").alias("hub")).filter("id != hub").distinct()
+    pairs = written(
+        lists.join(hubs, "value").select("id", F.col("hub.id").alias("hub")).filter("id != hub").distinct(), "near_dedup_stars"
+    )
+    parts = checked_broadcast(pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")))
+    rays = pairs.join(parts, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(2).alias("side"))
+    centres = parts.select(
+        F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("side")
+    )
+    nothing = F.array().cast("array<long>")
+    return rays.unionByName(centres).select(
+        F.xxhash64("hub", "part").alias("key"), "side", "id", F.col("id").alias("group"), nothing.alias("before")
+    )
 
 
-def _next_pairs(lists: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different groups in one list that this turn compares, and the lists without what it settles."""
+def _blocks(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists with several groups, cut into blocks; every two blocks meet unless both are of the list's largest group."""
     placed = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     sizes = placed.groupBy("value", "group").count()
     main = sizes.groupBy("value").agg(
         F.max(F.struct("count", "group"))["group"].alias("main"), F.sum("count").alias("n"), F.max("count").alias("most")
     ).filter("n > most")
-    mixed = written(
-        placed.join(main, "value").withColumn("blocks", F.ceil((F.col("n") - F.col("most")) / LIST_BLOCK)), "near_dedup_mixed"
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    others, in_main, short = F.col("others"), F.col("group") == F.col("main"), F.col("n") <= BLOCK
+    own = F.when(short, 0).when(in_main, others + F.pmod(F.hash("id"), blocks(F.col("most")))).otherwise(F.pmod(F.hash("id"), others))
+    last = F.when(short, 0).when(in_main, others - 1).otherwise(others + blocks(F.col("most")) - 1)
+    met = (
+        placed.join(main, "value").withColumn("others", blocks(F.col("n") - F.col("most")))
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     )
-    chosen = (F.col("group") != F.col("main")) & (F.pmod(F.xxhash64("id", F.lit(turn)), "blocks") == 0)
-    hubs = mixed.filter(chosen).select("value", F.col("id").alias("hub"), F.col("group").alias("hub_group"))
-    pairs = mixed.join(hubs, "value").filter("group != hub_group").select(
-        F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")
-    ).distinct()
-    return pairs, mixed.filter(~chosen & (F.col("blocks") > 1)).select("value", "id")
-
-
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(id, hub, shared): the pairs whose sizes and joint sketch allow enough similarity."""
-    own = classes.select("id", "n_shingles", "sketch")
-    hub = own.toDF("hub", "hub_shingles", "hub_sketch")
-    both = pairs.join(own, "id").join(hub, "hub").filter(
-        100 * F.least("n_shingles", "hub_shingles") >= SIMILAR_PERCENT * F.greatest("n_shingles", "hub_shingles")
-    )
-    joint = F.slice(F.array_sort(F.array_union("sketch", "hub_sketch")), 1, SKETCH)
-    common = F.array_intersect(joint, F.array_intersect("sketch", "hub_sketch"))
-    return both.select("id", "hub", (F.size(common) / F.size(joint)).alias("shared")).filter(F.col("shared") >= LEAST_SHARED)
-
-
-def _similar(texts: Column, hub_texts: Column, words: int) -> Column:
-    @F.pandas_udf("boolean")
-    def similar(own: pd.Series, hub: pd.Series) -> pd.Series:
-        answers = []
-        for at in range(0, len(own), _SLICE):
-            # Rows come ordered by hub, so its set is made once for many of them.
-            hubs, which = np.unique(hub[at : at + _SLICE].to_numpy(object), return_inverse=True)
-            hub_sets = shingle_sets(pa.array(hubs, pa.string()), words)
-            for a, k in zip(shingle_sets(pa.array(own[at : at + _SLICE], pa.string()), words), which):
-                both = len(np.intersect1d(a, hub_sets[k], assume_unique=True))
-                answers.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(hub_sets[k]) - both))
-        return pd.Series(answers, dtype=bool)
-
-    return similar(texts, hub_texts)
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The (id, hub) of ``pairs`` whose full sets are similar enough."""
-    pairs = written(pairs, "near_dedup_compared")
-    wanted = pairs.select("id").union(pairs.select("hub")).distinct()
-    texts = written(
-        docs.select(F.col("doc_id").alias("id"), "text").join(checked_broadcast(wanted), "id"),
-        "near_dedup_texts",
-    )
-    # A hub with many pairs is dealt out over tasks, its text with it.
-    parts = F.ceil(F.col("count") / PAIRS_PER_HUB).cast("int")
-    hubs = pairs.groupBy("hub").count().withColumn("parts", parts)
-    hub_texts = hubs.join(texts.toDF("hub", "hub_text"), "hub").select(
-        "hub", "hub_text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    )
-    dealt = pairs.join(hubs, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    both = dealt.join(texts, "id").select("id", "hub", "part", "text").join(hub_texts, ["hub", "part"])
-    return both.filter(_similar(F.col("text"), F.col("hub_text"), words)).select("id", "hub")
+    first, second = F.least("own", "other"), F.greatest("own", "other")
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return met.select(F.xxhash64("value", first, second).alias("key"), side.alias("side"), "id", "group", "before")
+
+
+def _shared(hashes: pa.ListArray) -> np.ndarray:
+    """How many hashes each two of the rows have in common."""
+    n = len(hashes)
+    rows = np.repeat(np.arange(n), pc.list_value_length(hashes).to_numpy())
+    _, column, count = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = count[column] > 1
+    rows, column = rows[several], (np.cumsum(count > 1) - 1)[column[several]]
+    total, width = np.zeros((n, n), np.int64), max(1, _CELLS // n)
+    for at in range(0, int(column.max(initial=-1)) + 1, width):
+        here = (column >= at) & (column < at + width)
+        held = np.zeros((n, min(width, int(column.max()) + 1 - at)), np.float32)
+        held[rows[here], column[here] - at] = 1
+        total += (held @ held.T).astype(np.int64)
+    return total
+
+
+def _covered(hashes: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
+    """How many hashes of each row (first axis) lie where both its sketch and another row's (second axis) cover their sets."""
+    ends = hashes.offsets.to_numpy() - hashes.offsets[0].as_py()
+    flat = hashes.flatten().to_numpy()
+    whole = np.diff(ends) == sizes
+    limit = np.where(whole, np.iinfo(np.int64).max, flat[ends[1:] - 1])
+    return np.stack([np.searchsorted(flat[a:b], limit, "right") for a, b in zip(ends, ends[1:])])
+
+
+def _compared(rows: pa.Table) -> pa.RecordBatch:
+    """(id, hub, key): links between rows of one key, and without a hub the rows that only whole sets can decide on."""
+    rows = rows.combine_chunks()
+    key, side, sizes = (rows.column(c).to_numpy() for c in ("key", "side", "n_shingles"))
+    hashes, before = (rows.column(c).chunk(0) for c in ("hashes", "before"))
+    group = rows.column("group").combine_chunks().dictionary_encode().indices.to_numpy()
+    meet = (key[:, None] == key) & (group[:, None] != group) & ((side[:, None] == 0) | (side[:, None] != side))
+    meet = np.triu(meet)
+    if meet.any():  # pairs that share several lists are compared in one of them
+        meet &= _shared(before) == 0
+    link = unclear = np.zeros_like(meet)
+    if meet.any():
+        common, covered = _shared(hashes), _covered(hashes, sizes)
+        union = covered + covered.T - common
+        whole = pc.list_value_length(hashes).to_numpy() == sizes
+        whole = whole[:, None] & whole
+        link = meet & whole & (100 * common >= SIMILAR_PERCENT * union)
+        alike = 100 * np.minimum(sizes[:, None], sizes) >= SIMILAR_PERCENT * np.maximum(sizes[:, None], sizes)
+        unclear = meet & ~whole & alike & (common >= LEAST_SHARED * union)
+    a, b = np.nonzero(link)
+    left = np.flatnonzero(unclear.any(0) | unclear.any(1))
+    ids = rows.column("id").combine_chunks()
+    columns = [ids.take(np.concatenate([a, left])), pa.concat_arrays([ids.take(b), pa.nulls(len(left), ids.type)]),
+               pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(key[left])])]
+    return pa.RecordBatch.from_arrays(columns, ["id", "hub", "key"])
+
+
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows ordered by key, about two blocks at a time without cutting a key."""
+    waiting = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, rows]) if waiting else rows
+        key = waiting.column("key").to_numpy()
+        starts, at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), 0
+        while at < starts[-1]:  # the last key may go on in the next batch
+            end = int(starts[max(np.searchsorted(starts, at + 2 * BLOCK, "right") - 1, np.searchsorted(starts, at, "right"))])
+            yield waiting.slice(at, end - at)
+            at = end
+        waiting = waiting.slice(at)
+    if waiting:
+        yield waiting
+
+
+def _compare(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The results of :func:`_compared` for all who meet, by the ``hashes`` in ``sets`` (id, n_shingles, hashes)."""
+    kind = dict(meetings.dtypes)["id"]
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_key(batches):
+            yield _compared(rows)
+
+    ordered = meetings.join(sets, "id").repartition("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(compared, f"id {kind}, hub {kind}, key long")
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(id, n_shingles, hashes) with all hashes of the documents in ``wanted``."""
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _SLICE):
+                part = batch.slice(at, _SLICE)
+                sets = shingle_sets(part.column(1), words)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "n_shingles", "hashes"]
+                )
+
+    texts = docs.join(checked_broadcast(wanted.withColumnRenamed("id", "doc_id")), "doc_id").select("doc_id", "text")
+    return texts.mapInArrow(made, f"id {kind}, n_shingles long, hashes array<long>")
+
+
+def _links(meetings: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(id, hub) of all who meet and are similar."""
+    meetings = written(meetings, "near_dedup_meetings")
+    sketches = classes.select("id", "n_shingles", F.col("sketch").alias("hashes"))
+    found = written(_compare(meetings, sketches), "near_dedup_estimates")
+    links, unclear = found.filter("hub is not null"), found.filter("hub is null").select("key", "id").distinct()
+    if not unclear.isEmpty():
+        whole = _whole_sets(docs, unclear.select("id").distinct(), words)
+        links = links.unionByName(_compare(meetings.join(unclear, ["key", "id"]), whole))
+    return written(links.select("id", "hub").distinct(), "near_dedup_links")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -198,36 +278,29 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         "near_dedup_classes",
     )
     lists = written(_lists(classes), "near_dedup_lists")
-    groups, turn = None, 0
-    while not lists.isEmpty():
-        if groups is None:
-            pairs = _first_pairs(lists)
-        else:
-            pairs, lists = _next_pairs(lists, groups, turn)
-            lists = written(lists, "near_dedup_lists")
-        left = written(_likely(pairs, classes), "near_dedup_pairs")
-        # The likeliest hub of each text first: most other pairs are then in one group.
-        best = left.groupBy("id").agg(F.max(F.struct("shared", "hub"))["hub"].alias("hub"))
-        while not left.isEmpty():
-            found = written(_linked(best, docs, words), "near_dedup_links")
-            if not found.isEmpty():
-                groups = smallest_reachable(found if groups is None else found.union(groups), "id", "hub")
-            left = left.join(best, ["id", "hub"], "left_anti")
-            if groups is not None:
-                left = left.join(groups.toDF("id", "_a"), "id", "left").join(groups.toDF("hub", "_b"), "hub", "left").filter(
-                    F.coalesce("_a", "id") != F.coalesce("_b", "hub")
-                )
-            best = left = written(left.select("id", "hub"), "near_dedup_pairs")
-        if groups is None:
-            groups = lists.select("id", F.col("id").alias("group")).limit(0)
-        turn += 1
-    members = classes.select("set_digest", "id")
-    if groups is not None:
-        members = members.join(groups, "id", "left").select("set_digest", F.coalesce("group", "id").alias("id"))
-    component = F.coalesce("id", "doc_id")
-    return sketches.join(members, "set_digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    links = _links(_stars(lists), classes, docs, words)
+    groups = smallest_reachable(links, "id", "hub")
+    more = _links(_blocks(lists, groups), classes, docs, words)
+    groups = smallest_reachable(more.unionByName(groups.toDF("id", "hub")), "id", "hub")
+    members = classes.select("set_digest", "id").join(groups, "id", "left").select("set_digest", F.coalesce("group", "id").alias("id"))
+    placed = written(
+        sketches.join(members, "set_digest", "left").select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id")),
+        "near_dedup_placed",
     )
+    own = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    return _one_group_per_id(placed).select("doc_id", "n_shingles", "component_id", own)
+
+
+def _one_group_per_id(placed: DataFrame) -> DataFrame:
+    """``placed`` with the groups joined that rows of one doc_id are in."""
+    known = placed.filter("doc_id is not null")
+    torn = known.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most")).filter("least != most")
+    torn = written(torn, "near_dedup_torn")
+    if torn.isEmpty():
+        return placed
+    links = known.join(torn, "doc_id").select("component_id", "least").distinct()
+    groups = smallest_reachable(links, "component_id", "least").toDF("component_id", "group")
+    return placed.join(groups, "component_id", "left").withColumn("component_id", F.coalesce("group", "component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

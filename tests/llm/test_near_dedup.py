@@ -54,8 +54,8 @@ def test_documents_equal_all_pairs(spark, sf001):
 
 
 def test_large_groups_chains_and_shared_passages(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 15)
-    monkeypatch.setattr(near_dedup, "PAIRS_PER_HUB", 7)
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    monkeypatch.setattr(near_dedup, "_CELLS", 500)
     r = random.Random(5)
     word = lambda: "".join(r.choices("abcdefgh", k=5))
     base = [word() for _ in range(90)]
@@ -91,3 +91,19 @@ def test_components_of_random_graphs(spark):
     nodes = {n for a, b in links if a != b for n in (a, b)}
     groups = smallest(nodes, [x for x in links if x[0] != x[1]])
     assert found == {n: group for n, group in groups.items() if n != group}
+
+
+def test_rows_of_one_id_are_one_document(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(30)) for x in "abc")
+    docs = documents(spark, [(3, a), (5, a + "end"), (5, b), (5, ""), (7, b), (8, c), (None, c), (9, "")])
+    got = {(r.doc_id, r.n_shingles > 0, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == {(3, True, 3), (5, True, 3), (5, False, 3), (7, True, 3), (8, True, 8), (None, True, 8), (9, False, 9)}
+
+
+def test_long_texts_with_a_shared_template(spark):
+    """Templates of 60 to 95% of texts beyond what a sketch holds whole."""
+    r = random.Random(9)
+    word = lambda: "".join(r.choices("abcdefgh", k=6))
+    template = [word() for _ in range(500)]
+    texts = {i: " ".join(template[:part] + [word() for _ in range(500 - part)]) for i, part in enumerate([300, 420, 440, 450, 475] * 12)}
+    assert answers(near_duplicates(documents(spark, texts), words=4)) == expected(texts)
