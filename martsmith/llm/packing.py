@@ -32,7 +32,7 @@ END = 2
 WINDOW = 1_000
 
 # Texts that are encoded together.
-_SLICE = 1_000
+_SLICE = 3_000
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 

@@ -1,16 +1,14 @@
 """Token ids of many texts at once, by a tokenizer that encodes each word by itself.
 
-Texts are cut at ASCII white space.  Each distinct word of a batch is encoded once,
-and words are remembered between batches, so the tokenizer only sees new ones.
-This equals encoding whole texts for tokenizers that drop white space before
-they merge, such as byte-pair encodings with word ends.
+Texts are cut at ASCII white space, and signs behind letters are a word of their own.  Each distinct word of a batch is encoded once, and words are remembered between
+batches, so the tokenizer only sees new ones.  This equals encoding whole texts for
+tokenizers that drop white space before they merge, such as byte-pair encodings with
+word ends.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +17,19 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Words remembered at most; then the memory starts anew.
-REMEMBERED = 1_000_000
+# Words remembered at most (then the memory starts anew), and how long they may be.
+REMEMBERED = 500_000
+REMEMBERED_CHARS = 40
 
-_TAIL = re.compile(r"(?<=[A-Za-z])[.,]$")
+# Words of small letters that are encoded in one call.
+_TOGETHER = 200
+
+# Words of the first 256 characters but "<", with which names of special tokens begin.
+_SIMPLE = r"^[\x00-;=-ÿ]*$"
+
+# Small letters that no tokenizer changes or splits, alone and with ASCII signs behind them.
+_LETTERS_ONLY = r"^[a-zß-öø-ÿ]+$"
+_SIGNS_BEHIND = r"^(?P<stem>.*[a-zß-öø-ÿ])(?P<signs>[!-/:-@\[-`{-~]+)$"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -30,47 +37,73 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def _encoded_plain(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of words of small letters, many per call: each is one word to the tokenizer too."""
+    results = []
+    joined = [" ".join(words[at : at + _TOGETHER]) for at in range(0, len(words), _TOGETHER)]
+    for found in tokenizer.encode_batch(joined, add_special_tokens=False):
+        ids, word = np.array(found.ids, np.uint32), np.array(found.word_ids)
+        cuts = [0, *(np.flatnonzero(np.diff(word)) + 1).tolist(), len(ids)]
+        raw = ids.tobytes()
+        results += [raw[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+    return results
+
+
 class WordTokenizer:
     """Loads its file when first used, so that it can be sent to tasks."""
 
-    _loaded: dict[str, tuple[Tokenizer, dict[str, tuple[int, ...]]]] = {}  # per process, by path
+    _loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}  # per process, by path
 
     def __init__(self, path: str) -> None:
         self.path = path
 
-    def _ids(self, words: list[str]) -> list[tuple[int, ...]]:
+    def _ids(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct ``words``, as 32-bit integers in bytes."""
         if self.path not in self._loaded:
+            # Spark counts on one core per task.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._loaded[self.path] = Tokenizer.from_file(self.path), {}
         tokenizer, known = self._loaded[self.path]
         if len(known) > REMEMBERED:
             known.clear()
-        unseen = [w for w in words if w not in known]
-        if unseen:
-            # The tokenizer lowers case and splits words from the stop or comma behind them.
-            plain = [w.lower() if w.isascii() and "<" not in w else w for w in unseen]
-            stems = [_TAIL.sub("", w) for w in plain]
-            new = list({w for w in (*stems, ".", ",") if w not in known})
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = tuple(found.ids)
-            for word, stem, whole in zip(unseen, stems, plain):
-                known[word] = known[stem] + known[whole[-1]] if len(stem) < len(whole) else known[stem]
-        return [known[w] for w in words]
-
-    def _coded(self, texts: pa.Array) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        names = words.to_pylist()
+        ids = [known.get(w) for w in names]
+        new = np.array([k for k, found in enumerate(ids) if found is None], np.int64)
+        plain = pc.match_substring_regex(words.take(pa.array(new)), _LETTERS_ONLY).to_numpy(zero_copy_only=False).astype(bool)
+        letters, others = new[plain].tolist(), new[~plain].tolist()
+        encoded = _encoded_plain(tokenizer, [names[k] for k in letters])
+        single = tokenizer.encode_batch_fast([names[k] for k in others], add_special_tokens=False)
+        for k, found in zip(letters + others, encoded + [np.array(e.ids, np.uint32).tobytes() for e in single]):
+            ids[k] = found
+            if len(names[k]) <= REMEMBERED_CHARS:
+                known[names[k]] = found
+        return ids
+
+    def _coded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct words' ids and how many each has, the texts' words as places among them, where words end, where texts begin."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        codes = coded.indices.to_numpy()
+        raw = words.flatten().dictionary_encode()
+        distinct = raw.dictionary
+        # The tokenizer lowers case after it has joined marks to letters, so only words without marks are lowered here.
+        simple = pc.match_substring_regex(distinct, _SIMPLE)
+        lower = pc.if_else(simple, pc.ascii_lower(distinct), distinct)
+        parts = pc.extract_regex(pc.if_else(simple, lower, ""), _SIGNS_BEHIND)
+        stem = pc.coalesce(pc.struct_field(parts, "stem"), lower)
+        signs = pc.fill_null(pc.struct_field(parts, "signs"), "")
+        # Each word is two units, its stem and the signs behind it; most have none.
+        units = pa.concat_arrays([stem, signs]).dictionary_encode()
+        ids = self._ids(units.dictionary)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pairs = units.indices.to_numpy().reshape(2, -1)
+        codes = pairs[:, raw.indices.to_numpy()].T.ravel()
         ends = np.concatenate([[0], np.cumsum(sizes[codes])]).astype(np.int64)
         offsets = words.offsets.to_numpy().astype(np.int64)
-        return ids, sizes, codes, ends, ends[offsets - offsets[0]]
+        return ids, sizes, codes, ends, ends[2 * (offsets - offsets[0])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (with the end last); null counts as empty."""
         ids, sizes, codes, ends, bounds = self._coded(texts)
-        pool = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        pool = np.frombuffer(b"".join(ids), np.uint32)
         starts = np.cumsum(sizes) - sizes
         # Each word's ids lie side by side in the pool.
         places = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
