@@ -55,9 +55,16 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 
 def fit_domains(docs: DataFrame, domains: DataFrame, rows: int = TRAINING_ROWS):
-    """A classifier of texts, fitted on the documents that ``domains`` (doc_id, label) marks."""
+    """(model, labels): a classifier fitted on the documents that ``domains`` (doc_id, label) marks, and the labels it tells apart.
+
+    With fewer than two labels there is nothing to fit, and the model is None.
+    """
     drawn = domains.orderBy(F.xxhash64("doc_id", F.lit("training")), "doc_id").limit(rows)
-    training = docs.select("doc_id", "text").join(checked_broadcast(drawn), "doc_id")
+    marked = docs.select("doc_id", "text").join(checked_broadcast(drawn), "doc_id")
+    training = written(marked.select("label", _features("text").alias("parts")), "mixing_training")
+    labels = sorted(int(r.label) for r in training.select("label").distinct().collect())
+    if len(labels) < 2:
+        return None, labels
     stages = [
         HashingTF(numFeatures=FEATURES, inputCol="parts", outputCol="counts"),
         IDF(minDocFreq=4, inputCol="counts", outputCol="weighted"),
@@ -65,13 +72,24 @@ def fit_domains(docs: DataFrame, domains: DataFrame, rows: int = TRAINING_ROWS):
         # The penalty keeps the few parts that tell domains apart; most words are rare.
         LogisticRegression(family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=1.0),
     ]
-    return Pipeline(stages=stages).fit(written(training.select("label", _features("text").alias("parts")), "mixing_training"))
+    place = F.array_position(F.array(*map(F.lit, labels)), F.col("label").cast("int")) - 1
+    return Pipeline(stages=stages).fit(training.withColumn("label", place.cast("double"))), labels
 
 
-def domain_shares(docs: DataFrame, model) -> DataFrame:
-    """(doc_id, n_tokens, shares): each document's words and its probability of each domain."""
+def domain_shares(docs: DataFrame, model, labels: list[int]) -> DataFrame:
+    """(doc_id, n_tokens, shares): each document's words and its probability of each domain.
+
+    Domains without labels have none.  With one label, all documents are of its domain; without any,
+    they belong to all domains alike.
+    """
     parts = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), _features("text").alias("parts"))
-    return model.transform(parts).select("doc_id", "n_tokens", vector_to_array("probability").alias("shares"))
+    if model is None:
+        known = labels or range(len(DOMAINS))
+        shares = F.array(*(F.lit(1 / len(known) if k in known else 0.0) for k in range(len(DOMAINS))))
+        return parts.select("doc_id", "n_tokens", shares.alias("shares"))
+    found = model.transform(parts).select("doc_id", "n_tokens", vector_to_array("probability").alias("found"))
+    shares = F.array(*(F.col("found")[labels.index(k)] if k in labels else F.lit(0.0) for k in range(len(DOMAINS))))
+    return found.select("doc_id", "n_tokens", shares.alias("shares"))
 
 
 def _rate(shares: Column, steps: list[np.ndarray], most: float) -> Column:
@@ -120,8 +138,8 @@ def fit_rates(shared: DataFrame, targets: dict[int, float], most: float = float(
 def document_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The domain shares of ``docs``, by a classifier fitted on the folder's labelled documents."""
     labels = labelled_domains(read_table(spark, folder, "labels"))
-    model = fit_domains(read_table(spark, folder, "documents"), labels)
-    return written(domain_shares(docs, model), "mixing_shares")
+    model, known = fit_domains(read_table(spark, folder, "documents"), labels)
+    return written(domain_shares(docs, model, known), "mixing_shares")
 
 
 def domain_totals(shared: DataFrame) -> list[float]:

@@ -6,12 +6,9 @@ of its host have is boilerplate: menus, notices, shared footers.  A document is
 rejected when what is left without its boilerplate is less than ``min_left`` of
 its words; the others come back without it.
 
-Copies are not distinct documents: a page copied a thousand times would otherwise
-lose every line, and all its copies with them.  Documents with the same lines count
-as one, and so do copies with edits in a few lines each.  Those have other lines in
-place of some that their like have in common, so they have as many lines as that;
-pages made from one template have all of its lines and their own besides, and count
-each for itself, however little their own is.
+Documents with the same lines count as one, so a page copied a thousand times keeps its
+lines.  Copies with edits are documents of their own, unless ``copies`` names their
+groups, which then count as one each.
 
 Texts are read twice, for their lines and for the result, and never written in
 between.  Lines are counted by (host, line) with partial sums before the shuffle,
@@ -108,48 +105,27 @@ def _without_lines(text: Column, host: Column, removed: Column) -> Column:
     return F.when(removed.isNull() | text.isNull(), whole).otherwise(let(_lines(text, host), parted))
 
 
-def _told_apart(held: DataFrame) -> DataFrame:
-    """``held`` with one value of ``document`` for the edited copies of a text.
-
-    Documents most of whose lines are frequent are alike if they have the same median
-    line in order of frequency.
-    """
-    alike = held.withColumn("alike", F.get("held", F.floor(F.col("n_lines") / 2).cast("int"))["line"])
-    # Equal documents count once here, or the own lines of a copied page would pass for common ones.
-    once = alike.filter("alike is not null").select("alike", "document", F.explode("held.line").alias("line")).distinct()
-    counts = once.groupBy("alike", "line").count().groupBy("alike").agg(F.collect_list("count").alias("counts"))
-    # All that are alike have the median line, so the largest count is their number.
-    common = let(F.col("counts"), lambda c: let(F.array_max(c), lambda n: F.size(F.filter(c, lambda x: 2 * x > n))))
-    sizes = checked_broadcast(written(counts.select(F.col("alike").alias("_alike"), common.alias("n_common")), "quality_alike"))
-    edited = F.col("n_lines") == F.col("n_common")
-    return alike.join(sizes, F.col("alike") == F.col("_alike"), "left").select(
-        "host", "held", F.when(edited, F.col("alike")).otherwise(F.col("document")).alias("document")
-    )
-
-
-def _with_boilerplate(docs: DataFrame, measured: DataFrame, text: Column, host: Column, limit: int) -> DataFrame:
+def _with_boilerplate(
+    docs: DataFrame, measured: DataFrame, text: Column, host: Column, limit: int, copies: DataFrame | None
+) -> DataFrame:
     """``measured`` with ``removed``, boilerplate lines of the row's host; null where its text has none."""
     distinct = F.array_sort(F.array_distinct(F.array_compact(F.transform(_lines(text, host), lambda x: x["line"]))))
-    documents = written(docs.select("doc_id", host.alias("host"), distinct.alias("distinct")), "quality_lines").select(
-        "doc_id", "host", F.size("distinct").alias("n_lines"), F.xxhash64("distinct").alias("document"),
-        F.explode("distinct").alias("line"),
-    )
-    frequent = documents.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
-    held = written(
-        documents.join(frequent, "line").groupBy("doc_id", "host", "document", "n_lines").agg(
-            F.sort_array(F.collect_set(F.struct("n", "line")), asc=False).alias("held")
-        ),
-        "quality_frequent",
-    )
-    # Distinct pairs first, so that a frequent line is summed in parts.
-    pairs = _told_apart(held).select("document", "host", F.explode("held.line").alias("line")).distinct()
-    limits = written(pairs.groupBy("host", "line").count().filter(F.col("count") > limit), "quality_boilerplate")
+    written_lines = written(docs.select("doc_id", host.alias("host"), distinct.alias("distinct")), "quality_lines")
+    documents = written_lines.select("doc_id", "host", F.xxhash64("distinct").alias("document"), F.explode("distinct").alias("line"))
+    frequent = documents.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select("line")
+    held = written(documents.join(checked_broadcast(frequent), "line"), "quality_frequent")
+    counted = held
+    if copies is not None:
+        grouped = copies.select(F.col("doc_id").alias("_id"), F.xxhash64("group").alias("_group"))
+        counted = held.join(grouped, F.col("doc_id") == F.col("_id"), "left").withColumn("document", F.coalesce("_group", "document"))
+    # Distinct documents first, so that a frequent line is summed in parts.
+    once = counted.select("document", "host", "line").distinct()
+    limits = written(once.groupBy("host", "line").count().filter(F.col("count") > limit), "quality_boilerplate")
     per_host = limits.groupBy("host").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
     if (per_host["all"] or 0) <= SHIPPED_LINES and (per_host["most"] or 0) <= SHIPPED_PER_HOST:
         hosts = limits.groupBy(F.col("host").alias("_key")).agg(F.collect_set("line").alias("removed"))
         return measured.join(F.broadcast(hosts), F.col("_host").eqNullSafe(F.col("_key")), "left")
-    lines = held.select(F.col("doc_id").alias("_key"), F.explode("held.line").alias("line"))
-    removed = lines.join(limits, "line").groupBy("_key").agg(F.collect_set("line").alias("removed"))
+    removed = held.join(limits.select("line"), "line").groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("line").alias("removed"))
     return measured.join(removed, F.col("doc_id").eqNullSafe(F.col("_key")), "left")
 
 
@@ -160,12 +136,14 @@ def judge_quality(
     line_limit: int = LINE_LIMIT,
     min_left: float = MIN_LEFT,
     carry: Sequence[str] = (),
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, measures, base_failed, n_removed_words, kept and text.
 
     ``text`` is the document's without the boilerplate lines; the measures are those of
     the whole text.  ``docs`` needs ``doc_id``; its columns named in ``carry`` follow as
-    they are, others are ignored, whatever their names.  Null texts have no words and
+    they are, others are ignored, whatever their names.  ``copies`` (doc_id, group), with each
+    doc_id once, names documents that count as one when lines are counted.  Null texts have no words and
     fail; a null host is a host of its own; rows that repeat a doc_id are judged each by
     its own text.
     """
@@ -174,7 +152,7 @@ def judge_quality(
         "doc_id", *(c.alias(k) for k, c in text_measures(body).items()), body.alias("_text"), place.alias("_host"),
         F.struct(F.lit(0), *carry).alias("_carried"),
     )
-    judged = _with_boilerplate(docs, measured, body, place, line_limit).withColumn(
+    judged = _with_boilerplate(docs, measured, body, place, line_limit, copies).withColumn(
         "_left", _without_lines(F.col("_text"), F.col("_host"), F.col("removed"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -187,10 +165,10 @@ def judge_quality(
     )
 
 
-def kept_documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def kept_documents(docs: DataFrame, carry: Sequence[str] = (), copies: DataFrame | None = None) -> DataFrame:
     """The rows of ``judge_quality`` that the rules keep."""
     # Written first, so that choosing rows does not work out their measures again.
-    return written(judge_quality(docs, carry=carry), "quality_judged").filter("kept")
+    return written(judge_quality(docs, carry=carry, copies=copies), "quality_judged").filter("kept")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

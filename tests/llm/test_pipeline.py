@@ -51,3 +51,24 @@ def test_mixing_drops_toxic_documents_and_keeps_the_others(spark):
     kept = lambda mark: [r.doc_id in left for r in labels if r.toxic == mark]
     assert sum(kept(1)) < 0.4 * len(kept(1))
     assert sum(kept(0)) > 0.98 * len(kept(0))
+
+
+def test_one_whole_article_is_left_of_many_versions(spark, sf001):
+    lines = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(30)]
+    versions = {i: "\n".join([*lines[: i % 30], f"version {chr(97 + i % 26)}{chr(97 + i // 26)}", *lines[i % 30 :]]) for i in range(150)}
+    docs = documents(spark, versions)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.written(stage(spark, docs, sf001), "test_versions")
+    assert [r.text for r in docs.collect()] == [versions[0]]
+
+
+def test_copies_under_a_repeated_id_go(spark, sf001):
+    docs = documents(spark, [(1, "same text"), (5, "same  text"), (5, "another"), (None, "sametext"), (None, "third"), (7, "another")])
+    left = corpus_pipeline.distinct_documents(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "third"), (5, "another"), (5, "same  text")]
+
+
+def test_no_documents(spark, tmp_path):
+    documents(spark, {}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
