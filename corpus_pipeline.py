@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import exact_dedup, mixing, near_dedup, packing, quality
-from martsmith.llm.text import read_table
+from martsmith.llm.text import SPACES, read_table, without
 from martsmith.llm.tokens import WordTokenizer, tokenizer_path
 from martsmith.session import written
 
@@ -27,14 +27,23 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without the boilerplate lines of their host."""
+    """Documents that pass the quality rules, without the boilerplate lines of their host.
+
+    Near copies count as one document there: an article that a host has in many versions is no boilerplate.
+    """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    return quality.kept_documents(docs, others).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    groups = near_dedup.near_duplicates(docs).filter("n_shingles > 0 and doc_id is not null")
+    copies = groups.select("doc_id", F.col("component_id").alias("group")).distinct()
+    good = quality.kept_documents(docs, others, copies)
+    return good.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; of rows that repeat an id and text, one."""
-    return _only(docs, exact_dedup.find_copies(docs)).dropDuplicates(["doc_id", "text"])
+    """One document of each group of equal texts; rows that repeat an id are told apart by their texts."""
+    kept = exact_dedup.find_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
+    digest = exact_dedup.sha256(without(F.col("text"), SPACES))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept"))
+    return docs.withColumn("_digest", digest).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
