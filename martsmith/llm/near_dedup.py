@@ -43,8 +43,11 @@ SKETCH = 64
 # Similar sets share at least this part of a sketch in all but some of a million pairs.
 LEAST_SHARED = 36 / 64
 
-# Members of a block; two blocks are compared at once.
-BLOCK = 256
+# Members of a block; two blocks are compared at once.  Larger blocks copy fewer rows of long lists.
+BLOCK = 768
+
+# Rows that short lists are gathered to.
+GATHERED = 512
 
 _SLICE = 500
 _CELLS = 4_000_000
@@ -136,7 +139,7 @@ def _blocks(lists: DataFrame, groups: DataFrame) -> DataFrame:
         F.max(F.struct("count", "group"))["group"].alias("main"), F.sum("count").alias("n"), F.max("count").alias("most")
     ).filter("n > most")
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    others, in_main, short = F.col("others"), F.col("group") == F.col("main"), F.col("n") <= BLOCK
+    others, in_main, short = F.col("others"), F.col("group") == F.col("main"), F.col("n") <= 2 * BLOCK
     own = F.when(short, 0).when(in_main, others + F.pmod(F.hash("id"), blocks(F.col("most")))).otherwise(F.pmod(F.hash("id"), others))
     last = F.when(short, 0).when(in_main, others - 1).otherwise(others + blocks(F.col("most")) - 1)
     met = (
@@ -155,12 +158,12 @@ def _shared(hashes: pa.ListArray) -> np.ndarray:
     _, column, count = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
     several = count[column] > 1
     rows, column = rows[several], (np.cumsum(count > 1) - 1)[column[several]]
-    total, width = np.zeros((n, n), np.int64), max(1, _CELLS // n)
+    total, width = np.zeros((n, n), np.int32), max(1, _CELLS // n)
     for at in range(0, int(column.max(initial=-1)) + 1, width):
         here = (column >= at) & (column < at + width)
         held = np.zeros((n, min(width, int(column.max()) + 1 - at)), np.float32)
         held[rows[here], column[here] - at] = 1
-        total += (held @ held.T).astype(np.int64)
+        total += (held @ held.T).astype(np.int32)
     return total
 
 
@@ -170,7 +173,7 @@ def _covered(hashes: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
     flat = hashes.flatten().to_numpy()
     whole = np.diff(ends) == sizes
     limit = np.where(whole, np.iinfo(np.int64).max, flat[ends[1:] - 1])
-    return np.stack([np.searchsorted(flat[a:b], limit, "right") for a, b in zip(ends, ends[1:])])
+    return np.stack([np.searchsorted(flat[a:b], limit, "right").astype(np.int32) for a, b in zip(ends, ends[1:])])
 
 
 def _compared(rows: pa.Table) -> pa.RecordBatch:
@@ -189,7 +192,7 @@ def _compared(rows: pa.Table) -> pa.RecordBatch:
         union = covered + covered.T - common
         whole = pc.list_value_length(hashes).to_numpy() == sizes
         whole = whole[:, None] & whole
-        link = meet & whole & (100 * common >= SIMILAR_PERCENT * union)
+        link = meet & whole & (np.int64(100) * common >= np.int64(SIMILAR_PERCENT) * union)
         alike = 100 * np.minimum(sizes[:, None], sizes) >= SIMILAR_PERCENT * np.maximum(sizes[:, None], sizes)
         unclear = meet & ~whole & alike & (common >= LEAST_SHARED * union)
     a, b = np.nonzero(link)
@@ -201,7 +204,7 @@ def _compared(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows ordered by key, about two blocks at a time without cutting a key."""
+    """Rows ordered by key, about GATHERED at a time without cutting a key."""
     waiting = None
     for batch in batches:
         if not len(batch):
@@ -211,7 +214,7 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         key = waiting.column("key").to_numpy()
         starts, at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), 0
         while at < starts[-1]:  # the last key may go on in the next batch
-            end = int(starts[max(np.searchsorted(starts, at + 2 * BLOCK, "right") - 1, np.searchsorted(starts, at, "right"))])
+            end = int(starts[max(np.searchsorted(starts, at + GATHERED, "right") - 1, np.searchsorted(starts, at, "right"))])
             yield waiting.slice(at, end - at)
             at = end
         waiting = waiting.slice(at)
