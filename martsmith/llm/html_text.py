@@ -100,6 +100,8 @@ class _Tree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # other elements can't close themselves
+            self._close({tag})
 
     def handle_endtag(self, tag: str) -> None:
         if self.names["title"] and tag not in ("title", "head"):
@@ -109,6 +111,8 @@ class _Tree(HTMLParser):
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close({"head"})  # text begins the body
         if not self.unseen:
             self.open[-1][1].append(data)
 

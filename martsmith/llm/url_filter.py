@@ -134,8 +134,10 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url", d
         bucket = F.get(index, (F.crc32(token) % len(buckets)).cast("int"))
         return F.coalesce(F.element_at(bucket, token), F.array().cast(f"array<{_RULE}>"))
 
-    candidates = F.flatten(F.transform(_tokens(site), fetch))
-    fitting = F.filter(candidates, lambda r: F.regexp_like(site, r["pattern"]))
+    # Listed rules tell capitals from small letters in the path; all others don't.
+    lower = upper_to_lower(site)
+    candidates = F.flatten(F.transform(F.array_union(_tokens(site), _tokens(lower)), fetch))
+    fitting = F.filter(candidates, lambda r: F.regexp_like(F.when(r["listed"], site).otherwise(lower), r["pattern"]))
     # Structs compare field by field: listed rules first, then the longest.
     best = F.array_max(fitting)
     return sited.withColumn("_best", best).withColumns(

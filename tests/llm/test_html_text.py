@@ -51,3 +51,8 @@ def test_clashing_columns_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, None, "old")], "page_id long, html string, text string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "a"]
     assert extract_text(pages.filter("false")).collect() == []
+
+
+def test_text_behind_closed_drawings_and_titles():
+    assert render("<p>a</p><svg/><p>b</p>c").split() == ["a", "b", "c"]
+    assert render("<head><title>Name</title>text <b>more</b>").split()[-2:] == ["text", "more"]

@@ -38,7 +38,7 @@ def test_pages_equal_brute_force(spark, sf001):
     for r in rows:
         host, path = split_url(urls[r.page_id])
         rule = site_rule(host, path)
-        topic = any(re.search(rf"(^|[^A-Za-z0-9]){t.name.strip('^')}([^A-Za-z0-9]|$)", host + path) for t in url_filter.TOPIC_RULES)
+        topic = any(re.search(rf"(^|[^A-Za-z0-9]){t.name.strip('^')}([^A-Za-z0-9]|$)", host + path, re.A | re.I) for t in url_filter.TOPIC_RULES)
         verdict = SITES[rule] if rule else BLOCK if topic else ALLOW
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict)
 
@@ -78,3 +78,10 @@ def test_no_pages_and_no_rules(spark):
     assert judge_urls(none, url_filter.SITE_RULES).collect() == []
     one = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert judge_urls(one, ()).first().verdict == ALLOW
+
+
+def test_topics_are_found_in_capitals_too(spark):
+    urls = ["http://example.net/Casino/", "http://example.net/casino/", "http://example.com/DE/x", "http://example.com/de/x"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    judged = judge_urls(pages, url_filter.SITE_RULES + url_filter.TOPIC_RULES).orderBy("page_id").collect()
+    assert [r.verdict for r in judged] == [BLOCK, BLOCK, ALLOW, BLOCK] and judged[0].path == "/Casino/"
