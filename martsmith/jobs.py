@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martsmith import schemas
 from martsmith.plans import approx, baskets, checks, facts, forecast, loads, pipeline, profiling, quarantine
-from martsmith.plans import retention, rfm, siting, wms
+from martsmith.plans import packed, retention, rfm, siting, stock, wms
 from martsmith.session import run_folder, written
 from martsmith.sources.store import TableStore
 from martsmith.sources.tables import Shop, Source, Wms, as_source
@@ -567,6 +567,41 @@ def product_stock_cover(spark: SparkSession, source_dir: Extracts, as_of: str =
     return wms.product_stock_cover(s.products, inventory, s.orders, s.order_items, _dt.datetime.fromisoformat(as_of), days)
 
 
+def _extract(spark: SparkSession, source_dir: Extracts, table: str) -> DataFrame:
+    return as_source(source_dir).read(spark, schemas.SPECS_BY_SOURCE[table])
+
+
+def stock_fifo_layers(spark: SparkSession, source_dir: Extracts) -> DataFrame:
+    """Which receipt the units of each outgoing stock movement came from, first in first out."""
+    return stock.stock_fifo_layers(_extract(spark, source_dir, "wms_stock_movements"))
+
+
+def stockout_periods(spark: SparkSession, source_dir: Extracts) -> DataFrame:
+    """Periods in which a warehouse had run out of a product."""
+    return stock.stockout_periods(_extract(spark, source_dir, "wms_stock_movements"))
+
+
+def stock_record_differences(spark: SparkSession, source_dir: Extracts) -> DataFrame:
+    """Stock records that differ from the movements behind them."""
+    return stock.stock_record_differences(_wms(spark, source_dir).inventory, _extract(spark, source_dir, "wms_stock_movements"))
+
+
+def order_packing_gaps(spark: SparkSession, source_dir: Extracts) -> DataFrame:
+    """Products of which more or fewer units were packed than ordered."""
+    items = _extract(spark, source_dir, "wms_shipment_items")
+    return packed.order_packing_gaps(_shop(spark, source_dir).order_items, _wms(spark, source_dir).shipments, items)
+
+
+def mart_product_fulfilment_cost(spark: SparkSession, source_dir: Extracts, target: str | None = None) -> DataFrame:
+    """Shipping cost and refunds by the products packed.  Replaces the mart in ``target``."""
+    w = _wms(spark, source_dir)
+    items = _extract(spark, source_dir, "wms_shipment_items")
+    store = _store(spark, target, "mart")
+    products = _shop(spark, source_dir).products
+    store.write("product_fulfilment_cost", packed.mart_product_fulfilment_cost(w.shipments, items, w.returns, products))
+    return store.read("product_fulfilment_cost")
+
+
 # ------------------------------------------------------------------ customers and baskets
 
 

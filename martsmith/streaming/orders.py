@@ -26,9 +26,11 @@ def start_mart_orders(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
+    every: str = "1 minute",
 ) -> StreamingQuery:
     """Start appending order-fact rows for every arriving order to Parquet files at ``sink``.
 
+    With ``available_now`` it ends once caught up; otherwise it takes a batch ``every`` so often.
     ``_refreshed_at`` is the time of the micro-batch that produced the row.
     """
     stream = orders.read(spark, schemas.SPECS_BY_SOURCE["shop_orders"])
@@ -39,7 +41,7 @@ def start_mart_orders(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
