@@ -38,6 +38,9 @@ FEATURES = 1 << 15
 STEPS = 40
 CLOSE = 1e-4
 
+# The fit adds up its gradients over so few partitions that the sums need no shuffle in each of its rounds.
+FIT_PARTITIONS = 4
+
 # The least part that documents at a bound have in the scale of a step.
 LEAST_CARE = 0.05
 
@@ -73,7 +76,7 @@ def fit_domains(docs: DataFrame, domains: DataFrame, rows: int = TRAINING_ROWS):
         LogisticRegression(family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=1.0),
     ]
     place = F.array_position(F.array(*map(F.lit, labels)), F.col("label").cast("int")) - 1
-    return Pipeline(stages=stages).fit(training.withColumn("label", place.cast("double"))), labels
+    return Pipeline(stages=stages).fit(training.coalesce(FIT_PARTITIONS).withColumn("label", place.cast("double"))), labels
 
 
 def domain_shares(docs: DataFrame, model, labels: list[int]) -> DataFrame:
