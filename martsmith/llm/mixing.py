@@ -38,7 +38,7 @@ FEATURES = 1 << 15
 STEPS = 40
 CLOSE = 1e-4
 
-# The fit adds up its gradients over so few partitions that the sums need no shuffle in each of its rounds.
+# The fit sends a partial sum per partition in each of its rounds, so its bounded rows are kept in few.
 FIT_PARTITIONS = 4
 
 # The least part that documents at a bound have in the scale of a step.
