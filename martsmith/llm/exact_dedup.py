@@ -77,10 +77,15 @@ def _settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def _text_of_nameless() -> Column:
+    return F.when(F.col("doc_id").isNull(), F.col("digest"))
+
+
 def _recorded(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Ids (as _id) of the documents that have a record in ``folder``; None before the first call."""
+    """The documents that have a record in ``folder``, by _id, or by _text where they have no id; None before the first call."""
     try:
-        return spark.read.parquet(f"{folder}/records").select(F.col("doc_id").alias("_id")).distinct()
+        records = spark.read.parquet(f"{folder}/records")
+        return records.select(F.col("doc_id").alias("_id"), _text_of_nameless().alias("_text")).distinct()
     except AnalysisException:  # no records yet
         return None
 
@@ -129,13 +134,15 @@ def find_copies(
     columns of ``docs`` are ignored.
 
     With the ``folder`` of an earlier call, ``docs`` are all documents so far; those
-    whose doc_id has a record there are not taken into the state again.
+    whose doc_id has a record there are not taken into the state again.  Documents
+    without an id are known by their text: a later one counts if its text is new.
     """
     spark = docs.sparkSession
     texts = _texts(docs.select("doc_id", "text"), digest)
     new, known = texts.drop("plain"), folder and _recorded(spark, folder)
     if known:
-        new = new.join(known, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & _text_of_nameless().eqNullSafe(F.col("_text"))
+        new = new.join(known, same, "left_anti")
     folder = folder or run_folder(spark, "exact_dedup")
     new.write.mode("append").parquet(f"{folder}/records")
     groups = _run_state(spark, folder, batch_bytes)

@@ -39,8 +39,9 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the "
                    "distribution."],
-    "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                    "or promote products derived from this software without specific prior written permission."],
+    "bsd-endorse": [f"Neither the name of the copyright holder nor the names of {whose} contributors may be used to endorse "
+                    "or promote products derived from this software without specific prior written permission."
+                    for whose in ("its", "any")],
     "apache-2": ["Licensed under the Apache License, Version 2.0.",
                  "Licensed under the Apache License, Version 2.0 (the \"License\");"],
     "apache-comply": ["you may not use this file except in compliance with the License."],
@@ -48,18 +49,41 @@ SENTENCES = {
               "Licensed under the GNU General Public License, version 3."],
     "gpl-2": ["This work is licensed under the GNU General Public License, version 2.",
               "Licensed under the GNU General Public License, version 2."],
-    "gpl-free": ["This program is free software:", "This program is free software;"],
+    "gpl-free": ["This program is free software:", "This program is free software;",
+                 "This library is free software:", "This library is free software;"],
     "gpl-terms-3": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                     "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                     "any later version."],
     "gpl-terms-2": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                     "published by the Free Software Foundation;"],
-    "gpl-version-2": ["either version 2 of the License, or (at your option) any later version."],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    **{f"gpl-version-{v}": [f"either version {v} of the License, or (at your option) any later version."] for v in ("2", "2.1", "3")},
+    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+              "This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "isc": [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."
+            for both in ("and", "and/or")],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "cc0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+                "Licensed under CC0 1.0.", "This work is licensed under CC0 1.0."],
 }
-for _kind, _version in product(("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"), ("2.0", "3.0", "4.0")):
+for _family, _name in (("lgpl", "Lesser"), ("agpl", "Affero")):
+    _terms = (f"you can redistribute it and/or modify it under the terms of the GNU {_name} General Public License as "
+              "published by the Free Software Foundation")
+    SENTENCES[f"{_family}-terms"] = [f"{_terms};"]
+    SENTENCES[f"{_family}-terms-3"] = [f"{_terms}, either version 3 of the License, or (at your option) any later version."]
+
+# Creative Commons licences: the words for their conditions, and what follows the version in their names.
+CC_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+for _kind, _version in product(("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"), CC_VERSIONS):
+    _full = "-".join(CC_CONDITIONS[c] for c in _kind.split("-"))
+    if _version != "4.0":
+        _full = _full.replace("NoDerivatives", "NoDerivs")
+    _names = [f"CC {_kind} {_version}"] + [
+        f"{article} Creative Commons {_full} {_version} {CC_VERSIONS[_version]} License" for article in ("a", "the")
+    ]
     SENTENCES[f"cc-{_kind.lower()}-{_version}"] = [
-        f"Licensed under CC {_kind} {_version}.", f"This work is licensed under CC {_kind} {_version}."
+        f"{opening} {name}." for name in _names for opening in ("Licensed under", "This work is licensed under")
     ]
 
 # Ordered: (licence, identifiers that follow each other).
@@ -73,28 +97,42 @@ RULES = [
     ("Apache-2.0", ["apache-2"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-terms-3"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms-2", "gpl-version-2"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-terms-2", "gpl-version-3"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl-terms-3"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl-terms", "gpl-version-3"]),
+    ("LGPL-2.1-or-later", ["gpl-free", "lgpl-terms", "gpl-version-2.1"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl-terms-3"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl-terms", "gpl-version-3"]),
     ("GPL-3.0", ["gpl-3"]),
     ("GPL-2.0", ["gpl-2"]),
     ("MPL-2.0", ["mpl-2"]),
+    ("ISC", ["isc"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-1.0"]),
     *((name.upper(), [name]) for name in SENTENCES if name.startswith("cc-")),
 ]
 
 # Each known sentence has one of these, so texts without any need no cutting.
-_SIGNS = r"(?i)licen[sc]e|permission|redistribut|copyright|free software"
+_SIGNS = r"(?i)licen[sc]e|permission|redistribut|copyright|free software|public domain"
 
 _END = r"(?<=[.!?:;])\s+|\n\s*\n"
 _NOISE = r"[^a-z0-9]+"
 
+# Some sentences begin with the name of whoever uses them, which may hold a full stop; they count from these words on.
+_NAMED = r"^.*(?=nor the names of (?:its|any) contributors |has waived all copyright and related )"
+
 
 def normalised(sentence: str) -> str:
-    return re.sub(_NOISE, " ", sentence.lower()).strip()
+    return re.sub(_NAMED, "", re.sub(_NOISE, " ", sentence.lower()).strip())
 
 
 def _identifiers(text: Column, cut_at: str) -> Column:
     """Identifiers of the known sentences of ``text``, in order, each between spaces."""
     known = {normalised(s): name for name, forms in SENTENCES.items() for s in forms}
     lookup = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    plain = F.transform(F.split(text, cut_at), lambda s: F.trim(F.regexp_replace(F.lower(s), _NOISE, " ")))
+    plain = F.transform(
+        F.split(text, cut_at), lambda s: F.regexp_replace(F.trim(F.regexp_replace(F.lower(s), _NOISE, " ")), _NAMED, "")
+    )
     found = F.array_compact(F.transform(plain, lambda s: F.element_at(lookup, s)))
     return F.array_join(F.transform(found, lambda s: F.concat(F.lit(" "), s, F.lit(" "))), "")
 

@@ -65,3 +65,12 @@ def test_repeated_rows_and_missing_ids(spark):
     rows = find_copies(documents(spark, [(1, "a"), (1, "a"), (None, "b"), (None, "b "), (2, "c")])).collect()
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in rows) == [
         (0, 0, 2), (0, 0, 2), (1, 1, 2), (1, 1, 2), (2, 2, 1)]
+
+
+def test_later_documents_without_ids_count_by_their_text(spark):
+    folder = run_folder(spark, "test_exact_dedup")
+    find_copies(documents(spark, [(None, "a"), (1, "b")]), folder).collect()
+    rows = find_copies(documents(spark, [(None, "a"), (1, "b"), (None, "c"), (None, "b")]), folder).collect()
+    assert sorted((r.doc_id or 0, r.group_size, r.digest) for r in rows) == sorted(
+        (i, n, hashlib.sha256(t.encode()).hexdigest()) for i, n, t in [(0, 1, "a"), (0, 1, "c"), (0, 2, "b"), (1, 2, "b")]
+    )

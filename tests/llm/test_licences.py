@@ -45,6 +45,47 @@ def test_specific_rules_come_before_general_ones(spark):
     assert found == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: []}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of {} nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+
+FREE = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, found", [
+    (BSD.format("Example Inc."), "BSD-3-Clause"),
+    (BSD.format("the copyright holder"), "BSD-3-Clause"),
+    (BSD.split("3. ")[0], "BSD-2-Clause"),
+    (FREE.format("program", ":", "", ",", "3"), "GPL-3.0-or-later"),
+    (FREE.format("program", ";", "", ";", "2"), "GPL-2.0-or-later"),
+    (FREE.format("library", ";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
+    (FREE.format("program", ":", "Lesser ", ",", "3"), "LGPL-3.0-or-later"),
+    (FREE.format("program", ":", "Affero ", ",", "3"), "AGPL-3.0-or-later"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", "CC-BY-NC-ND-3.0"),
+    ("To the extent possible under law, A. Author has waived all copyright and\nrelated or neighboring rights to this work.", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+     "provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+])
+def test_usual_notices(spark, text, found):
+    assert find_licences(documents(spark, {1: text})).first().licences == [found]
+
+
 def test_every_known_sentence_has_a_sign_and_is_found(spark):
     forms = [(i, s) for i, s in enumerate(s for forms in SENTENCES.values() for s in forms)]
     names = [name for name, forms in SENTENCES.items() for _ in forms]
