@@ -14,7 +14,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martsmith import jobs
-from martsmith.functions.geo import haversine_matrix
+from martsmith.functions import distance_sums
+from martsmith.functions.geo import haversine_matrix, unit_vectors
 from martsmith.operators import ranking
 from martsmith.operators.distance import greedy_sites, nearest_site
 
@@ -179,3 +180,21 @@ def test_nearest_site_takes_the_smaller_key_of_unsorted_ties(spark):
     points = spark.createDataFrame([(1, 10.0, 10.0)], "id long, lat double, lon double")
     sites = spark.createDataFrame([(k, 10.0, 11.0) for k in (7, 3, 9, 5)], "site long, lat double, lon double").repartition(4)
     assert nearest_site(points, "id", sites, "site").first()["site_id"] == 3
+
+
+@pytest.mark.parametrize("lat_range", [(-60, 65), (70, 90), (-100, 100)])
+def test_distance_sums_equal_all_pairs_but_work_out_few_of_them(monkeypatch, lat_range):
+    rng = np.random.default_rng(11)
+    slat, slon = rng.uniform(*lat_range, 300), rng.uniform(-180, 180, 300)
+    near = rng.integers(0, 300, 150_000)  # most points lie close to a site, some exactly on it
+    spread = rng.choice([0, 0.05, 5], 150_000)
+    lat, lon = slat[near] + spread * rng.normal(size=150_000), slon[near] + spread * rng.normal(size=150_000)
+    weight = rng.integers(1, 5, 150_000).astype("float64")
+    expected = sum(weight[a : a + 1000] @ haversine_matrix(lat[a : a + 1000], lon[a : a + 1000], slat, slon) for a in range(0, 150_000, 1000))
+
+    pairs = []
+    angles = distance_sums.angles
+    monkeypatch.setattr(distance_sums, "angles", lambda p, s: pairs.append(len(p) * len(s)) or angles(p, s))
+    found = distance_sums.distance_sums(lat, lon, weight, unit_vectors(slat, slon))
+    np.testing.assert_allclose(found, expected, rtol=1e-10)
+    assert sum(pairs) < 150_000 * 300 / 3
