@@ -3,7 +3,8 @@
 A pair can't be more frequent than either of its products, so products of few baskets
 are dropped before any pair is made.  Pairs are counted where they are made, and only
 counts are shuffled.  A basket of thousands of products has millions of pairs; it is cut
-into blocks of products, and each pair of blocks is a row of its own, dealt over all tasks.
+into blocks of products, and each pair of blocks is a row of its own.  These rows are dealt
+over as many tasks as their pairs need, so that the pairs a task counts stay bounded.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.orders import delivered
+from martsmith.operators.joins import dealt
 from martsmith.session import written
 
 # Products of one basket whose pairs a single row may make.
@@ -44,18 +46,21 @@ def products_bought_together(orders: DataFrame, order_items: DataFrame, min_orde
     products = F.sort_array(F.collect_list("product_id"))
     kept = held.join(frequent, "product_id", "left_semi").groupBy("order_id").agg(products.alias("products")).filter(F.size("products") > 1)
 
-    small = kept.filter(F.size("products") <= BLOCK).select(_ordered_pairs(F.col("products"), F.col("products")).alias("pairs"))
     last = F.floor((F.size("products") - 1) / BLOCK).cast("int")
     block = lambda i: F.slice("products", i * BLOCK + 1, F.lit(BLOCK))
-    large = (
-        kept.filter(F.size("products") > BLOCK)
-        .select("products", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
-        .select("products", "i", F.explode(F.sequence("i", "last")).alias("j"))
-        .select(block(F.col("i")).alias("first"), block(F.col("j")).alias("second"))
-        .repartition(F.xxhash64("first", "second"))
-        .select(_ordered_pairs(F.col("first"), F.col("second")).alias("pairs"))
+    blocks = written(
+        kept.select("order_id", "products", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
+        .select("order_id", "products", "i", F.explode(F.sequence("i", "last")).alias("j"))
+        .select("order_id", "i", "j", block(F.col("i")).alias("first"), block(F.col("j")).alias("second")),
+        "basket_blocks",
+    )
+    a, b = F.size("first").cast("long"), F.size("second")
+    n_pairs = blocks.agg(F.sum(F.when(F.col("i") == F.col("j"), a * (b - 1) / 2).otherwise(a * b)).cast("long")).first()[0] or 0
+    pairs = (
+        dealt(blocks, n_pairs, F.xxhash64("order_id", "i", "j"))
+        .select(F.inline(_ordered_pairs(F.col("first"), F.col("second"))))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     )
-    pairs = small.unionByName(large).select(F.inline("pairs")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     counted = (
         pairs.filter(F.col("orders") >= min_orders)
         .join(frequent.toDF("product_a", "n_a"), "product_a")

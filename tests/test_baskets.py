@@ -7,8 +7,10 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith import schemas
+from martsmith.operators import joins
 from martsmith.plans import baskets
 
 
@@ -30,3 +32,10 @@ def test_large_baskets_equal_all_pairs(spark, monkeypatch, block):
     }
     found = {(x.product_a, x.product_b): tuple(x)[2:] for x in got.collect()}
     assert found == {k: pytest.approx(v) for k, v in expected.items()} and len(found) > 100
+
+
+def test_rows_are_dealt_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    placed = joins.dealt(spark.range(40), 950, "id").groupBy("id").count().select(F.spark_partition_id().alias("task"))
+    assert placed.distinct().count() > 5 and placed.count() == 40
+    test_large_baskets_equal_all_pairs(spark, monkeypatch, 3)
