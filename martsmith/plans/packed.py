@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.orders import normalised_status
-from martsmith.operators.joins import checked_broadcast
+from martsmith.operators.joins import checked_broadcast, dealt
 
 
 def order_packing_gaps(order_items: DataFrame, shipments: DataFrame, shipment_items: DataFrame) -> DataFrame:
@@ -15,18 +15,21 @@ def order_packing_gaps(order_items: DataFrame, shipments: DataFrame, shipment_it
     All shipments of an order count together, and an order line counts once however often it is repeated.
     """
     sent = shipments.filter("order_id is not null").select(F.col("id").alias("shipment_id"), "order_id")
+    n_lines, n_packed = order_items.count(), shipment_items.count()
+    # Lines of an order stay together from here on: neither the join nor the grouping moves them again.
     lines = (
-        order_items.filter("order_id is not null and product_id is not null")
-        .join(sent, "order_id", "left_semi")
+        dealt(order_items.filter("order_id is not null and product_id is not null"), n_lines, "order_id")
+        .join(dealt(sent.select("order_id"), n_lines, "order_id"), "order_id", "left_semi")
         .groupBy("order_id", "product_id", "id").agg(F.max("quantity").alias("ordered"))
         .select("order_id", "product_id", "ordered", F.lit(None).cast("int").alias("packed"))
     )
-    packed = shipment_items.filter("product_id is not null").join(sent, "shipment_id").select(
+    items = dealt(shipment_items.filter("shipment_id is not null and product_id is not null"), n_packed, "shipment_id")
+    packed = items.join(dealt(sent, n_packed, "shipment_id"), "shipment_id").select(
         "order_id", "product_id", F.lit(None).cast("int").alias("ordered"), F.col("quantity").alias("packed")
     )
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
     return (
-        lines.unionByName(packed)
+        dealt(lines.unionByName(packed), n_lines + n_packed, "order_id")
         .groupBy("order_id", "product_id").agg(total("ordered"), total("packed"))
         .withColumn("gap", F.col("packed") - F.col("ordered"))
         .filter("gap <> 0")

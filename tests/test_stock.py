@@ -11,8 +11,10 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith import jobs, schemas
+from martsmith.operators import joins
 from martsmith.plans import packed, stock
 from martsmith.schemas import SPECS_BY_SOURCE
 from martsmith.sources.files import ParquetSource
@@ -197,3 +199,13 @@ def test_cost_mart_keeps_the_totals(spark, sf001):
     assert sum(r.shipping_cost for r in rows) == pytest.approx(float(sum(r.total_cost or 0 for r in shipments)))
     assert sum(r.refund_amount for r in rows) == pytest.approx(float(refunds))
     assert len({r.product_id for r in rows}) == len(rows)
+
+
+def test_packed_orders_are_grouped_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    lines = spark.range(100).selectExpr("id", "id as order_id", "id % 7 as product_id", "2 as quantity", "cast(1 as decimal(12,2)) as unit_price")
+    shipments = spark.range(100).selectExpr("id", "id as order_id")
+    items = spark.range(100).selectExpr("id", "id as shipment_id", "id % 7 as product_id", "case when id < 60 then 1 else 2 end as quantity")
+    gaps = packed.order_packing_gaps(lines, shipments, items)
+    assert {tuple(r) for r in gaps.drop("product_id").collect()} == {(i, 2, 1, -1) for i in range(60)}
+    assert gaps.select(F.spark_partition_id()).distinct().count() > 8  # more than the session's shuffle partitions
