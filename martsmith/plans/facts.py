@@ -1,8 +1,8 @@
 """Fact marts: one row per order and one row per order line.
 
 Joins run at the coarsest grain possible: users and place names are
-attached to orders first (one row per order), and only then fanned out to
-lines, so the wide line rows cross the network once, partitioned by order.
+attached to orders first (one row per order), products to the bare lines, and
+only then do both meet, so the wide line rows cross the network once, partitioned by order.
 Place tables are broadcast after a size check; users and products are
 broadcast only when the check proves them small, otherwise the join
 shuffles on the key and adaptive execution splits a hot key (a guest
@@ -115,8 +115,9 @@ def mart_sales_items(
             "material",
         )
     )
-    lines = order_items.join(enriched, order_items["order_id"] == enriched["_order_key"], "inner")
-    lines = lines.join(catalogue, lines["product_id"] == catalogue["_product_key"], "inner")
+    # Products first: all lines of a best seller may meet in one task, where they are still narrow.
+    lines = order_items.join(catalogue, order_items["product_id"] == catalogue["_product_key"], "inner")
+    lines = lines.join(enriched, lines["order_id"] == enriched["_order_key"], "inner")
     out = lines.select(
         F.col("id").alias("order_item_id"),
         "order_id",

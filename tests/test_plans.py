@@ -62,3 +62,15 @@ def test_lines_are_summed_before_products_are_joined(spark, sf001):
     tree = plan_text(df).split("\n\n")[0].splitlines()
     depth = lambda word: min(len(line) - len(line.lstrip(" :+-*")) for line in tree if word in line)
     assert depth("Join") < depth("Aggregate")
+
+
+def test_lines_meet_products_before_they_carry_customers(spark, sf001, monkeypatch):
+    # As for catalogues and customers too many to be sent to every task.
+    monkeypatch.setattr(facts, "checked_broadcast", lambda df: df)
+    s = Shop.read(spark, ParquetSource(sf001))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        facts.mart_sales_items(s.order_items, s.orders, s.users, s.products, s.cities, s.countries).explain("extended")
+    joins = [line for line in out.getvalue().split("== Optimized Logical Plan ==")[1].splitlines() if "Join Inner" in line]
+    place = {key: next(i for i, line in enumerate(joins) if key in line) for key in ("_order_key", "_product_key")}
+    assert place["_order_key"] < place["_product_key"]  # the plan's top comes first
