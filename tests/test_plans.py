@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from martsmith import jobs
-from martsmith.plans import facts
+from martsmith.plans import facts, siting
 from martsmith.sources.files import ParquetSource
 from martsmith.sources.tables import Shop
 
@@ -74,3 +74,11 @@ def test_lines_meet_products_before_they_carry_customers(spark, sf001, monkeypat
     joins = [line for line in out.getvalue().split("== Optimized Logical Plan ==")[1].splitlines() if "Join Inner" in line]
     place = {key: next(i for i, line in enumerate(joins) if key in line) for key in ("_order_key", "_product_key")}
     assert place["_order_key"] < place["_product_key"]  # the plan's top comes first
+
+
+def test_both_rankings_share_the_order_points(spark, sf001, monkeypatch):
+    made = []
+    points = siting.order_points
+    monkeypatch.setattr(siting, "order_points", lambda *a: made.append(a) or points(*a))
+    report = jobs.check_candidates_not_empty(spark, sf001).collect()
+    assert len(made) == 1 and [r["passed"] for r in report] == [True, True]
