@@ -1,10 +1,10 @@
-"""Byte-level byte-pair encoding and decoding, worked out by DuckDB inside each task.
+"""Byte-level byte-pair encoding, merged by DuckDB inside each task, and decoding.
 
 A split pattern cuts texts into pieces.  The bytes of pieces that are no token as a
 whole become rows of (piece and position, token).  A recursive query joins neighbours
 with the merge table and contracts each piece's leftmost pair of the lowest rank, until
-no pair is left that the table knows.  Decoding joins tokens with their bytes and
-strings them together in order.
+no pair is left that the table knows.  Decoding looks up the tokens' bytes and
+strings them together in order, on whole Arrow arrays.
 
 Long pieces, such as a ruler of thousands of dashes, would take a turn per pair.  For
 them, one turn also contracts the later places of the same pair.  Each would be next
@@ -99,9 +99,6 @@ WITH RECURSIVE parts(place, id, open) AS (
 SELECT place, id FROM parts WHERE NOT open ORDER BY place
 """
 
-_DECODE = "SELECT doc, string_agg(letters, '' ORDER BY place) AS letters FROM tokens JOIN vocabulary USING (id) GROUP BY doc"
-
-
 def ranks_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
@@ -134,11 +131,12 @@ class _Tables:
         return self.db
 
     @cached_property
-    def decoding(self) -> duckdb.DuckDBPyConnection:
-        """The connection, with each token's bytes as letters of the same code."""
-        made = pa.table({"id": pa.array(self.ranks.values(), pa.uint32()), "letters": [t.decode("latin-1") for t in self.ranks]})
-        self.db.register("made", made).execute("CREATE TABLE vocabulary AS FROM made").unregister("made")
-        return self.db
+    def vocabulary(self) -> pa.Array:
+        """Each id's bytes; an empty entry at the end stands for ids beyond."""
+        content = [b""] * (max(self.ranks.values()) + 2)
+        for token, rank in self.ranks.items():
+            content[rank] = token
+        return pa.array(content, pa.binary())
 
     def merged(self, pieces: list[bytes], query: str) -> list[bytes]:
         """Each piece's ids, as 32-bit integers in bytes."""
@@ -203,13 +201,11 @@ class ByteBpe:
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:
         """The bytes that each document's ids stand for."""
-        sizes = [len(ids) for ids in documents]
+        vocabulary = _tables(self.path).vocabulary
+        ends = np.cumsum([0, *(len(ids) for ids in documents)])
         ids = np.concatenate([np.zeros(0, np.uint32), *documents]).astype(np.uint32)
-        tokens = pa.table({"doc": np.repeat(np.arange(len(sizes)), sizes), "place": np.arange(len(ids)), "id": ids})
-        db = _tables(self.path).decoding.register("tokens", tokens)
-        found = dict(db.sql(_DECODE).fetchall())
-        db.unregister("tokens")
-        return [found.get(i, "").encode("latin-1") for i in range(len(sizes))]
+        tokens = vocabulary.take(pa.array(np.minimum(ids, len(vocabulary) - 1)))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), b"").to_pylist()
 
 
 def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
