@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.components import smallest_reachable
-from martsmith.llm.text import read_table
+from martsmith.llm.text import lean, read_table
 from martsmith.operators.joins import checked_broadcast
 from martsmith.session import written
 
@@ -92,7 +92,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {kind}, n_shingles long, set_digest string, sketch array<long>"
+        lean(sketched), f"doc_id {kind}, n_shingles long, set_digest string, sketch array<long>"
     )
 
 
@@ -231,7 +231,7 @@ def _compare(meetings: DataFrame, sets: DataFrame) -> DataFrame:
             yield _compared(rows)
 
     ordered = meetings.join(sets, "id").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(compared, f"id {kind}, hub {kind}, key long")
+    return ordered.mapInArrow(lean(compared), f"id {kind}, hub {kind}, key long")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -248,7 +248,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 )
 
     texts = docs.join(checked_broadcast(wanted.withColumnRenamed("id", "doc_id")), "doc_id").select("doc_id", "text")
-    return texts.mapInArrow(made, f"id {kind}, n_shingles long, hashes array<long>")
+    return texts.mapInArrow(lean(made), f"id {kind}, n_shingles long, hashes array<long>")
 
 
 def _links(meetings: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:

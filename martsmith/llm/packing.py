@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.llm.text import read_table
+from martsmith.llm.text import lean, read_table
 from martsmith.llm.tokens import WordTokenizer, tokenizer_path
 
 CAPACITY = 4096
@@ -153,11 +153,12 @@ def pack(
                 for k, doc_id in enumerate(part.column(0).to_pylist()):
                     packer.add(doc_id, np.append(ids[bounds[k] : bounds[k + 1]], np.uint32(end)))
             yield made()
+        tokenizer.stow()
         if id_type is not None:
             packer.finish()
             yield made()
 
-    return docs.select("doc_id", text).mapInArrow(packed, f"doc_id {kind}, {PIECES}")
+    return docs.select("doc_id", text).mapInArrow(lean(packed), f"doc_id {kind}, {PIECES}")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

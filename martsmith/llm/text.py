@@ -1,9 +1,10 @@
-"""What the text operators share: reading the tables, ASCII white space and words."""
+"""What the text operators share: reading the tables, ASCII white space and words, and memory of tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +37,20 @@ def upper_to_lower(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def lean(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``task`` for ``mapInArrow``, giving memory back to the system after each result.
+
+    Arrow keeps what it has freed.  Spark's worker processes live on from task to task, so that memory
+    would add up beside the executor's own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in task(batches):
+            yield result
+            del result
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
+    return run

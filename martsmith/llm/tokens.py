@@ -21,9 +21,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED = 500_000
 REMEMBERED_CHARS = 40
 
-# Words of small letters that are encoded in one call.
+# Words of small letters that are encoded as one text.
 _TOGETHER = 200
 
+# Words whose encodings are held at once; the tokenizer's own results are large.
+_AT_ONCE = 20_000
+
 # Words of the first 256 characters but "<", with which names of special tokens begin.
 _SIMPLE = r"^[\x00-;=-ÿ]*$"
 
@@ -49,14 +52,30 @@ def _encoded_plain(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     return results
 
 
+def _encoded_single(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of any words, each encoded by itself."""
+    return [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
 class WordTokenizer:
     """Loads its file when first used, so that it can be sent to tasks."""
 
     _loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}  # per process, by path
+    _stowed: dict[str, tuple[pa.Array, pa.Array]] = {}  # words and their ids, by path
 
     def __init__(self, path: str) -> None:
         self.path = path
 
+    def stow(self) -> None:
+        """Keep the remembered words in a tenth of the memory until they are needed again.
+
+        Worker processes live on between tasks, whose work may be another by then.
+        """
+        if self.path in self._loaded and self._loaded[self.path][1]:
+            known = self._loaded[self.path][1]
+            self._stowed[self.path] = pa.array(known.keys(), pa.string()), pa.array(known.values(), pa.binary())
+            known.clear()
+
     def _ids(self, words: pa.Array) -> list[bytes]:
         """The ids of distinct ``words``, as 32-bit integers in bytes."""
         if self.path not in self._loaded:
@@ -64,19 +83,21 @@ class WordTokenizer:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._loaded[self.path] = Tokenizer.from_file(self.path), {}
         tokenizer, known = self._loaded[self.path]
+        if self.path in self._stowed:
+            known.update(zip(*(column.to_numpy(zero_copy_only=False) for column in self._stowed.pop(self.path))))
         if len(known) > REMEMBERED:
             known.clear()
         names = words.to_pylist()
         ids = [known.get(w) for w in names]
         new = np.array([k for k, found in enumerate(ids) if found is None], np.int64)
         plain = pc.match_substring_regex(words.take(pa.array(new)), _LETTERS_ONLY).to_numpy(zero_copy_only=False).astype(bool)
-        letters, others = new[plain].tolist(), new[~plain].tolist()
-        encoded = _encoded_plain(tokenizer, [names[k] for k in letters])
-        single = tokenizer.encode_batch_fast([names[k] for k in others], add_special_tokens=False)
-        for k, found in zip(letters + others, encoded + [np.array(e.ids, np.uint32).tobytes() for e in single]):
-            ids[k] = found
-            if len(names[k]) <= REMEMBERED_CHARS:
-                known[names[k]] = found
+        for same, encode in ((new[plain], _encoded_plain), (new[~plain], _encoded_single)):
+            for at in range(0, len(same), _AT_ONCE):
+                part = same[at : at + _AT_ONCE].tolist()
+                for k, found in zip(part, encode(tokenizer, [names[k] for k in part])):
+                    ids[k] = found
+                    if len(names[k]) <= REMEMBERED_CHARS:
+                        known[names[k]] = found
         return ids
 
     def _coded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 from functools import cache
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from martsmith.llm.packing import CAPACITY, fullest, pack, packed_documents
-from martsmith.llm.text import read_table
+from martsmith.llm.text import lean, read_table
 from martsmith.llm.tokens import WordTokenizer, tokenizer_path
 from tests.llm.rows import documents
 
@@ -84,3 +85,26 @@ def test_subset_sums_equal_all_choices(lengths, capacity):
     totals = [sum(n * k for n, k in zip(lengths, ks)) for ks in product(*(range(c + 1) for c in lengths.values()))]
     assert all(chosen[n] <= lengths[n] for n in chosen)
     assert sum(n * k for n, k in chosen.items()) == max(t for t in totals if t <= capacity)
+
+
+def test_tasks_leave_little_memory_behind():
+    """Words are remembered for the next task, but not as objects that fill the worker process meanwhile."""
+    words = [f"word{i}x" for i in range(3_000)]
+    tokenizer = WordTokenizer(tokenizer_path())
+    ids, bounds = tokenizer.encode(pa.array(words))
+    tokenizer.stow()
+    tokenizer.stow()
+    assert not tokenizer._loaded[tokenizer.path][1]
+    again, same = tokenizer.encode(pa.array(words[::-1]))
+    assert len(tokenizer._loaded[tokenizer.path][1]) >= len(words)
+    parts = lambda ids, bounds: [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert parts(again, same) == parts(ids, bounds)[::-1]
+
+
+def test_arrow_gives_memory_back_after_each_result(monkeypatch):
+    results, given_back = [], []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given_back.append(len(results))))
+    for batch in lean(lambda batches: (b.slice(1) for b in batches))(iter([pa.record_batch({"n": [k, k]}) for k in range(3)])):
+        results.append(batch.column(0).to_pylist())
+    assert results == [[0], [1], [2]]
+    assert given_back == [1, 2, 3, 3]
