@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +68,22 @@ def fit_domains(docs: DataFrame, domains: DataFrame, rows: int = TRAINING_ROWS):
     labels = sorted(int(r.label) for r in training.select("label").distinct().collect())
     if len(labels) < 2:
         return None, labels
+    training = training.coalesce(FIT_PARTITIONS)
+    weights = Pipeline(
+        stages=[HashingTF(numFeatures=FEATURES, inputCol="parts", outputCol="counts"), IDF(minDocFreq=4, inputCol="counts", outputCol="weighted")]
+    ).fit(training)
+    # In each of its rounds the fit holds dozens of vectors as long as there are features, so those that weigh nothing are left out.
+    used = VarianceThresholdSelector(featuresCol="weighted", outputCol="used").fit(weights.transform(training))
+    some = bool(used.selectedFeatures)
     stages = [
-        HashingTF(numFeatures=FEATURES, inputCol="parts", outputCol="counts"),
-        IDF(minDocFreq=4, inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
+        *weights.stages,
+        *([used] if some else []),
+        Normalizer(inputCol="used" if some else "weighted", outputCol="features"),
         # The penalty keeps the few parts that tell domains apart; most words are rare.
         LogisticRegression(family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=1.0),
     ]
     place = F.array_position(F.array(*map(F.lit, labels)), F.col("label").cast("int")) - 1
-    return Pipeline(stages=stages).fit(training.coalesce(FIT_PARTITIONS).withColumn("label", place.cast("double"))), labels
+    return Pipeline(stages=stages).fit(training.withColumn("label", place.cast("double"))), labels
 
 
 def domain_shares(docs: DataFrame, model, labels: list[int]) -> DataFrame:

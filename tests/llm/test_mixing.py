@@ -25,6 +25,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(max(range(3), key=r.shares.__getitem__) == r.label for r in rows) / len(rows) > 0.9
 
 
+def test_the_fit_takes_only_features_with_weight(spark):
+    """Parts of fewer than four documents, or of all, weigh nothing; the fit's vectors need no place for them."""
+    docs = documents(spark, {i: f"all {'kind' if i % 2 else 'odd'} rare{chr(97 + i)}" for i in range(12)})
+    marked = spark.range(12).select(F.col("id").alias("doc_id"), ((F.col("id") + 1) % 2).cast("double").alias("label"))
+    model, labels = mixing.fit_domains(docs, marked)
+    assert model.stages[-1].numFeatures == 2
+    rows = mixing.domain_shares(docs, model, labels).collect()
+    assert len(rows) == 12 and all(r.shares[(r.doc_id + 1) % 2] > 0.9 for r in rows)
+
+
 def test_document_rates_meet_the_target_weights(spark, sf001):
     rows = mixing.document_rates(spark, sf001).collect()
     total = sum(r.n_tokens for r in rows)
